@@ -222,9 +222,9 @@ def edit_burst_hours(edits: DataFrame, start: datetime = datetime(2026, 3, 2, tz
     per_site = (hourly.groupBy("server_name")
                 .agg(F.sum("edits").cast("decimal(38,0)").alias("s"),
                      F.sum(F.col("edits") * F.col("edits")).cast("decimal(38,0)").alias("q"))
-                .select("server_name", (F.col("s") / hours).cast("double").alias("mean"),
-                        F.sqrt(((F.col("q") * hours - F.col("s") * F.col("s")) / (hours * hours))
-                               .cast("double")).alias("stddev")))
+                .select("server_name", (F.col("s").cast("double") / hours).alias("mean"),
+                        F.sqrt((F.col("q") * hours - F.col("s") * F.col("s")).cast("double")
+                               / (hours * hours)).alias("stddev")))
     return (hourly.join(per_site, "server_name")
             .where(F.col("edits") > F.col("mean") + sigmas * F.col("stddev"))
             .select("server_name", "window_start", "edits", "mean", "stddev"))

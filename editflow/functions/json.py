@@ -13,27 +13,40 @@ from pyspark.sql import functions as F
 _JSON_WHITESPACE = " \t\r\n"
 
 
-def is_single_json_value(text: Column, parsed: Column | None = None) -> Column:
+def is_single_json_value(text: Column, parsed: Column | None = None,
+                         one: Column | None = None, two: Column | None = None) -> Column:
     """Whether the whole text is one JSON value, with optional JSON whitespace around it.
 
     ``try_parse_json`` is strict about the value's grammar but ignores trailing
     text. Wrapping the text as ``[text]`` must give an array of exactly one
     element, and ``[text,0]`` one of exactly two: trailing junk either breaks
-    the parse or changes one of the two counts.
+    the parse or changes one of the two counts. ``parsed``, ``one`` and ``two``
+    may be given when they were computed already (see ``parse_json_once``).
     """
     parsed = F.try_parse_json(text) if parsed is None else parsed
-    one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    two = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+    one = wrapped_length(text) if one is None else one
+    two = wrapped_length(text, extra=True) if two is None else two
     return F.coalesce(parsed.isNotNull() & (one == 1) & (two == 2), F.lit(False))
 
 
+def wrapped_length(text: Column, extra: bool = False) -> Column:
+    """Length of the JSON array ``[text]``, or ``[text,0]`` when ``extra``."""
+    return F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]" if extra else "]")))
+
+
 def _first_char(text: Column) -> Column:
     return F.substring(F.ltrim(text, F.lit(_JSON_WHITESPACE)), 1, 1)
 
 
-def is_json_object(text: Column, parsed: Column | None = None) -> Column:
+def is_json_object(text: Column, parsed: Column | None = None, one: Column | None = None,
+                   two: Column | None = None) -> Column:
     """Whether the text is exactly one JSON object."""
-    return is_single_json_value(text, parsed) & (_first_char(text) == "{")
+    return is_single_json_value(text, parsed, one, two) & starts_object(text)
+
+
+def starts_object(text: Column) -> Column:
+    """Whether the first non-whitespace character is an opening brace."""
+    return F.coalesce(_first_char(text) == "{", F.lit(False))
 
 
 def json_kind(text: Column) -> Column:

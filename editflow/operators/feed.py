@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editflow.functions.classify import edit_type
-from editflow.functions.json import (field_present, field_value, is_json_object,
-                                     is_single_json_value, json_kind)
+from editflow.functions.json import field_present, field_value, json_kind, starts_object
 from editflow.functions.text import (BARE_PREFIX, DATA_PREFIX, bytes_start_with, frame_of,
                                      utf8_text)
 from editflow.functions.time import epoch_millis_floor, floor_to_hour
+from editflow.operators.parsing import (PARSED, drop_parse_helpers, parse_json_once,
+                                        single_json_value)
 
 REQUIRED_KEYS = ("server_name", "title")
 PREVIEW_WIDTH = 150
@@ -54,19 +55,21 @@ def extract_frames(lines: DataFrame) -> DataFrame:
 
 def valid_json_frames(frames: DataFrame) -> DataFrame:
     """Keep frames that are exactly one JSON value, adding its ``kind``."""
-    return (frames.where(is_single_json_value(F.col("frame")))
-            .withColumn("kind", json_kind(F.col("frame"))))
+    parsed = parse_json_once(frames, "frame")
+    return (parsed.where(single_json_value("frame"))
+            .select(*frames.columns, json_kind(F.col("frame")).alias("kind")))
 
 
 def with_checks(lines: DataFrame, column: str = "line",
                 required: tuple[str, ...] = REQUIRED_KEYS) -> DataFrame:
     """Add the producer's checks to each line.
 
-    Columns added: ``text``, ``frame``, ``parsed`` (the frame as a variant),
-    ``accepted`` and ``reason`` (the first failed check, null when accepted).
+    Columns added: ``text``, ``frame``, ``parsed`` (the frame as a variant, parsed
+    once per line), ``accepted`` and ``reason`` (the first failed check, null
+    when accepted).
     """
-    framed = with_frames(lines, column).withColumn("parsed", F.try_parse_json("frame"))
-    parsed = F.col("parsed")
+    framed = parse_json_once(with_frames(lines, column), "frame")
+    parsed = F.col(PARSED)
     frame = F.col("frame")
     has_keys = F.lit(True)
     for key in required:
@@ -74,10 +77,11 @@ def with_checks(lines: DataFrame, column: str = "line",
     reason = (F.when(F.col("text").isNull(), "not_utf8")
               .when(F.length("text") == 0, "blank")
               .when(frame.isNull(), "not_frame")
-              .when(~is_single_json_value(frame, parsed), "bad_json")
-              .when(~is_json_object(frame, parsed), "not_object")
+              .when(~single_json_value("frame"), "bad_json")
+              .when(~starts_object(frame), "not_object")
               .when(~has_keys, "missing_key"))
-    return framed.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+    return (drop_parse_helpers(framed.withColumn("reason", reason))
+            .withColumn("accepted", F.col("reason").isNull()))
 
 
 def payload_of(parsed: Column) -> Column:

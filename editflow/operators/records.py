@@ -1,69 +1,86 @@
-"""Decoding topic messages into typed edits."""
+"""Decoding topic messages into typed edits.
+
+Each message value is parsed once (see ``operators.parsing``); the five typed
+fields, the class and the decode outcome are all read from that one parse.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editflow.functions.classify import edit_type
-from editflow.functions.json import (field_value, is_json_object, is_single_json_value,
-                                     typed_field)
+from editflow.functions.json import field_value, starts_object, typed_field
 from editflow.functions.text import utf8_text
 from editflow.functions.time import to_timestamp_in_unit
+from editflow.operators.parsing import PARSED, parse_json_once, single_json_value
 
 # The typed fields of an edit payload and their SQL types.
 EDIT_FIELD_TYPES = (("server_name", "string"), ("title", "string"), ("bot", "boolean"),
                     ("user", "string"), ("timestamp", "bigint"))
 
+_TEXT = "_value_text"
+
+
+def _parsed_values(records: DataFrame, value: str, keep: Sequence[str]) -> DataFrame:
+    staged = records.select(*keep, F.col(value).alias("_value"),
+                            utf8_text(F.col(value)).alias(_TEXT))
+    return parse_json_once(staged, _TEXT)
+
 
-def decode_edit(value: Column) -> Column:
-    """A topic message's value as a struct of the five typed edit fields.
+def _is_object() -> Column:
+    return single_json_value(_TEXT) & starts_object(F.col(_TEXT))
+
+
+def decode_edits(records: DataFrame, value: str = "value",
+                 keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
+    """The ``keep`` columns and the five typed edit fields of each message.
 
     The value must be UTF-8 holding exactly one JSON object; otherwise all five
-    fields are null. A field that is absent, null or of another JSON type is null,
-    so ``bot`` is true only for the literal ``true`` under the exact key ``bot``.
+    fields are null, and the record is kept. A field that is absent, null or of
+    another JSON type is null, so ``bot`` is true only for the literal ``true``
+    under the exact key ``bot``.
     """
-    text = utf8_text(value)
-    parsed = F.try_parse_json(text)
-    ok = is_json_object(text, parsed)
-    return F.struct(*[F.when(ok, typed_field(parsed, name, sql_type)).alias(name)
-                      for name, sql_type in EDIT_FIELD_TYPES])
+    parsed = _parsed_values(records, value, keep)
+    ok = _is_object()
+    return parsed.select(*keep, *[F.when(ok, typed_field(F.col(PARSED), name, sql_type)).alias(name)
+                                  for name, sql_type in EDIT_FIELD_TYPES])
 
 
 def typed_edits(records: DataFrame, value: str = "value",
-                keep: tuple[str, ...] = ("partition", "offset"), unit: str = "ms") -> DataFrame:
+                keep: Sequence[str] = ("partition", "offset"), unit: str = "ms") -> DataFrame:
     """One typed edit per message, with ``edit_type`` and ``event_time``.
 
     ``event_time`` reads ``timestamp`` in ``unit``; milliseconds is the
     established reading of the stream, seconds the feed's own unit.
     """
-    decoded = records.select(*keep, decode_edit(F.col(value)).alias("_edit"))
-    return (decoded.select(*keep, "_edit.*")
+    return (decode_edits(records, value, keep)
             .withColumn("edit_type", edit_type(F.col("bot")))
             .withColumn("event_time", to_timestamp_in_unit(F.col("timestamp"), unit)))
 
 
 def classify_records(records: DataFrame, value: str = "value") -> DataFrame:
-    """Only the class of each message: ``edit_type`` is Bot for a literal true ``bot``."""
-    text = utf8_text(F.col(value))
-    parsed = F.try_parse_json(text)
-    bot = F.when(is_json_object(text, parsed), typed_field(parsed, "bot", "boolean"))
-    return records.select(edit_type(bot).alias("edit_type"))
-
-
-def decode_outcome(value: Column) -> Column:
-    """How a message value decodes, tested in order: null_value, empty, unparseable,
-    not_object, bot_true, bot_false, bot_null, bot_other_type, bot_absent."""
-    text = utf8_text(value)
-    parsed = F.try_parse_json(text)
-    bot = field_value(parsed, "bot")
-    kind = F.schema_of_variant(bot)
-    return (F.when(value.isNull(), "null_value")
-            .when(F.octet_length(value) == 0, "empty")
-            .when(text.isNull() | ~is_single_json_value(text, parsed), "unparseable")
-            .when(~is_json_object(text, parsed), "not_object")
-            .when(bot.isNull(), "bot_absent")
-            .when(F.is_variant_null(bot), "bot_null")
-            .when(kind == "BOOLEAN",
-                  F.when(F.variant_get(bot, "$", "boolean"), "bot_true").otherwise("bot_false"))
-            .otherwise("bot_other_type"))
+    """Only the class of each message: Bot for a literal true ``bot``, else Human."""
+    parsed = _parsed_values(records, value, ())
+    bot = F.when(_is_object(), typed_field(F.col(PARSED), "bot", "boolean"))
+    return parsed.select(edit_type(bot).alias("edit_type"))
+
+
+def with_decode_outcome(records: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``outcome``: how the value decodes, tested in order: null_value, empty,
+    unparseable, not_object, bot_absent, bot_null, bot_true, bot_false, bot_other_type."""
+    parsed = _parsed_values(records, value, records.columns)
+    raw = F.col("_value")
+    bot = field_value(F.col(PARSED), "bot")
+    outcome = (F.when(raw.isNull(), "null_value")
+               .when(F.octet_length(raw) == 0, "empty")
+               .when(F.col(_TEXT).isNull() | ~single_json_value(_TEXT), "unparseable")
+               .when(~starts_object(F.col(_TEXT)), "not_object")
+               .when(bot.isNull(), "bot_absent")
+               .when(F.is_variant_null(bot), "bot_null")
+               .when(F.schema_of_variant(bot) == "BOOLEAN",
+                     F.when(F.variant_get(bot, "$", "boolean"), "bot_true").otherwise("bot_false"))
+               .otherwise("bot_other_type"))
+    return parsed.select(*records.columns, outcome.alias("outcome"))

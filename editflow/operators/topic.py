@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from editflow.functions.time import epoch_millis_floor, floor_to_minute
 from editflow.operators.ordered import with_previous
-from editflow.operators.records import decode_outcome, typed_edits
+from editflow.operators.records import typed_edits, with_decode_outcome
 
 # Offsets per bucket when ordering a partition's offsets; a bucket is one task's share.
 OFFSET_BUCKET = 1 << 20
@@ -15,7 +15,7 @@ OFFSET_BUCKET = 1 << 20
 
 def decode_profile(records: DataFrame) -> DataFrame:
     """Messages per decode outcome, with the number of distinct values (null counts as one)."""
-    return (records.withColumn("outcome", decode_outcome(F.col("value")))
+    return (with_decode_outcome(records.select("value"))
             .groupBy("outcome")
             .agg(F.count(F.lit(1)).alias("records"),
                  (F.countDistinct("value")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from editflow.operators import feed as ops
 from editflow.operators.metrics import count_by_type
 from editflow.operators.ordered import segment_start, with_previous
-from editflow.functions.json import field_present, is_json_object
+from editflow.functions.json import field_present, starts_object
+from editflow.operators.parsing import PARSED, parse_json_once, single_json_value
 from editflow.functions.text import DATA_PREFIX, utf8_text
 from editflow.session import run_dir
 from editflow.sources.snapshot_store import SnapshotStore
@@ -21,7 +22,7 @@ LINE_BUCKET = 1 << 16
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "feed_lines")
+    return read_table(spark, folder, "feed_lines", balance=True)
 
 
 def extract_frames(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,12 +96,11 @@ def multi_line_frames(spark: SparkSession, folder: str) -> DataFrame:
                     F.array_sort(F.collect_list(F.struct("line_no", "frame"))).alias("parts"))
                .where(F.col("lines") >= 2))
     joined = F.array_join(F.transform("parts", lambda p: p["frame"]), "\n")
-    parsed = F.try_parse_json(F.col("joined"))
-    recovers = (is_json_object(F.col("joined"), parsed) & field_present(parsed, "server_name")
-                & field_present(parsed, "title"))
-    return (grouped.withColumn("joined", joined)
-            .select("capture_id", F.col("run_start").alias("first_line_no"), "lines",
-                    recovers.alias("recovers")))
+    parsed = parse_json_once(grouped.withColumn("joined", joined), "joined")
+    recovers = (single_json_value("joined") & starts_object(F.col("joined"))
+                & field_present(F.col(PARSED), "server_name") & field_present(F.col(PARSED), "title"))
+    return parsed.select("capture_id", F.col("run_start").alias("first_line_no"), "lines",
+                         recovers.alias("recovers"))
 
 
 

@@ -14,7 +14,7 @@ from editflow.streaming.counts import MAIN_HASH, read_history
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "topic_records")
+    return read_table(spark, folder, "topic_records", balance=True)
 
 
 def _stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,9 +16,21 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one landed table as a batch DataFrame."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, balance: bool = False) -> DataFrame:
+    """Read one landed table as a batch DataFrame.
+
+    With ``balance``, a scan that yields fewer splits than the cluster has task
+    slots is spread round-robin over all of them first. This is for tables
+    whose rows are expensive to process (JSON parsing): a small table landed as
+    a single file would otherwise run in one task. A large table already has
+    more splits than slots and is left alone, so no shuffle is added at scale.
+    """
+    df = spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
+    if balance:
+        slots = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < slots:
+            df = df.repartition(slots)
+    return df
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, glob: str = "*.parquet",

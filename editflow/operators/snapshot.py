@@ -40,11 +40,17 @@ def upsert(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def encode_counts(counts: DataFrame, key: str, by: str = "edit_type",
-                  value: str = "count") -> DataFrame:
-    """Counts as hash fields: null labels are dropped, counts become decimal text."""
-    return (counts.where(F.col(by).isNotNull())
-            .select(F.lit(key).alias("key"), F.col(by).alias("field"),
-                    F.col(value).cast("string").alias("value")))
+                  value: str = "count", always_set: tuple[str, ...] = ()) -> DataFrame:
+    """Counts as hash fields: null labels are dropped, counts become decimal text.
+
+    Labels in ``always_set`` get a field even without a row, with count 0.
+    """
+    fields = counts.where(F.col(by).isNotNull()).select(F.col(by).alias("field"), F.col(value).alias("n"))
+    if always_set:
+        zeros = counts.sparkSession.createDataFrame([(label, 0) for label in always_set],
+                                                    "field string, n bigint")
+        fields = (fields.unionByName(zeros).groupBy("field").agg(F.max("n").alias("n")))
+    return fields.select(F.lit(key).alias("key"), "field", F.col("n").cast("string").alias("value"))
 
 
 def decode_counts(state: DataFrame) -> DataFrame:

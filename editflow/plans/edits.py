@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from editflow.operators import edits as ops
@@ -14,6 +16,8 @@ from editflow.sources.tables import read_table
 from editflow.sources.topic import json_messages, write_messages
 from editflow.schemas import EDIT_FIELDS
 
+log = logging.getLogger(__name__)
+
 
 def _edits(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "edits")
@@ -185,5 +189,5 @@ def edits_to_topic(spark, folder):
     """Every edit as an unkeyed JSON message, written to a folder standing in for the topic."""
     path = run_dir(spark, "edits_to_topic") + "/messages"
     written = write_messages(json_messages(_edits(spark, folder), list(EDIT_FIELDS)), path)
-    spark.sparkContext.setJobDescription(f"edits_to_topic wrote {written} messages")
+    log.info("edits_to_topic wrote %d messages to %s", written, path)
     return spark.read.parquet(path).select("value")

@@ -59,7 +59,7 @@ def feed_to_report(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted lines counted by class, set into hash ``edit_counts``, and reported."""
     counts = count_by_type(ops.accept_lines(_lines(spark, folder)).select("edit_type"))
     store = SnapshotStore(spark, run_dir(spark, "feed_to_report") + "/store")
-    store.set_fields(encode_counts(counts, "edit_counts"), batch_id=0)
+    store.set_fields(encode_counts(counts, "edit_counts", always_set=("Bot", "Human")), batch_id=0)
     return report_rows(store.read_hash("edit_counts")).drop("key", "status")
 
 
@@ -113,4 +113,5 @@ def stream_feed_counts(spark: SparkSession, folder: str) -> DataFrame:
 
     store = run_feed_counts(stream_landed_table(spark, folder, "feed_lines"),
                             run_dir(spark, "stream_feed_counts"))
-    return decode_counts(store.read_hash("edit_counts")).select("edit_type", "count")
+    counts = decode_counts(store.read_hash("edit_counts"))
+    return counts.where(F.col("count") > 0).select("edit_type", "count")

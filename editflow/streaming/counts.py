@@ -28,25 +28,28 @@ class CountPublisher:
     """``foreachBatch`` sink: sets each label's count in one hash, then records the
     batch's complete counts in a history table partitioned by batch id.
 
-    Counts are absolute, so a replayed batch sets the same values again and
+    Labels in ``always_set`` are set even when the batch has no row for them
+    (to 0). Counts are absolute, so a replayed batch sets the same values again and
     overwrites only its own history partition. Errors propagate and fail the
     query unless ``on_error="log"``, in which case the next batch repairs the
     snapshot.
     """
 
     def __init__(self, store: SnapshotStore, key: str = MAIN_HASH,
-                 history_path: str | None = None, on_error: str = "raise"):
+                 history_path: str | None = None, on_error: str = "raise",
+                 always_set: tuple[str, ...] = ()):
         if on_error not in ("raise", "log"):
             raise ValueError("on_error must be 'raise' or 'log'")
         self.store = store
         self.key = key
         self.history_path = history_path
         self.on_error = on_error
+        self.always_set = always_set
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            self.store.set_fields(encode_counts(batch, self.key), batch_id)
+            self.store.set_fields(encode_counts(batch, self.key, always_set=self.always_set), batch_id)
             if self.history_path:
                 (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
                  .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -20,8 +20,7 @@ from editflow.schemas import TOPIC_RECORDS
 from editflow.sources.snapshot_store import SnapshotStore
 from editflow.sources.versioned import VersionedTable
 from editflow.streaming.counts import MAIN_HASH, CountPublisher, start_counts, topic_label_counts
-from editflow.streaming.tables import (append_to_files, await_query, change_log_stream,
-                                       upsert_stream)
+from editflow.streaming.tables import append_to_files, await_query, upsert_stream
 
 DEFAULT_TIMEOUT = 3600.0
 
@@ -46,7 +45,8 @@ def run_feed_counts(lines: DataFrame, run: str, key: str = MAIN_HASH,
     hash ``key`` after every batch, skipping the topic."""
     store = SnapshotStore(lines.sparkSession, f"{run}/store")
     counts = count_by_type(accept_lines(lines).select("edit_type"))
-    query = start_counts(counts, CountPublisher(store, key), f"{run}/checkpoints/feed_counts")
+    publisher = CountPublisher(store, key, always_set=("Bot", "Human"))
+    query = start_counts(counts, publisher, f"{run}/checkpoints/feed_counts")
     await_query(query, timeout)
     return store
 
@@ -84,20 +84,47 @@ FIRST_COPIES = StructType([StructField("value", TOPIC_RECORDS["value"].dataType)
 
 
 def run_first_copies(records: DataFrame, run: str, timeout: float = DEFAULT_TIMEOUT) -> str:
-    """Keep the least broker time of every distinct non-empty payload.
-
-    A stateful aggregate emits each batch's new or improved payloads into a change
-    log, one partition per batch; the deduplicated table is the log reduced per
-    payload, which does not depend on how the stream was split into batches.
+    """Keep every distinct non-empty payload with the least broker time among its copies.
+
+    A stateful aggregate per payload keeps the least broker time and the batch
+    time (``current_timestamp``, fixed for a micro-batch and on its replay) at
+    which that least copy arrived. A batch writes, into its own partition of the
+    output, only payloads whose least copy arrived in that batch: payloads new in
+    the batch, and the rare payload whose earlier-stamped copy arrives after a
+    later-stamped one. Later copies are never written again. Reading the output
+    keeps the least time per payload, so the result does not depend on how the
+    stream was split into batches, and a replayed batch replaces its own rows.
     """
     firsts = (records.where(F.octet_length("value") > 0)
-              .groupBy("value").agg(F.min("timestamp").alias("first_time")))
-    path = f"{run}/first_copies"
-    await_query(change_log_stream(firsts, path, f"{run}/checkpoints/first_copies"), timeout)
-    return path
+              .select("value", "timestamp", F.current_timestamp().alias("_seen"))
+              .groupBy("value")
+              .agg(F.min("timestamp").alias("first_time"),
+                   F.min_by("_seen", "timestamp").alias("_least_seen"),
+                   F.max("_seen").alias("_last_seen")))
+    query = (firsts.writeStream.outputMode("update")
+             .foreachBatch(ImprovedKeysPublisher(f"{run}/first_copies"))
+             .option("checkpointLocation", f"{run}/checkpoints/first_copies")
+             .trigger(availableNow=True).start())
+    await_query(query, timeout)
+    return f"{run}/first_copies"
+
+
+class ImprovedKeysPublisher:
+    """``foreachBatch`` sink writing the keys whose least copy arrived in this batch."""
+
+    def __init__(self, path: str):
+        self.path = path
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        fresh = (batch.where(F.col("_least_seen") == F.col("_last_seen"))
+                 .drop("_least_seen", "_last_seen"))
+        (fresh.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(self.path))
 
 
 def read_first_copies(spark: SparkSession, path: str) -> DataFrame:
+    """The deduplicated payloads: one row per distinct value with its least broker time."""
     return (spark.read.schema(FIRST_COPIES).parquet(path)
             .groupBy("value").agg(F.min("first_time").alias("first_time")))
 

@@ -48,27 +48,6 @@ def upsert_stream(rows: DataFrame, table: VersionedTable, checkpoint: str,
     return _trigger(writer, available_now, processing_time).start()
 
 
-class ChangeLogPublisher:
-    """``foreachBatch`` sink that writes each batch's rows into the batch's own partition;
-    a replayed batch replaces its partition."""
-
-    def __init__(self, path: str):
-        self.path = path
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.path))
-
-
-def change_log_stream(rows: DataFrame, path: str, checkpoint: str,
-                      available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Run an update-mode aggregate, keeping every batch's changed rows in a change log."""
-    writer = (rows.writeStream.outputMode("update").foreachBatch(ChangeLogPublisher(path))
-              .option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now, processing_time).start()
-
-
 def await_query(query: StreamingQuery, timeout_seconds: float) -> None:
     """Wait for a query that runs to the end of its input; raise its error or a timeout."""
     finished = query.awaitTermination(timeout_seconds)

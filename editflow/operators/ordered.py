@@ -34,26 +34,29 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     Rows are ordered by ``order``, which must be non-null and unique within the
     keys (ties would make "previous" ambiguous). The first row of a key gets
     nulls. ``bucket`` must be non-decreasing in ``order``.
+
+    The last row of every bucket is taken from the same windowed pass, so the
+    input is shuffled once; the bucket summaries are one row per key and bucket.
     """
     carried = list(dict.fromkeys([*order, *columns]))
-    staged = df.withColumn(_BUCKET, bucket)
     local = Window.partitionBy(*keys, _BUCKET).orderBy(*_cols(order))
+    staged = df.withColumn(_BUCKET, bucket)
     for name in carried:
         staged = staged.withColumn(f"_lag_{name}", F.lag(name).over(local))
-    staged = staged.withColumn("_first_in_bucket", F.row_number().over(local) == 1)
+    staged = (staged.withColumn("_first_in_bucket", F.col(f"_lag_{order[0]}").isNull())
+              .withColumn("_last_in_bucket", F.lead(order[0]).over(local).isNull()))
 
-    last_rows = (df.withColumn(_BUCKET, bucket)
-                 .groupBy(*keys, _BUCKET)
-                 .agg(F.max_by(F.struct(*_cols(carried)), _order_key(order)).alias("_last")))
     per_key = Window.partitionBy(*keys).orderBy(_BUCKET)
-    carry = last_rows.select(*keys, _BUCKET, F.lag("_last").over(per_key).alias("_carry"))
+    carry = (staged.where(F.col("_last_in_bucket"))
+             .select(*keys, _BUCKET, F.struct(*_cols(carried)).alias("_last"))
+             .select(*keys, _BUCKET, F.lag("_last").over(per_key).alias("_carry")))
 
     joined = staged.join(carry, [*keys, _BUCKET], "left")
     for name in carried:
         joined = joined.withColumn(
             f"{prefix}{name}",
             F.when(F.col("_first_in_bucket"), F.col(f"_carry.{name}")).otherwise(F.col(f"_lag_{name}")))
-    drop = [f"_lag_{n}" for n in carried] + ["_first_in_bucket", "_carry", _BUCKET]
+    drop = [f"_lag_{n}" for n in carried] + ["_first_in_bucket", "_last_in_bucket", "_carry", _BUCKET]
     keep_prev = {f"{prefix}{n}" for n in columns}
     drop += [f"{prefix}{n}" for n in carried if f"{prefix}{n}" not in keep_prev]
     return joined.drop(*drop)
@@ -65,30 +68,33 @@ def fill_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     the current row, in ``order`` within the keys.
 
     Rows with equal ordering values all see the value after the last of them,
-    as a RANGE frame does.
+    as a RANGE frame does. As in ``with_previous``, the input is shuffled once.
     """
+    running = (Window.partitionBy(*keys, _BUCKET).orderBy(*_cols(order))
+               .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    whole = Window.partitionBy(*keys, _BUCKET)
     staged = df.withColumn(_BUCKET, bucket)
-    local = (Window.partitionBy(*keys, _BUCKET).orderBy(*_cols(order))
-             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     for name in columns:
-        staged = staged.withColumn(f"_local_{name}", F.last(name, ignorenulls=True).over(local))
+        staged = (staged.withColumn(f"_local_{name}", F.last(name, ignorenulls=True).over(running))
+                  .withColumn(f"_bucket_last_{name}", F.last(name, ignorenulls=True).over(
+                      whole.orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding,
+                                                               Window.unboundedFollowing))))
+    staged = staged.withColumn("_rank_in_bucket", F.row_number().over(
+        Window.partitionBy(*keys, _BUCKET).orderBy(*_cols(order))))
 
-    ordering = _order_key(order)
-    summaries = (df.withColumn(_BUCKET, bucket)
-                 .groupBy(*keys, _BUCKET)
-                 .agg(*[F.max_by(F.col(n), F.when(F.col(n).isNotNull(), ordering)).alias(f"_blast_{n}")
-                        for n in columns]))
     earlier = (Window.partitionBy(*keys).orderBy(_BUCKET)
                .rowsBetween(Window.unboundedPreceding, -1))
-    carry = summaries.select(
-        *keys, _BUCKET,
-        *[F.last(f"_blast_{n}", ignorenulls=True).over(earlier).alias(f"_carry_{n}") for n in columns])
+    carry = (staged.where(F.col("_rank_in_bucket") == 1)
+             .select(*keys, _BUCKET,
+                     *[F.last(f"_bucket_last_{n}", ignorenulls=True).over(earlier).alias(f"_carry_{n}")
+                       for n in columns]))
 
     joined = staged.join(carry, [*keys, _BUCKET], "left")
     for name in columns:
         joined = joined.withColumn(f"{name}{suffix}",
                                    F.coalesce(F.col(f"_local_{name}"), F.col(f"_carry_{name}")))
-    return joined.drop(_BUCKET, *[f"_local_{n}" for n in columns], *[f"_carry_{n}" for n in columns])
+    return joined.drop(_BUCKET, "_rank_in_bucket", *[f"_local_{n}" for n in columns],
+                       *[f"_bucket_last_{n}" for n in columns], *[f"_carry_{n}" for n in columns])
 
 
 def segment_start(df: DataFrame, keys: Sequence[str], order: str, starts: Column,

@@ -19,28 +19,43 @@ GAP_SECONDS = 1800
 BUCKET_SECONDS = 6 * 3600
 
 
+def _per_second(edits: DataFrame) -> DataFrame:
+    """Distinct rows collapsed to one row per user and second: how many distinct
+    edits, whether any is flagged, and the set of sites (a handful at most)."""
+    rows = (edits.where(F.col("user").isNotNull() & F.col("timestamp").isNotNull())
+            .select(*EDIT_FIELDS).dropDuplicates())
+    return (rows.groupBy("user", "timestamp")
+            .agg(F.count(F.lit(1)).alias("n"), F.max(is_true(F.col("bot"))).alias("flag"),
+                 F.collect_set("server_name").alias("sites")))
+
+
+def _with_session_start(seconds: DataFrame, gap: int, bucket_seconds: int) -> DataFrame:
+    bucket = F.floor(F.col("timestamp") / bucket_seconds)
+    stepped = with_previous(seconds, ["user"], ["timestamp"], ["timestamp"], bucket)
+    starts = F.col("prev_timestamp").isNull() | (F.col("timestamp") - F.col("prev_timestamp") > gap)
+    return segment_start(stepped, ["user"], "timestamp", starts, bucket, "session_start")
+
+
 def editor_sessions(edits: DataFrame, gap: int = GAP_SECONDS,
                     bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """One row per user and session: start, end, distinct edits, sites and flag.
 
     Repeated rows are collapsed first. A session starts when the gap from the
     user's previous edit exceeds ``gap`` seconds; edits in the same second
-    always share a session.
+    always share a session. The ordered steps run over one row per user and
+    second, and the session figures come from those rows with their sites
+    exploded, so the edits are never joined back.
     """
-    rows = (edits.where(F.col("user").isNotNull() & F.col("timestamp").isNotNull())
-            .select(*EDIT_FIELDS).dropDuplicates())
-    seconds = (rows.groupBy("user", "timestamp")
-               .agg(F.count(F.lit(1)).alias("n"),
-                    F.max(is_true(F.col("bot"))).alias("flag")))
-    bucket = F.floor(F.col("timestamp") / bucket_seconds)
-    stepped = with_previous(seconds, ["user"], ["timestamp"], ["timestamp"], bucket)
-    starts = F.col("prev_timestamp").isNull() | (F.col("timestamp") - F.col("prev_timestamp") > gap)
-    sessions = segment_start(stepped, ["user"], "timestamp", starts, bucket, "session_start")
-    keyed = rows.join(sessions.select("user", "timestamp", "session_start"), ["user", "timestamp"])
-    return (keyed.groupBy("user", "session_start")
-            .agg(F.max("timestamp").alias("session_end"), F.count(F.lit(1)).alias("edits"),
-                 F.countDistinct("server_name").alias("sites"),
-                 F.max(is_true(F.col("bot"))).alias("flagged")))
+    seconds = _with_session_start(_per_second(edits), gap, bucket_seconds)
+    exploded = seconds.select(
+        "user", "session_start", "timestamp", "n", "flag",
+        F.posexplode_outer("sites").alias("pos", "site"))
+    first = F.coalesce(F.col("pos"), F.lit(0)) == 0
+    return (exploded.groupBy("user", "session_start")
+            .agg(F.max("timestamp").alias("session_end"),
+                 F.sum(F.when(first, F.col("n")).otherwise(0)).cast("bigint").alias("edits"),
+                 F.countDistinct("site").alias("sites"),
+                 F.max("flag").alias("flagged")))
 
 
 def session_stats_by_type(edits: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:

@@ -1,7 +1,9 @@
 """Connected components of editors linked through co-edited pages.
 
 The graph is bipartite: users and pages. Labels (the least user name reached so
-far) alternate between the two sides until no label changes. Every round is a
+far) alternate between the two sides until no label changes, and each round
+also lets a user jump to the label of its label's user (pointer jumping), so
+long chains settle in far fewer rounds than their length. Every round is a
 pair of joins and partial aggregates, and the labels are checkpointed to the
 shared folder each round, so lineage stays short and a lost executor costs at
 most one round.
@@ -9,11 +11,15 @@ most one round.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editflow.session import ensure_checkpoint_dir
 
+log = logging.getLogger(__name__)
+
 
 def co_edit_components(edits: DataFrame) -> DataFrame:
     """One row per user: ``component`` (least user name in its component) and ``size``.
@@ -32,17 +38,25 @@ def co_edit_components(edits: DataFrame) -> DataFrame:
     links = links.checkpoint()
     labels = links.select("user").distinct().withColumn("label", F.col("user")).checkpoint()
 
+    rounds = 0
     while True:
+        rounds += 1
         page_labels = (links.join(labels, "user")
                        .groupBy("page").agg(F.min("label").alias("plabel")))
         pulled = (links.join(page_labels, "page")
                   .groupBy("user").agg(F.min("plabel").alias("pulled")))
-        updated = (labels.join(pulled, "user", "left")
-                   .select("user", F.least("label", F.coalesce("pulled", "label")).alias("label"),
-                           (F.col("pulled") < F.col("label")).alias("_changed"))
+        stepped = (labels.join(pulled, "user", "left")
+                   .select("user", "label", F.least("label", F.coalesce("pulled", "label")).alias("next")))
+        # Shortcut: a user also takes the label its new label's user holds, which
+        # halves the distance labels still have to travel along long chains.
+        hops = stepped.select(F.col("user").alias("next"), F.col("next").alias("via"))
+        updated = (stepped.join(hops, "next", "left")
+                   .select("user", F.least("next", F.coalesce("via", "next")).alias("label"),
+                           (F.least("next", F.coalesce("via", "next")) < F.col("label")).alias("_changed"))
                    .checkpoint())
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")
+        log.info("co-edit components: round %d, labels changed: %s", rounds, bool(changed))
         if changed == 0:
             break
 

@@ -160,3 +160,21 @@ def history(writes: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("writes"))
             .select("key", "written_at", F.col("_s.bot_so_far").alias("bot"),
                     F.col("_s.human_so_far").alias("human"), "writes"))
+
+
+def hash_status(state: DataFrame, key: str) -> DataFrame:
+    """Exactly one row for one hash: ``waiting`` when it has no fields, ``error`` when a
+    value is not an integer, else ``ready``, with its field count."""
+    fields = state.where(F.col("key") == key)
+    return fields.agg(F.count(F.lit(1)).alias("fields"),
+                      F.count_if(~is_integer_text(F.col("value"))).alias("bad_values")).select(
+        F.lit(key).alias("key"), status_of(F.col("fields"), F.col("bad_values")).alias("status"),
+        "fields")
+
+
+def stamp_report(report: DataFrame, sequence: int, as_of=None) -> DataFrame:
+    """Add the report's refresh number and its time to the second (``yyyy-MM-dd HH:mm:ss``
+    in the session time zone); ``as_of`` defaults to the query's current time."""
+    at = F.current_timestamp() if as_of is None else F.lit(as_of).cast("timestamp")
+    return (report.withColumn("sequence", F.lit(sequence).cast("bigint"))
+            .withColumn("updated_at", F.date_format(at, "yyyy-MM-dd HH:mm:ss")))

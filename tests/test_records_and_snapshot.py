@@ -121,3 +121,17 @@ def test_current_state_ties_on_time_go_to_larger_write_id(spark):
                                     (3, "k", "Bot", "3", 0, datetime(2026, 3, 1))],
                                    "write_id bigint, key string, field string, value string, batch_id bigint, written_at timestamp")
     assert current_state(writes).first().value == "2"
+
+
+def test_hash_status_waiting_error_ready(spark):
+    from editflow.operators.snapshot import hash_status
+    state = _state(spark, {"Bot": "1", "Human": "x"})
+    assert hash_status(state, "missing").first().status == "waiting"
+    assert hash_status(state, "k").first().status == "error"
+    assert hash_status(_state(spark, {"Bot": "2"}), "k").first().status == "ready"
+
+
+def test_stamp_report(spark):
+    from editflow.operators.snapshot import stamp_report
+    row = stamp_report(report_rows(_state(spark, {"Bot": "2"})), 7, datetime(2026, 3, 2, 10, 5, 9)).first()
+    assert (row.sequence, row.updated_at) == (7, "2026-03-02 10:05:09")

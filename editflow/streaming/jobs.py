@@ -65,6 +65,19 @@ def run_feed_ingest(lines: DataFrame, run: str, timeout: float = DEFAULT_TIMEOUT
     return path
 
 
+def publish_payloads(lines: DataFrame, servers: str, topic: str, checkpoint: str,
+                     processing_time: str = "10 seconds"):
+    """Start validating landed feed lines and publishing the accepted payloads to the
+    edit topic as unkeyed messages, through Spark's Kafka sink (the connector must
+    be on the classpath). Landed files are tracked in the checkpoint, so a restart
+    neither loses nor repeats a file."""
+    messages = accept_lines(lines).select(F.col("payload").cast("binary").alias("value"))
+    return (messages.writeStream.format("kafka")
+            .option("kafka.bootstrap.servers", servers).option("topic", topic)
+            .option("checkpointLocation", checkpoint)
+            .trigger(processingTime=processing_time).start())
+
+
 def archive_query(records: DataFrame, run: str, available_now: bool = True):
     """Start appending typed edits of topic messages to ``<run>/archive``."""
     edits = typed_edits(records)

@@ -145,3 +145,37 @@ def test_dedup_and_hourly_match_batch(spark, topic, files):
 def test_label_counts_plan_has_one_shuffle(spark, topic):
     plan = topic_label_counts(topic)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
+
+
+def test_rejects_and_accepted_cover_all_lines(spark, sf0001):
+    from editflow.plans import feed
+
+    lines = read_table(spark, sf0001, "feed_lines")
+    accepted = feed.feed_ingest(spark, sf0001)
+    rejected = feed.ingest_rejects(spark, sf0001)
+    assert accepted.count() + rejected.count() == lines.count()
+    keys = accepted.select("capture_id", "line_no").unionByName(rejected.select("capture_id", "line_no"))
+    assert keys.distinct().count() == lines.count()
+
+
+def test_dedup_edits_rerun_gives_same_table(spark, sf0001):
+    from editflow.plans import edits
+
+    first = edits.dedup_edits(spark, sf0001)
+    second = edits.dedup_edits(spark, sf0001)
+    assert first.count() == read_table(spark, sf0001, "edits").distinct().count()
+    assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
+
+
+def test_versioned_table_ignores_uncommitted_versions(spark):
+    from editflow.schemas import SNAPSHOT
+    from editflow.sources.versioned import VersionedTable
+
+    root = tempfile.mkdtemp(prefix="run-")
+    table = VersionedTable(spark, root, SNAPSHOT, ["key", "field"])
+    rows = spark.createDataFrame([("k", "Bot", "1", 1, 0, None)], SNAPSHOT)
+    assert table.upsert(rows) == 1
+    os.makedirs(table.version_path(2))  # a writer that died before committing
+    assert table.latest_version() == 1
+    assert table.upsert(rows.withColumn("value", F.lit("2"))) == 3
+    assert [r.value for r in table.current().collect()] == ["2"]

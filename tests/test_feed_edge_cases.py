@@ -109,3 +109,18 @@ def test_no_python_udf_in_acceptance_plan(lines):
 def test_parse_happens_once_per_line(lines):
     plan = accept_lines(lines).select("edit_type")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("parseJson") == 1, plan
+
+
+def test_text_feed_scan_splits_on_lf_crlf_and_cr(spark, tmp_path):
+    from editflow.sources.feed import feed_line_scan
+    path = tmp_path / "capture.txt"
+    path.write_bytes(b'data: {"a":1}\nevent: message\r\n:ok\rdata: {"b":2}\n')
+    lines = [bytes(r.line) for r in feed_line_scan(spark, str(path)).collect()]
+    assert lines == [b'data: {"a":1}', b"event: message", b":ok", b'data: {"b":2}']
+
+
+def test_grouped_count_has_one_shuffle(lines):
+    from editflow.operators.metrics import count_by_type
+    plan = count_by_type(accept_lines(lines).select("edit_type"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan

@@ -115,3 +115,13 @@ def stream_feed_counts(spark: SparkSession, folder: str) -> DataFrame:
                             run_dir(spark, "stream_feed_counts"))
     counts = decode_counts(store.read_hash("edit_counts"))
     return counts.where(F.col("count") > 0).select("edit_type", "count")
+
+
+def feed_pipeline_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard row after streaming landed feed lines through acceptance, the
+    payload topic and the running counts into hash ``edit_counts``."""
+    from editflow.streaming.jobs import run_feed_pipeline
+
+    store = run_feed_pipeline(stream_landed_table(spark, folder, "feed_lines"),
+                              run_dir(spark, "feed_pipeline_report"))
+    return report_rows(store.read_hash("edit_counts"))

@@ -65,6 +65,26 @@ def run_feed_ingest(lines: DataFrame, run: str, timeout: float = DEFAULT_TIMEOUT
     return path
 
 
+PAYLOADS = StructType([StructField("capture_id", LongType()), StructField("line_no", LongType()),
+                       StructField("payload", StringType()),
+                       StructField("value", TOPIC_RECORDS["value"].dataType)])
+
+
+def run_feed_pipeline(lines: DataFrame, run: str, key: str = MAIN_HASH,
+                      timeout: float = DEFAULT_TIMEOUT) -> SnapshotStore:
+    """The whole flow from landed feed lines to the snapshot hash, as two streams.
+
+    The first stream accepts lines and appends payloads to ``<run>/payloads``,
+    which stands in for the edit topic; the second reads those payload files as
+    they land, counts Bot and Human messages and sets hash ``key`` after every
+    batch. Both keep their progress in checkpoints under ``run``.
+    """
+    spark = lines.sparkSession
+    path = run_feed_ingest(lines, run, timeout)
+    messages = spark.readStream.schema(PAYLOADS).parquet(path)
+    return run_topic_counts(messages, run, key=key, timeout=timeout)
+
+
 def publish_payloads(lines: DataFrame, servers: str, topic: str, checkpoint: str,
                      processing_time: str = "10 seconds"):
     """Start validating landed feed lines and publishing the accepted payloads to the

@@ -249,3 +249,15 @@ def logged_out_share(edits: DataFrame) -> DataFrame:
             .agg(_rows().alias("edits"), F.count_if(address).alias("logged_out_edits"),
                  F.countDistinct(F.when(address, F.col("user"))).alias("logged_out_editors"))
             .withColumn("logged_out_share", F.col("logged_out_edits") / F.col("edits")))
+
+
+def site_daily_bot_share(edits: DataFrame) -> DataFrame:
+    """Per site and UTC day: edits, flagged edits, their share and its change from the
+    site's previous day with edits. The window runs over the per-site daily
+    aggregate, a few rows per site."""
+    daily = (edits.where(F.col("server_name").isNotNull() & F.col("timestamp").isNotNull())
+             .groupBy("server_name", day_of_seconds(F.col("timestamp")).alias("day"))
+             .agg(_rows().alias("edits"), F.count_if(_flagged()).alias("bot_edits"))
+             .withColumn("bot_share", F.col("bot_edits") / F.col("edits")))
+    previous = F.lag("bot_share").over(Window.partitionBy("server_name").orderBy("day"))
+    return daily.withColumn("change", F.col("bot_share") - previous)

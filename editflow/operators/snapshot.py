@@ -178,3 +178,18 @@ def stamp_report(report: DataFrame, sequence: int, as_of=None) -> DataFrame:
     at = F.current_timestamp() if as_of is None else F.lit(as_of).cast("timestamp")
     return (report.withColumn("sequence", F.lit(sequence).cast("bigint"))
             .withColumn("updated_at", F.date_format(at, "yyyy-MM-dd HH:mm:ss")))
+
+
+def key_staleness(writes: DataFrame) -> DataFrame:
+    """Per hash key: its writes, last write time and last batch, and how long before
+    the newest write anywhere in the log it was last written (seconds), to spot
+    writers that stopped."""
+    newest = writes.agg(F.max("written_at")).scalar()
+    per_key = (writes.groupBy("key")
+               .agg(F.count(F.lit(1)).alias("writes"),
+                    F.max_by(F.struct("written_at", "batch_id"), _write_order()).alias("_last")))
+    return per_key.select(
+        "key", "writes", F.col("_last.written_at").alias("last_written_at"),
+        F.col("_last.batch_id").alias("last_batch_id"),
+        ((F.unix_micros(newest) - F.unix_micros(F.col("_last.written_at"))) / 1_000_000.0)
+        .alias("seconds_behind"))

@@ -23,8 +23,12 @@ def decode_profile(records: DataFrame) -> DataFrame:
 
 
 def offset_gaps(records: DataFrame, bucket_size: int = OFFSET_BUCKET) -> DataFrame:
-    """Missing offset ranges between neighbouring present offsets of each topic partition."""
-    offsets = records.select("topic", "partition", "offset").dropDuplicates()
+    """Missing offset ranges between neighbouring present offsets of each topic partition.
+
+    A repeated offset (a copy of the same message) has itself as its previous
+    offset and so never opens a gap; no deduplicating shuffle is needed.
+    """
+    offsets = records.select("topic", "partition", "offset")
     with_prev = with_previous(offsets, ["topic", "partition"], ["offset"], ["offset"],
                               F.floor(F.col("offset") / bucket_size))
     return (with_prev.where(F.col("offset") > F.col("prev_offset") + 1)

@@ -191,3 +191,8 @@ def edits_to_topic(spark, folder):
     written = write_messages(json_messages(_edits(spark, folder), list(EDIT_FIELDS)), path)
     log.info("edits_to_topic wrote %d messages to %s", written, path)
     return spark.read.parquet(path).select("value")
+
+
+def site_bot_share_trend(spark, folder):
+    """Daily flagged share per site and its change from the site's previous day."""
+    return ops.site_daily_bot_share(_edits(spark, folder))

@@ -60,6 +60,17 @@ def valid_json_frames(frames: DataFrame) -> DataFrame:
             .select(*frames.columns, json_kind(F.col("frame")).alias("kind")))
 
 
+def require_keys(frames: DataFrame, keys: tuple[str, ...] = REQUIRED_KEYS,
+                 frame: str = "frame") -> DataFrame:
+    """Keep frames that are one JSON object with every key at top level, whatever the
+    keys' values (a key holding null counts as present)."""
+    parsed = parse_json_once(frames, frame)
+    present = single_json_value(frame) & starts_object(F.col(frame))
+    for key in keys:
+        present = present & field_present(F.col(PARSED), key)
+    return parsed.where(present).select(*frames.columns)
+
+
 def with_checks(lines: DataFrame, column: str = "line",
                 required: tuple[str, ...] = REQUIRED_KEYS) -> DataFrame:
     """Add the producer's checks to each line.

@@ -124,3 +124,12 @@ def test_grouped_count_has_one_shuffle(lines):
     plan = count_by_type(accept_lines(lines).select("edit_type"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_require_keys_counts_null_values_as_present(spark):
+    from editflow.operators.feed import require_keys
+    texts = ['{"server_name":null,"title":null}', '{"server_name":"s"}', '{"x":{"title":1,"server_name":2}}',
+             '["server_name","title"]', '{"server_name":"s","title":"t"} junk']
+    frames = spark.createDataFrame([(1, i, t) for i, t in enumerate(texts)],
+                                   "capture_id bigint, line_no bigint, frame string")
+    assert [r.line_no for r in require_keys(frames).collect()] == [0]

@@ -80,21 +80,35 @@ def feed_receive_lag(spark: SparkSession, folder: str) -> DataFrame:
 
 def multi_line_frames(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of two or more consecutive data lines in a capture, and whether joining
-    their frames with a line feed recovers an edit."""
-    lines = (_lines(spark, folder).select("capture_id", "line_no", "line")
-             .withColumn("text", utf8_text(F.col("line")))
-             .withColumn("is_data", F.coalesce(F.col("text").startswith(DATA_PREFIX), F.lit(False))))
+    their frames with a line feed recovers an edit.
+
+    The ordered steps run on a narrow table (capture, position, is-data flag):
+    each line learns whether its neighbours are data lines. Only data lines with
+    a data neighbour, a small share, are then grouped into runs and joined back
+    to their text, so line text never goes through the ordered windows.
+    """
+    lines = _lines(spark, folder)
+    text = utf8_text(F.col("line"))
+    flags = lines.select("capture_id", "line_no",
+                         F.coalesce(text.startswith(DATA_PREFIX), F.lit(False)).alias("is_data"))
     bucket = F.floor(F.col("line_no") / LINE_BUCKET)
-    stepped = with_previous(lines.drop("line"), ["capture_id"], ["line_no"], ["is_data"], bucket)
-    starts = F.col("is_data") & ~F.coalesce(F.col("prev_is_data"), F.lit(False))
-    runs = segment_start(stepped, ["capture_id"], "line_no", starts, bucket, "run_start")
-    frames = (runs.where(F.col("is_data"))
+    with_prev = with_previous(flags, ["capture_id"], ["line_no"], ["is_data"], bucket)
+    reversed_order = with_prev.withColumn("_desc", -F.col("line_no"))
+    both = with_previous(reversed_order, ["capture_id"], ["_desc"], ["is_data"],
+                         F.floor(F.col("_desc") / LINE_BUCKET), prefix="next_")
+    prev_data = F.coalesce(F.col("prev_is_data"), F.lit(False))
+    next_data = F.coalesce(F.col("next_is_data"), F.lit(False))
+    in_runs = both.where(F.col("is_data") & (prev_data | next_data)).select(
+        "capture_id", "line_no", (~prev_data).alias("starts"))
+    runs = segment_start(in_runs, ["capture_id"], "line_no", F.col("starts"),
+                         F.floor(F.col("line_no") / LINE_BUCKET), "run_start")
+    frames = (runs.join(lines.select("capture_id", "line_no", "line"), ["capture_id", "line_no"])
               .select("capture_id", "run_start", "line_no",
-                      F.expr(f"substr(text, {len(DATA_PREFIX) + 1})").alias("frame")))
+                      utf8_text(F.col("line")).substr(F.lit(len(DATA_PREFIX) + 1), F.length("line"))
+                      .alias("frame")))
     grouped = (frames.groupBy("capture_id", "run_start")
                .agg(F.count(F.lit(1)).alias("lines"),
-                    F.array_sort(F.collect_list(F.struct("line_no", "frame"))).alias("parts"))
-               .where(F.col("lines") >= 2))
+                    F.array_sort(F.collect_list(F.struct("line_no", "frame"))).alias("parts")))
     joined = F.array_join(F.transform("parts", lambda p: p["frame"]), "\n")
     parsed = parse_json_once(grouped.withColumn("joined", joined), "joined")
     recovers = (single_json_value("joined") & starts_object(F.col("joined"))
@@ -103,8 +117,6 @@ def multi_line_frames(spark: SparkSession, folder: str) -> DataFrame:
                          recovers.alias("recovers"))
 
 
-
-
 def stream_feed_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Class counts of accepted lines kept by a checkpointed stream over landed feed
     files, read back from hash ``edit_counts``."""

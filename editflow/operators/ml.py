@@ -128,15 +128,18 @@ def bot_flag_imputation(edits: DataFrame, threshold: float = 0.5, seed: int = 7)
     into it).
     """
     scores = bot_classifier(edits, seed=seed, holdout=0.0).select("user", "probability")
-    filled = (edits.select("user", "bot").join(scores, "user", "left")
+    # One row per user and flag value before the join, so a prolific account is
+    # a single row rather than a hot join key.
+    per_user = edits.groupBy("user", "bot").agg(F.count(F.lit(1)).alias("n"))
+    filled = (per_user.join(scores, "user", "left")
               .withColumn("imputed", F.col("bot").isNull())
               .withColumn("bot_filled",
                           F.coalesce(F.col("bot"), F.coalesce(F.col("probability") > threshold,
                                                              F.lit(False)))))
     return (filled.groupBy(edit_type(F.col("bot_filled")).alias("edit_type"))
-            .agg(F.count(F.lit(1)).alias("count"),
-                 F.count_if(~F.col("imputed")).alias("observed"),
-                 F.count_if(F.col("imputed")).alias("imputed")))
+            .agg(F.sum("n").cast("bigint").alias("count"),
+                 F.sum(F.when(~F.col("imputed"), F.col("n")).otherwise(0)).cast("bigint").alias("observed"),
+                 F.sum(F.when(F.col("imputed"), F.col("n")).otherwise(0)).cast("bigint").alias("imputed")))
 
 
 def edit_volume_forecast(edits: DataFrame, horizon_hours: int = 24) -> DataFrame:

@@ -17,6 +17,7 @@ from editflow.functions.classify import edit_type, is_true
 from editflow.functions.text import is_ip_address
 from editflow.functions.time import (day_of_seconds, hour_of_seconds, seconds_to_timestamp,
                                      to_timestamp_in_unit)
+from editflow.operators.ordered import running_total, with_previous
 from editflow.schemas import EDIT_FIELDS
 
 
@@ -131,19 +132,28 @@ def sliding_window_counts(edits: DataFrame, width: str = "1 hour",
                     "edit_type", "edits"))
 
 
-def cumulative_hourly_counts(edits: DataFrame) -> DataFrame:
+def cumulative_hourly_counts(edits: DataFrame, hours_per_bucket: int = 1 << 16) -> DataFrame:
     """Hourly edits per class with their running total across the hours.
 
-    The running sum windows over the hourly aggregate, one row per hour and class.
+    The running sum windows over the hourly aggregate in blocks of
+    ``hours_per_bucket`` hours, carrying earlier blocks' totals, so that hours
+    spread far apart (epoch milliseconds read as seconds) never pile into one
+    task per class.
     """
-    hourly = _event_hour(edits).groupBy("window_start", "edit_type").agg(_rows().alias("edits"))
-    running = (Window.partitionBy("edit_type").orderBy("window_start")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return hourly.withColumn("running_edits", F.sum("edits").over(running).cast("bigint"))
+    hourly = (_event_hour(edits)
+              .groupBy("window_start", "edit_type").agg(_rows().alias("edits")))
+    block = F.floor(F.unix_seconds("window_start") / (3600 * hours_per_bucket))
+    return (running_total(hourly, ["edit_type"], ["window_start"], "edits", block, "running_edits")
+            .withColumn("running_edits", F.col("running_edits").cast("bigint"))
+            .select("window_start", "edit_type", "edits", "running_edits"))
 
 
 def server_rank(edits: DataFrame) -> DataFrame:
-    """Sites by edit volume (dense rank, busiest 1) with their flagged share."""
+    """Sites by edit volume (dense rank, busiest 1) with their flagged share.
+
+    The rank orders the per-site aggregate, one row per site, in one window; the
+    number of sites is small next to the number of edits.
+    """
     per_site = (edits.where(F.col("server_name").isNotNull())
                 .groupBy("server_name")
                 .agg(_rows().alias("edits"), F.count_if(_flagged()).alias("bot_edits")))
@@ -194,14 +204,22 @@ def timestamp_units(edits: DataFrame) -> DataFrame:
                            as_time(F.col("max_value")).alias("last_time"))
 
 
-def daily_bot_share_change(edits: DataFrame) -> DataFrame:
-    """Per UTC day: edits, flagged edits, their share and its change from the previous day."""
+def daily_bot_share_change(edits: DataFrame, days_per_bucket: int = 4096) -> DataFrame:
+    """Per UTC day: edits, flagged edits, their share and its change from the previous
+    day with data.
+
+    The previous day is found over the daily aggregate in blocks of days, so
+    that days spread far apart (epoch milliseconds read as seconds) are not
+    ordered in a single task.
+    """
     daily = (edits.where(F.col("timestamp").isNotNull())
              .groupBy(day_of_seconds(F.col("timestamp")).alias("day"))
              .agg(_rows().alias("edits"), F.count_if(_flagged()).alias("bot_edits"))
              .withColumn("bot_share", F.col("bot_edits") / F.col("edits")))
-    previous = F.lag("bot_share").over(Window.orderBy("day"))
-    return daily.withColumn("change", F.col("bot_share") - previous)
+    block = F.floor(F.unix_date("day") / days_per_bucket)
+    stepped = with_previous(daily, [], ["day"], ["bot_share"], block)
+    return stepped.select("day", "edits", "bot_edits", "bot_share",
+                          (F.col("bot_share") - F.col("prev_bot_share")).alias("change"))
 
 
 def edit_burst_hours(edits: DataFrame, start: datetime = datetime(2026, 3, 2, tzinfo=timezone.utc),

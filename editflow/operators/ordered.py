@@ -104,3 +104,28 @@ def segment_start(df: DataFrame, keys: Sequence[str], order: str, starts: Column
     marked = df.withColumn("_start_at", F.when(starts, F.col(order)))
     filled = fill_forward(marked, keys, [order], ["_start_at"], bucket)
     return filled.withColumnRenamed("_start_at_so_far", name).drop("_start_at")
+
+
+def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
+                  bucket: Column, name: str = "running_total") -> DataFrame:
+    """Add the sum of ``value`` over all rows of the same keys up to and including
+    this one, in ``order`` (unique within the keys).
+
+    Sums run within (keys, bucket); each bucket adds the totals of all earlier
+    buckets, taken from one summary row per bucket.
+    """
+    local = (Window.partitionBy(*keys, _BUCKET).orderBy(*_cols(order))
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    whole = Window.partitionBy(*keys, _BUCKET)
+    staged = (df.withColumn(_BUCKET, bucket)
+              .withColumn("_local_sum", F.sum(value).over(local))
+              .withColumn("_bucket_sum", F.sum(value).over(whole))
+              .withColumn("_rank_in_bucket", F.row_number().over(
+                  Window.partitionBy(*keys, _BUCKET).orderBy(*_cols(order)))))
+    earlier = (Window.partitionBy(*keys).orderBy(_BUCKET)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    carry = (staged.where(F.col("_rank_in_bucket") == 1)
+             .select(*keys, _BUCKET, F.sum("_bucket_sum").over(earlier).alias("_carry")))
+    joined = staged.join(carry, [*keys, _BUCKET], "left")
+    return (joined.withColumn(name, F.col("_local_sum") + F.coalesce(F.col("_carry"), F.lit(0)))
+            .drop(_BUCKET, "_local_sum", "_bucket_sum", "_rank_in_bucket", "_carry"))

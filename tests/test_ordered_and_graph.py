@@ -99,3 +99,17 @@ def test_components_match_union_find(spark):
     want = {u: (min(g), len(g)) for g in groups.values() for u in g}
     assert got == want
     assert "zz_nosite" not in got and got["zz_alone"] == ("zz_alone", 1)
+
+
+def test_running_total_matches_prefix_sums(spark, rows):
+    from editflow.operators.ordered import running_total
+    df = spark.createDataFrame([(k, p, v if v is not None else 1) for k, p, v in rows], "k string, pos bigint, v int")
+    got = {(r.k, r.pos): r.running_total for r in
+           running_total(df, ["k"], ["pos"], "v", F.floor(F.col("pos") / 77)).collect()}
+    want = {}
+    for key in {r[0] for r in rows}:
+        total = 0
+        for k, p, v in sorted((r for r in rows if r[0] == key), key=lambda r: r[1]):
+            total += v if v is not None else 1
+            want[(k, p)] = total
+    assert got == want

@@ -62,10 +62,21 @@ class CountPublisher:
             batch.unpersist()
 
 
+LABEL_STATE_PARTITIONS = 4
+
+
 def start_counts(counts: DataFrame, publisher: CountPublisher, checkpoint: str,
                  available_now: bool = True, processing_time: str | None = None,
-                 name: str | None = None) -> StreamingQuery:
-    """Start a complete-mode stream of label counts into ``publisher``."""
+                 name: str | None = None,
+                 state_partitions: int | None = LABEL_STATE_PARTITIONS) -> StreamingQuery:
+    """Start a complete-mode stream of label counts into ``publisher``.
+
+    Each task pre-aggregates its rows before the shuffle, so the stateful step
+    sees at most one row per label per task; its state needs only a few
+    partitions, not one per shuffle partition of the session. The count is
+    taken from the session when the query starts and kept in the checkpoint,
+    so ``state_partitions`` applies to new checkpoints only.
+    """
     writer = (counts.writeStream.outputMode("complete")
               .foreachBatch(publisher)
               .option("checkpointLocation", checkpoint))
@@ -73,7 +84,15 @@ def start_counts(counts: DataFrame, publisher: CountPublisher, checkpoint: str,
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=processing_time or "0 seconds")
-    return writer.start()
+    if not state_partitions:
+        return writer.start()
+    conf = counts.sparkSession.conf
+    previous = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def read_history(spark, path: str) -> DataFrame:

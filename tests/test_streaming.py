@@ -179,3 +179,16 @@ def test_versioned_table_ignores_uncommitted_versions(spark):
     assert table.latest_version() == 1
     assert table.upsert(rows.withColumn("value", F.lit("2"))) == 3
     assert [r.value for r in table.current().collect()] == ["2"]
+
+
+def test_label_count_state_uses_few_partitions(spark, topic, files):
+    import json as _json
+    run = tempfile.mkdtemp(prefix="run-")
+    landing = os.path.join(run, "landing")
+    _release(files[:1], landing)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    jobs.run_topic_counts(stream_table(spark, landing, "topic_records"), run)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    offsets = os.path.join(run, "checkpoints", "counts", "offsets", "0")
+    metadata = _json.loads(open(offsets).read().splitlines()[1])
+    assert metadata["conf"]["spark.sql.shuffle.partitions"] == "4"

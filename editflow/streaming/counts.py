@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from editflow.operators.metrics import count_by_type
 from editflow.operators.records import classify_records
 from editflow.operators.snapshot import encode_counts
+from editflow.sources.hash_sink import set_hash_fields
 from editflow.sources.snapshot_store import SnapshotStore
 
 log = logging.getLogger(__name__)
@@ -28,6 +29,8 @@ class CountPublisher:
     """``foreachBatch`` sink: sets each label's count in one hash, then records the
     batch's complete counts in a history table partitioned by batch id.
 
+    With ``hash_client_factory``, the same fields are also set in an external
+    key-value store (see ``sources.hash_sink``).
     Labels in ``always_set`` are set even when the batch has no row for them
     (to 0). Counts are absolute, so a replayed batch sets the same values again and
     overwrites only its own history partition. Errors propagate and fail the
@@ -37,7 +40,7 @@ class CountPublisher:
 
     def __init__(self, store: SnapshotStore, key: str = MAIN_HASH,
                  history_path: str | None = None, on_error: str = "raise",
-                 always_set: tuple[str, ...] = ()):
+                 always_set: tuple[str, ...] = (), hash_client_factory=None):
         if on_error not in ("raise", "log"):
             raise ValueError("on_error must be 'raise' or 'log'")
         self.store = store
@@ -45,11 +48,15 @@ class CountPublisher:
         self.history_path = history_path
         self.on_error = on_error
         self.always_set = always_set
+        self.hash_client_factory = hash_client_factory
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            self.store.set_fields(encode_counts(batch, self.key, always_set=self.always_set), batch_id)
+            fields = encode_counts(batch, self.key, always_set=self.always_set)
+            self.store.set_fields(fields, batch_id)
+            if self.hash_client_factory is not None:
+                set_hash_fields(fields, self.hash_client_factory)
             if self.history_path:
                 (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
                  .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

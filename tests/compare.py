@@ -9,7 +9,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DateType, TimestampType
+from pyspark.sql.types import DateType, TimestampType
 
 TABLES = ("feed_lines", "topic_records", "edits", "snapshot_writes", "events")
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editflow.schemas import SNAPSHOT, SNAPSHOT_WRITES
@@ -36,18 +36,19 @@ class SnapshotStore:
     def set_fields(self, fields: DataFrame, batch_id: int) -> int:
         """Set ``fields`` (key, field, value) as one write batch; other fields are kept.
 
-        Returns the new store version. Write ids are unique per store: the
-        version number times a million plus the row's position. The fields of
-        one write batch are few (one per label), so numbering them in a single
-        ordered window is cheap.
+        Returns the new store version. Write ids are unique per store and grow
+        with the version: the version number in the high bits, Spark's
+        partition-wise increasing row id in the low 43 bits (room for 1,024
+        partitions of 8 billion rows).
         """
         fields = fields.select("key", "field", "value")
         existing = self.table._files.all_versions()
         version = (existing[-1] if existing else 0) + 1
         stamp = int(time.time() * 1_000_000)
-        rows = (fields.withColumn("_pos", F.row_number().over(Window.orderBy("key", "field")))
+        rows = (fields
                 .select("key", "field", "value",
-                        (F.lit(version) * 1_000_000 + F.col("_pos")).cast("bigint").alias("write_id"),
+                        (F.lit(version).cast("bigint") * (1 << 43) + F.monotonically_increasing_id())
+                        .alias("write_id"),
                         F.lit(batch_id).cast("bigint").alias("batch_id"),
                         F.timestamp_micros(F.lit(stamp)).alias("written_at")))
         rows = rows.cache()

@@ -13,9 +13,11 @@ def build_session(master: str | None = None, app_name: str = "editflow",
     """Return a session with the settings the jobs rely on.
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at run
-    time, and skewed join partitions are split. The session time zone is UTC,
-    although every job computes its hour and day boundaries from epoch numbers
-    and so does not depend on it.
+    time, and skewed join partitions are split. Streaming state lives in
+    RocksDB, so large state (the payload dedup keeps every distinct payload)
+    spills to local disk instead of the executor heap, with snapshots in the
+    checkpoint. The session time zone is UTC, although every job computes its
+    hour and day boundaries from epoch numbers and so does not depend on it.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -24,6 +26,8 @@ def build_session(master: str | None = None, app_name: str = "editflow",
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:

@@ -2,6 +2,7 @@
 sf0.01 tables."""
 
 import collections
+import os
 import ipaddress
 import json
 import math
@@ -63,7 +64,13 @@ def _either_way(raw: bytes) -> bool:
     return has_dup(pairs)
 
 
-def test_feed_ingest_matches_producer(spark, sf001):
+@pytest.fixture(params=["sf0.01", "odd"])
+def folder(request):
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+
+
+def test_feed_ingest_matches_producer(spark, folder):
+    sf001 = folder
     expected = {}
     either = set()
     for row in _lines(sf001):
@@ -80,7 +87,8 @@ def test_feed_ingest_matches_producer(spark, sf001):
     assert got == expected
 
 
-def test_multi_line_frames(spark, sf001):
+def test_multi_line_frames(spark, folder):
+    sf001 = folder
     by_capture = collections.defaultdict(list)
     for row in _lines(sf001):
         by_capture[row["capture_id"]].append(row)
@@ -121,7 +129,8 @@ def _is_address(user):
         return False
 
 
-def test_logged_out_share(spark, sf001):
+def test_logged_out_share(spark, folder):
+    sf001 = folder
     rows = pq.read_table(f"{sf001}/edits.parquet").to_pylist()
     per_site = collections.defaultdict(lambda: [0, 0, set()])
     for r in rows:
@@ -142,7 +151,8 @@ def test_logged_out_share(spark, sf001):
     assert any(v[1] for v in want.values())
 
 
-def test_edits_to_topic_round_trip(spark, sf001):
+def test_edits_to_topic_round_trip(spark, folder):
+    sf001 = folder
     rows = pq.read_table(f"{sf001}/edits.parquet").to_pylist()
     want = collections.Counter(json.dumps(r, sort_keys=True) for r in rows)
     got = collections.Counter(json.dumps(json.loads(bytes(r.value).decode("utf-8")), sort_keys=True)
@@ -162,3 +172,36 @@ def test_address_pattern(spark, text, expected):
     from editflow.functions.text import is_ip_address
     got = spark.range(1).select(is_ip_address(F.lit(text)).alias("a")).first().a
     assert got == expected
+
+
+def _integer(text):
+    import re
+    return int(text.strip(" ")) if text is not None and re.fullmatch(r" *[+-]?[0-9]+ *", text) else None
+
+
+def test_summary_sentence(spark, folder):
+    from editflow.plans import snapshot as snapshot_jobs
+    writes = pq.read_table(f"{folder}/snapshot_writes.parquet").to_pylist()
+    state = {}
+    for w in sorted(writes, key=lambda w: (w["written_at"], w["write_id"])):
+        state.setdefault(w["key"], {})[w["field"]] = w["value"]
+    got = {r.key: r for r in snapshot_jobs.summary_sentence(spark, folder).collect()}
+    assert got.keys() == state.keys()
+    for key, fields in state.items():
+        row = got[key]
+        values = {f: _integer(v) for f, v in fields.items()}
+        if any(v is None for v in values.values()):
+            assert row.sentence is None and row.total is None
+            continue
+        bot, human = values.get("Bot", 0), values.get("Human", 0)
+        assert (row.total, row.human, row.bot) == (bot + human, human, bot)
+        positions = [row.sentence.index(str(n)) for n in (bot + human, human)]
+        assert positions == sorted(positions)
+
+
+def test_batch_history_ends_at_the_final_counts(spark, folder):
+    from editflow.plans import topic as topic_jobs
+    history = topic_jobs.batch_count_history(spark, folder).collect()
+    last = max(r.batch_id for r in history)
+    final = {r.edit_type: r["count"] for r in topic_jobs.topic_edit_counts(spark, folder).collect()}
+    assert {r.edit_type: r["count"] for r in history if r.batch_id == last} == final

@@ -205,3 +205,36 @@ def test_batch_history_ends_at_the_final_counts(spark, folder):
     last = max(r.batch_id for r in history)
     final = {r.edit_type: r["count"] for r in topic_jobs.topic_edit_counts(spark, folder).collect()}
     assert {r.edit_type: r["count"] for r in history if r.batch_id == last} == final
+
+
+def test_co_edit_components_union_find(spark, folder):
+    from editflow.plans import edits as edit_jobs
+    rows = pq.read_table(f"{folder}/edits.parquet").to_pylist()
+    parent = {}
+
+    def find(x):
+        root = x
+        while parent.setdefault(root, root) != root:
+            root = parent[root]
+        while parent[x] != root:
+            parent[x], x = root, parent[x]
+        return root
+
+    first_user = {}
+    for r in rows:
+        if r["user"] is None or r["server_name"] is None or r["title"] is None:
+            continue
+        find(r["user"])
+        page = (r["server_name"], r["title"])
+        if page in first_user:
+            a, b = find(first_user[page]), find(r["user"])
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+        else:
+            first_user[page] = r["user"]
+    groups = collections.defaultdict(list)
+    for user in parent:
+        groups[find(user)].append(user)
+    want = {u: (min(g), len(g)) for g in groups.values() for u in g}
+    got = {r.user: (r.component, r.size) for r in edit_jobs.co_edit_components(spark, folder).collect()}
+    assert got == want

@@ -192,3 +192,24 @@ def test_label_count_state_uses_few_partitions(spark, topic, files):
     offsets = os.path.join(run, "checkpoints", "counts", "offsets", "0")
     metadata = _json.loads(open(offsets).read().splitlines()[1])
     assert metadata["conf"]["spark.sql.shuffle.partitions"] == "4"
+
+
+def test_feed_ingest_resumes_without_loss_or_repeats(spark, sf0001):
+    from editflow.operators.feed import accept_lines
+
+    lines = read_table(spark, sf0001, "feed_lines")
+    staged = tempfile.mkdtemp(prefix="run-")
+    lines.repartitionByRange(3, "capture_id", "line_no").write.parquet(staged + "/t")
+    parts = sorted(os.path.join(staged, "t", p) for p in os.listdir(staged + "/t") if p.endswith(".parquet"))
+    run = tempfile.mkdtemp(prefix="run-")
+    landing = os.path.join(run, "landing")
+    _release(parts[:1], landing)
+    jobs.run_feed_ingest(stream_table(spark, landing, "feed_lines"), run)
+    first = spark.read.parquet(os.path.join(run, "payloads")).count()
+    _release(parts[1:], landing, start=1)
+    jobs.run_feed_ingest(stream_table(spark, landing, "feed_lines"), run)
+    out = spark.read.parquet(os.path.join(run, "payloads"))
+    expected = accept_lines(lines).count()
+    assert 0 < first < expected
+    assert out.count() == expected
+    assert out.select("capture_id", "line_no").distinct().count() == expected

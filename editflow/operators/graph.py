@@ -1,6 +1,8 @@
 """Connected components of editors linked through co-edited pages.
 
-The graph is bipartite: users and pages. Labels (the least user name reached so
+The graph is bipartite: users and pages. Pages edited by one user only link
+nobody and are left out before the rounds, and so are users without a shared
+page, who are components of their own. Labels (the least user name reached so
 far) alternate between the two sides until no label changes, and each round
 also lets a user jump to the label of its label's user (pointer jumping), so
 long chains settle in far fewer rounds than their length. Every round is a
@@ -31,11 +33,16 @@ def co_edit_components(edits: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(spark)
     complete = (F.col("user").isNotNull() & F.col("server_name").isNotNull()
                 & F.col("title").isNotNull())
-    links = (edits.where(complete)
-             .select("user", F.xxhash64("server_name", "title").alias("_h"), "server_name", "title")
-             .dropDuplicates(["user", "server_name", "title"])
-             .select("user", F.struct("_h", "server_name", "title").alias("page")))
-    links = links.checkpoint()
+    all_links = (edits.where(complete)
+                 .select("user", F.struct(F.xxhash64("server_name", "title").alias("_h"),
+                                          "server_name", "title").alias("page"))
+                 .dropDuplicates(["user", "page"]))
+    users = all_links.select("user").distinct()
+    # A page edited by a single user links nobody; only shared pages take part
+    # in the rounds, which drops most of a prolific account's pages up front.
+    shared = (all_links.groupBy("page").agg(F.count(F.lit(1)).alias("_users"))
+              .where(F.col("_users") >= 2).select("page"))
+    links = all_links.join(shared, "page", "left_semi").checkpoint()
     labels = links.select("user").distinct().withColumn("label", F.col("user")).checkpoint()
 
     rounds = 0
@@ -60,5 +67,7 @@ def co_edit_components(edits: DataFrame) -> DataFrame:
         if changed == 0:
             break
 
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("user", F.col("label").alias("component"), "size")
+    alone = users.join(labels, "user", "left_anti").withColumn("label", F.col("user"))
+    every = labels.unionByName(alone)
+    sizes = every.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+    return every.join(sizes, "label").select("user", F.col("label").alias("component"), "size")

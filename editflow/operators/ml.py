@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from editflow.functions.classify import edit_type
 from editflow.functions.time import hour_of_seconds
+from editflow.session import ensure_checkpoint_dir
 
 FEATURES = ("log_edits", "sites", "top_site_share", "title_ratio", "entity_title_share",
             "namespace_share", "hour_spread", "night_share", "edits_per_active_hour",
@@ -36,15 +37,19 @@ def editor_features(edits: DataFrame) -> DataFrame:
     ts = F.col("timestamp")
     hour_of_day = F.when(_seconds_ok(ts), F.pmod(F.floor(ts / 3600), F.lit(24)))
     active_hour = F.when(_seconds_ok(ts), F.floor(ts / 3600))
+    # Counts of distinct values are features, not reported figures, so sketches
+    # (and a bit set for the 24 hours of the day) keep this one partial
+    # aggregate, with no expansion of the rows per distinct count.
     per_user = (rows.groupBy("user")
                 .agg(F.count(F.lit(1)).alias("n"),
-                     F.countDistinct("server_name").alias("sites"),
-                     F.countDistinct("server_name", "title").alias("pages"),
+                     F.approx_count_distinct("server_name").alias("sites"),
+                     F.approx_count_distinct(F.xxhash64("server_name", "title")).alias("pages"),
                      F.count_if(F.col("title").rlike(r"^Q[0-9]+$")).alias("entity_titles"),
                      F.count_if(F.col("title").contains(":")).alias("namespaced"),
-                     F.countDistinct(hour_of_day).alias("hours_of_day"),
+                     F.bit_count(F.coalesce(F.bit_or(F.pow(F.lit(2), hour_of_day).cast("bigint")), F.lit(0)))
+                     .alias("hours_of_day"),
                      F.count_if(hour_of_day < 6).alias("night"),
-                     F.countDistinct(active_hour).alias("active_hours"),
+                     F.approx_count_distinct(active_hour).alias("active_hours"),
                      F.count_if(_seconds_ok(ts)).alias("timed")))
     top_site = (rows.groupBy("user", "server_name").agg(F.count(F.lit(1)).alias("c"))
                 .groupBy("user").agg(F.max("c").alias("top_site")))
@@ -54,13 +59,13 @@ def editor_features(edits: DataFrame) -> DataFrame:
                     F.log1p(n).alias("log_edits"),
                     F.col("sites").cast("double").alias("sites"),
                     (F.col("top_site") / n).alias("top_site_share"),
-                    (F.col("pages") / n).alias("title_ratio"),
+                    F.least(F.col("pages") / n, F.lit(1.0)).alias("title_ratio"),
                     (F.col("entity_titles") / n).alias("entity_title_share"),
                     (F.col("namespaced") / n).alias("namespace_share"),
                     (F.col("hours_of_day") / 24.0).alias("hour_spread"),
                     (F.col("night") / n).alias("night_share"),
                     (F.col("timed") / F.greatest(F.col("active_hours"), F.lit(1))).alias("edits_per_active_hour"),
-                    (1 - F.col("pages") / n).alias("repeat_share"),
+                    F.greatest(1 - F.col("pages") / n, F.lit(0.0)).alias("repeat_share"),
                     (F.col("timed") / n).alias("has_time_share")))
 
 
@@ -87,14 +92,17 @@ def bot_classifier(edits: DataFrame, seed: int = 7, holdout: float = HOLDOUT_FRA
     held-out fifth; every user is scored. Columns: user, label (null if
     unlabelled), held_out and probability.
     """
+    ensure_checkpoint_dir(edits.sparkSession)
     features = editor_features(edits).join(editor_labels(edits), "user", "left")
+    # Written once to the shared folder: training passes over it many times and
+    # scoring reads it again, and none of that should recompute the aggregates.
     features = features.withColumn(
-        "held_out", F.col("label").isNotNull() & (_unit_hash(F.col("user"), seed) < holdout))
+        "held_out", F.col("label").isNotNull() & (_unit_hash(F.col("user"), seed) < holdout)).checkpoint()
     train = (features.where(F.col("label").isNotNull() & ~F.col("held_out"))
              .withColumn("y", F.col("label").cast("double")))
     model = Pipeline(stages=[
         _assembler(),
-        GBTClassifier(featuresCol="features", labelCol="y", maxIter=40, maxDepth=4, seed=seed),
+        GBTClassifier(featuresCol="features", labelCol="y", maxIter=20, maxDepth=4, seed=seed),
     ]).fit(train)
     scored = model.transform(features)
     return scored.select("user", "label", "held_out",

@@ -17,8 +17,10 @@ from editflow.functions.classify import edit_type, is_true
 from editflow.functions.text import is_ip_address
 from editflow.functions.time import (day_of_seconds, hour_of_seconds, seconds_to_timestamp,
                                      to_timestamp_in_unit)
+from editflow.operators.joins import join_small
 from editflow.operators.ordered import running_total, with_previous
 from editflow.schemas import EDIT_FIELDS
+from editflow.session import ensure_checkpoint_dir
 
 
 def _rows() -> Column:
@@ -229,21 +231,25 @@ def edit_burst_hours(edits: DataFrame, start: datetime = datetime(2026, 3, 2, tz
     population standard deviations, over every hour of the period (empty hours count 0).
 
     Empty hours add nothing to the sums, so only hours with edits are materialised;
-    the variance comes from exact integer sums.
+    the variance comes from exact integer sums. The hourly counts (sites times
+    hours, small) are checkpointed once and both the per-site statistics and
+    the comparison read them.
     """
+    ensure_checkpoint_dir(edits.sparkSession)
     lo, hi = int(start.timestamp()), int(end.timestamp())
     hours = (hi - lo) // 3600
     hourly = (edits.where(F.col("server_name").isNotNull() & (F.col("timestamp") >= lo)
                           & (F.col("timestamp") < hi))
               .groupBy("server_name", hour_of_seconds(F.col("timestamp")).alias("window_start"))
-              .agg(_rows().alias("edits")))
+              .agg(_rows().alias("edits"))
+              .checkpoint())
     per_site = (hourly.groupBy("server_name")
                 .agg(F.sum("edits").cast("decimal(38,0)").alias("s"),
                      F.sum(F.col("edits") * F.col("edits")).cast("decimal(38,0)").alias("q"))
                 .select("server_name", (F.col("s").cast("double") / hours).alias("mean"),
                         F.sqrt((F.col("q") * hours - F.col("s") * F.col("s")).cast("double")
                                / (hours * hours)).alias("stddev")))
-    return (hourly.join(per_site, "server_name")
+    return (join_small(hourly, per_site, "server_name")
             .where(F.col("edits") > F.col("mean") + sigmas * F.col("stddev"))
             .select("server_name", "window_start", "edits", "mean", "stddev"))
 

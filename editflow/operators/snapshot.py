@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from editflow.functions.classify import BOT, HUMAN
 from editflow.functions.text import integer_text_value, is_integer_text
+from editflow.operators.joins import join_small
 from editflow.operators.metrics import share_columns, with_report_lines
 from editflow.operators.ordered import fill_forward, with_previous
 
@@ -114,7 +115,7 @@ def breakdown(state: DataFrame, highlight: str = BOT) -> DataFrame:
     counts = (state.join(valid_keys, "key", "left_semi")
               .select("key", "field", integer_text_value(F.col("value")).alias("count")))
     totals = counts.groupBy("key").agg(F.sum("count").alias("_total"))
-    return (counts.join(totals, "key")
+    return (join_small(counts, totals, "key")
             .select("key", "field", "count",
                     F.when(F.col("_total") != 0, F.col("count") / F.col("_total")).alias("share"),
                     (F.col("field") == highlight).alias("highlighted")))
@@ -124,8 +125,7 @@ def bad_values(writes: DataFrame) -> DataFrame:
     """Writes whose value is not an integer, and whether each is still the current value."""
     latest = (writes.groupBy("key", "field")
               .agg(F.max_by("write_id", _write_order()).alias("_current_id")))
-    return (writes.where(~is_integer_text(F.col("value")))
-            .join(latest, ["key", "field"])
+    return (join_small(writes.where(~is_integer_text(F.col("value"))), latest, ["key", "field"])
             .select("write_id", "key", "field", "value", "written_at",
                     (F.col("write_id") == F.col("_current_id")).alias("is_current")))
 

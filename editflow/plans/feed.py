@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from editflow.operators import feed as ops
 from editflow.operators.metrics import count_by_type
+from editflow.operators.joins import join_small
 from editflow.operators.ordered import segment_start, with_previous
 from editflow.functions.json import field_present, starts_object
 from editflow.operators.parsing import PARSED, parse_json_once, single_json_value
@@ -85,7 +86,8 @@ def multi_line_frames(spark: SparkSession, folder: str) -> DataFrame:
     The ordered steps run on a narrow table (capture, position, is-data flag):
     each line learns whether its neighbours are data lines. Only data lines with
     a data neighbour, a small share, are then grouped into runs and joined back
-    to their text, so line text never goes through the ordered windows.
+    to their text (a broadcast when that set is small), so line text never
+    goes through the ordered windows.
     """
     lines = _lines(spark, folder)
     text = utf8_text(F.col("line"))
@@ -102,7 +104,8 @@ def multi_line_frames(spark: SparkSession, folder: str) -> DataFrame:
         "capture_id", "line_no", (~prev_data).alias("starts"))
     runs = segment_start(in_runs, ["capture_id"], "line_no", F.col("starts"),
                          F.floor(F.col("line_no") / LINE_BUCKET), "run_start")
-    frames = (runs.join(lines.select("capture_id", "line_no", "line"), ["capture_id", "line_no"])
+    frames = (join_small(lines.select("capture_id", "line_no", "line"),
+                         runs.select("capture_id", "line_no", "run_start"), ["capture_id", "line_no"])
               .select("capture_id", "run_start", "line_no",
                       utf8_text(F.col("line")).substr(F.lit(len(DATA_PREFIX) + 1), F.length("line"))
                       .alias("frame")))

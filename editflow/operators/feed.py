@@ -196,3 +196,13 @@ def receive_lag(lines: DataFrame) -> DataFrame:
                  F.min("lag_ms").alias("min_lag_ms"),
                  F.max("lag_ms").alias("max_lag_ms"),
                  F.avg("lag_ms").alias("avg_lag_ms")))
+
+
+def ingest_funnel(lines: DataFrame) -> DataFrame:
+    """Per capture: all lines, the lines dropped at each check (in check order) and the
+    accepted lines, so a collector's losses can be traced to their cause."""
+    checked = with_checks(lines)
+    drops = [F.count_if(F.col("reason") == r).alias(r) for r in REJECT_REASONS]
+    return (checked.groupBy("capture_id")
+            .agg(F.count(F.lit(1)).alias("lines"), *drops,
+                 F.count_if(F.col("accepted")).alias("accepted")))

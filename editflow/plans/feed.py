@@ -64,6 +64,11 @@ def feed_to_report(spark: SparkSession, folder: str) -> DataFrame:
     return report_rows(store.read_hash("edit_counts")).drop("key", "status")
 
 
+def ingest_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per capture: lines dropped at each producer check, and lines accepted."""
+    return ops.ingest_funnel(_lines(spark, folder))
+
+
 def capture_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per capture: lines by kind, accepted lines, invalid UTF-8 and time covered."""
     return ops.capture_stats(_lines(spark, folder))

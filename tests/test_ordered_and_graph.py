@@ -113,3 +113,19 @@ def test_running_total_matches_prefix_sums(spark, rows):
             total += v if v is not None else 1
             want[(k, p)] = total
     assert got == want
+
+
+def test_session_windows_never_order_a_user_alone(spark, sf0001):
+    """Per-user windows run over (user, bucket); a window partitioned by user alone
+    may only order bucket summaries."""
+    import re
+    from editflow.plans import edits as edit_jobs
+    plan = edit_jobs.editor_sessions(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    specs = re.findall(r"Window \[.*?\], \[([^\]]*)\], \[([^\]]*)\]", plan)
+    assert specs
+    for partition, order in specs:
+        keys = [k.split("#")[0] for k in partition.split(", ")]
+        if keys == ["user"]:
+            assert order.startswith("_bucket"), (partition, order)
+        else:
+            assert "_bucket" in keys, (partition, order)

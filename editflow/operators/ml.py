@@ -112,7 +112,8 @@ def bot_classifier(edits: DataFrame, seed: int = 7, holdout: float = HOLDOUT_FRA
 def editor_clusters(edits: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """K-means groups of editors over standardised behavioural features, with each
     group's size and flagged share for review."""
-    features = editor_features(edits).join(editor_labels(edits), "user", "left")
+    ensure_checkpoint_dir(edits.sparkSession)
+    features = editor_features(edits).join(editor_labels(edits), "user", "left").checkpoint()
     model = Pipeline(stages=[
         _assembler().setOutputCol("raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),

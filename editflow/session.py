@@ -16,7 +16,8 @@ def build_session(master: str | None = None, app_name: str = "editflow",
     time, and skewed join partitions are split. Streaming state lives in
     RocksDB, so large state (the payload dedup keeps every distinct payload)
     spills to local disk instead of the executor heap, with snapshots in the
-    checkpoint. The session time zone is UTC, although every job computes its
+    checkpoint. Checkpointed intermediate tables are removed once nothing
+    refers to them. The session time zone is UTC, although every job computes its
     hour and day boundaries from epoch numbers and so does not depend on it.
     """
     builder = SparkSession.builder.appName(app_name)
@@ -29,6 +30,7 @@ def build_session(master: str | None = None, app_name: str = "editflow",
                .config("spark.sql.streaming.stateStore.providerClass",
                        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

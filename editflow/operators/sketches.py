@@ -8,7 +8,7 @@ quantile summaries.
 from __future__ import annotations
 
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editflow.functions.classify import is_true
@@ -27,18 +27,30 @@ def approx_distinct_editors(edits: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame
                  F.hll_sketch_estimate(F.hll_sketch_agg("user", lg_k)).alias("editors_estimate")))
 
 
-def approx_hourly_distinct_pages(edits: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
-    """Per UTC hour of event time: exact rows and a sketch estimate of distinct pages.
-
-    A page is a site and title pair, hashed to 64 bits before sketching.
-    """
+def hourly_page_sketches(edits: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Per UTC hour of event time: exact rows and a HyperLogLog sketch (binary) of
+    the distinct pages, a site and title pair hashed to 64 bits. Sketches can be
+    stored and merged later into any coarser period (``merge_page_sketches``)."""
     complete = (F.col("server_name").isNotNull() & F.col("title").isNotNull()
                 & F.col("timestamp").isNotNull())
     return (edits.where(complete)
             .groupBy(hour_of_seconds(F.col("timestamp")).alias("window_start"))
             .agg(F.count(F.lit(1)).alias("edits"),
-                 F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("server_name", "title"), lg_k))
-                 .alias("pages_estimate")))
+                 F.hll_sketch_agg(F.xxhash64("server_name", "title"), lg_k).alias("sketch")))
+
+
+def merge_page_sketches(sketches: DataFrame, period: Column) -> DataFrame:
+    """Merge hourly page sketches into ``period`` (a column over ``window_start``),
+    with the summed rows and the merged estimate of distinct pages."""
+    return (sketches.groupBy(period.alias("period"))
+            .agg(F.sum("edits").cast("bigint").alias("edits"),
+                 F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("pages_estimate")))
+
+
+def approx_hourly_distinct_pages(edits: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Per UTC hour of event time: exact rows and a sketch estimate of distinct pages."""
+    return (hourly_page_sketches(edits, lg_k)
+            .select("window_start", "edits", F.hll_sketch_estimate("sketch").alias("pages_estimate")))
 
 
 def approx_editor_quantiles(edits: DataFrame, quantiles=QUANTILES,

@@ -79,3 +79,14 @@ def test_bot_classifier_auc(edits):
     labelled = scored.where(F.col("label").isNotNull())
     share = labelled.where("held_out").count() / labelled.count()
     assert 0.15 <= share <= 0.25
+
+
+def test_hourly_sketches_merge_into_days(edits):
+    daily = {r.period: r.pages_estimate for r in sketches.merge_page_sketches(
+        sketches.hourly_page_sketches(edits), F.floor(F.unix_seconds("window_start") / 86400)).collect()}
+    complete = edits.where(F.col("server_name").isNotNull() & F.col("title").isNotNull()
+                           & F.col("timestamp").isNotNull())
+    exact = {r.d: r.n for r in complete.groupBy(F.floor(F.col("timestamp") / 86400).alias("d"))
+             .agg(F.countDistinct("server_name", "title").alias("n")).collect()}
+    assert daily.keys() == exact.keys()
+    assert all(abs(daily[d] - exact[d]) <= 0.1 * exact[d] for d in exact)

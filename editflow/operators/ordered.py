@@ -129,3 +129,42 @@ def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
     joined = staged.join(carry, [*keys, _BUCKET], "left")
     return (joined.withColumn(name, F.col("_local_sum") + F.coalesce(F.col("_carry"), F.lit(0)))
             .drop(_BUCKET, "_local_sum", "_bucket_sum", "_rank_in_bucket", "_carry"))
+
+
+def with_neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                    columns: Sequence[str], bucket: Column) -> DataFrame:
+    """Add ``prev_<c>`` and ``next_<c>``: each column's value on the previous and the
+    next row of the same keys, in one windowed pass.
+
+    The same rules as ``with_previous`` apply. The first and last row of every
+    bucket form the summaries that carry values across bucket boundaries.
+    """
+    carried = list(dict.fromkeys([*order, *columns]))
+    local = Window.partitionBy(*keys, _BUCKET).orderBy(*_cols(order))
+    staged = df.withColumn(_BUCKET, bucket)
+    for name in carried:
+        staged = (staged.withColumn(f"_lag_{name}", F.lag(name).over(local))
+                  .withColumn(f"_lead_{name}", F.lead(name).over(local)))
+    staged = (staged.withColumn("_first_in_bucket", F.col(f"_lag_{order[0]}").isNull())
+              .withColumn("_last_in_bucket", F.col(f"_lead_{order[0]}").isNull()))
+
+    row = F.struct(*_cols(carried))
+    ordering = _order_key(order)
+    per_key = Window.partitionBy(*keys).orderBy(_BUCKET)
+    carry = (staged.where(F.col("_first_in_bucket") | F.col("_last_in_bucket"))
+             .groupBy(*keys, _BUCKET)
+             .agg(F.min_by(row, ordering).alias("_head"), F.max_by(row, ordering).alias("_tail"))
+             .select(*keys, _BUCKET, F.lag("_tail").over(per_key).alias("_before"),
+                     F.lead("_head").over(per_key).alias("_after")))
+
+    joined = staged.join(carry, [*keys, _BUCKET], "left")
+    for name in carried:
+        joined = (joined
+                  .withColumn(f"prev_{name}", F.when(F.col("_first_in_bucket"), F.col(f"_before.{name}"))
+                              .otherwise(F.col(f"_lag_{name}")))
+                  .withColumn(f"next_{name}", F.when(F.col("_last_in_bucket"), F.col(f"_after.{name}"))
+                              .otherwise(F.col(f"_lead_{name}"))))
+    drop = ([f"_lag_{n}" for n in carried] + [f"_lead_{n}" for n in carried]
+            + ["_first_in_bucket", "_last_in_bucket", "_before", "_after", _BUCKET])
+    drop += [f"{p}{n}" for n in carried if n not in columns for p in ("prev_", "next_")]
+    return joined.drop(*drop)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from editflow.operators import feed as ops
 from editflow.operators.metrics import count_by_type
 from editflow.operators.joins import join_small
-from editflow.operators.ordered import segment_start, with_previous
+from editflow.operators.ordered import segment_start, with_neighbours
 from editflow.functions.json import field_present, starts_object
 from editflow.operators.parsing import PARSED, parse_json_once, single_json_value
 from editflow.functions.text import DATA_PREFIX, utf8_text
@@ -89,7 +89,7 @@ def multi_line_frames(spark: SparkSession, folder: str) -> DataFrame:
     their frames with a line feed recovers an edit.
 
     The ordered steps run on a narrow table (capture, position, is-data flag):
-    each line learns whether its neighbours are data lines. Only data lines with
+    each line learns whether its neighbours are data lines, in one windowed pass. Only data lines with
     a data neighbour, a small share, are then grouped into runs and joined back
     to their text (a broadcast when that set is small), so line text never
     goes through the ordered windows.
@@ -99,10 +99,7 @@ def multi_line_frames(spark: SparkSession, folder: str) -> DataFrame:
     flags = lines.select("capture_id", "line_no",
                          F.coalesce(text.startswith(DATA_PREFIX), F.lit(False)).alias("is_data"))
     bucket = F.floor(F.col("line_no") / LINE_BUCKET)
-    with_prev = with_previous(flags, ["capture_id"], ["line_no"], ["is_data"], bucket)
-    reversed_order = with_prev.withColumn("_desc", -F.col("line_no"))
-    both = with_previous(reversed_order, ["capture_id"], ["_desc"], ["is_data"],
-                         F.floor(F.col("_desc") / LINE_BUCKET), prefix="next_")
+    both = with_neighbours(flags, ["capture_id"], ["line_no"], ["is_data"], bucket)
     prev_data = F.coalesce(F.col("prev_is_data"), F.lit(False))
     next_data = F.coalesce(F.col("next_is_data"), F.lit(False))
     in_runs = both.where(F.col("is_data") & (prev_data | next_data)).select(

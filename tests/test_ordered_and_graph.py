@@ -129,3 +129,18 @@ def test_session_windows_never_order_a_user_alone(spark, sf0001):
             assert order.startswith("_bucket"), (partition, order)
         else:
             assert "_bucket" in keys, (partition, order)
+
+
+def test_with_neighbours_matches_sorted_neighbours(spark, rows):
+    from editflow.operators.ordered import with_neighbours
+    df = spark.createDataFrame(rows, "k string, pos bigint, v int")
+    got = {(r.k, r.pos): (r.prev_pos, r.prev_v, r.next_pos, r.next_v) for r in
+           with_neighbours(df, ["k"], ["pos"], ["pos", "v"], F.floor(F.col("pos") / 89)).collect()}
+    want = {}
+    for key in {r[0] for r in rows}:
+        ordered = sorted((r for r in rows if r[0] == key), key=lambda r: r[1])
+        for i, r in enumerate(ordered):
+            before = ordered[i - 1] if i > 0 else (None, None, None)
+            after = ordered[i + 1] if i + 1 < len(ordered) else (None, None, None)
+            want[(key, r[1])] = (before[1], before[2], after[1], after[2])
+    assert got == want

@@ -49,8 +49,13 @@ def stream_table(spark: SparkSession, folder: str, name: str, glob: str = "*.par
     return reader.parquet(folder)
 
 
+# Files per micro-batch when draining a landed folder, so that a large backlog is
+# processed in bounded batches rather than one giant batch.
+LANDED_FILES_PER_TRIGGER = 1000
+
+
 def stream_landed_table(spark: SparkSession, folder: str, name: str,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = LANDED_FILES_PER_TRIGGER) -> DataFrame:
     """Stream the files of ``<folder>/<name>.parquet``, a single file or a folder of files."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(table_path(folder, name))

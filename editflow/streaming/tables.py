@@ -36,7 +36,13 @@ class UpsertPublisher:
         self.table = table
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch)
+        # The upsert reads the batch twice (emptiness check, then the write);
+        # persisting keeps the micro-batch from being computed again.
+        batch = batch.persist()
+        try:
+            self.table.upsert(batch)
+        finally:
+            batch.unpersist()
 
 
 def upsert_stream(rows: DataFrame, table: VersionedTable, checkpoint: str,

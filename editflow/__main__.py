@@ -18,6 +18,7 @@ from editflow.session import build_session
 
 
 def jobs() -> dict:
+    """Every job of ``editflow.plans``: functions taking exactly ``(spark, folder)``."""
     found = {}
     for module in (feed, topic, snapshot, edits):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
@@ -29,6 +30,7 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the job and write or show its result."""
     parser = argparse.ArgumentParser(prog="python -m editflow", description=__doc__.split("\n")[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("tables", nargs="?", help="folder holding <table>.parquet")

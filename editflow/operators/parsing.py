@@ -33,4 +33,5 @@ def single_json_value(text: str, name: str = PARSED) -> Column:
 
 
 def drop_parse_helpers(df: DataFrame) -> DataFrame:
+    """Drop the helper columns ``parse_json_once`` adds, keeping the parsed value."""
     return df.drop(_ONE, _TWO)

@@ -13,6 +13,7 @@ from editflow.schemas import TABLES
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where a landed table lives: ``<folder>/<name>.parquet``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

@@ -30,7 +30,8 @@ class CountPublisher:
     batch's complete counts in a history table partitioned by batch id.
 
     With ``hash_client_factory``, the same fields are also set in an external
-    key-value store (see ``sources.hash_sink``).
+    key-value store (see ``sources.hash_sink``); with ``echo``, each batch's
+    counts are logged.
     Labels in ``always_set`` are set even when the batch has no row for them
     (to 0). Counts are absolute, so a replayed batch sets the same values again and
     overwrites only its own history partition. Errors propagate and fail the
@@ -40,7 +41,8 @@ class CountPublisher:
 
     def __init__(self, store: SnapshotStore, key: str = MAIN_HASH,
                  history_path: str | None = None, on_error: str = "raise",
-                 always_set: tuple[str, ...] = (), hash_client_factory=None):
+                 always_set: tuple[str, ...] = (), hash_client_factory=None,
+                 echo: bool = False):
         if on_error not in ("raise", "log"):
             raise ValueError("on_error must be 'raise' or 'log'")
         self.store = store
@@ -49,6 +51,7 @@ class CountPublisher:
         self.on_error = on_error
         self.always_set = always_set
         self.hash_client_factory = hash_client_factory
+        self.echo = echo
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -57,6 +60,10 @@ class CountPublisher:
             self.store.set_fields(fields, batch_id)
             if self.hash_client_factory is not None:
                 set_hash_fields(fields, self.hash_client_factory)
+            if self.echo:
+                # A batch of label counts has one row per label, so it is small.
+                counts = {r["edit_type"]: r["count"] for r in batch.collect()}
+                log.info("batch %s counts: %s", batch_id, counts)
             if self.history_path:
                 (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
                  .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -47,3 +47,16 @@ def test_count_publisher_also_sets_external_hash(spark):
             for line in open(os.path.join(folder, name)):
                 sent.update(json.loads(line)["mapping"])
     assert sent == {"Bot": "2", "Human": "7"}
+
+
+def test_count_publisher_can_log_each_batch(spark, caplog):
+    import logging
+
+    from editflow.sources.snapshot_store import SnapshotStore
+    from editflow.streaming.counts import CountPublisher
+
+    store = SnapshotStore(spark, tempfile.mkdtemp(prefix="run-") + "/store")
+    counts = spark.createDataFrame([("Bot", 3)], "edit_type string, count bigint")
+    with caplog.at_level(logging.INFO, logger="editflow.streaming.counts"):
+        CountPublisher(store, echo=True)(counts, 5)
+    assert "batch 5 counts: {'Bot': 3}" in caplog.text

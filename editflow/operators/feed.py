@@ -14,10 +14,14 @@ from editflow.functions.json import field_present, field_value, json_kind, start
 from editflow.functions.text import (BARE_PREFIX, DATA_PREFIX, bytes_start_with, frame_of,
                                      utf8_text)
 from editflow.functions.time import epoch_millis_floor, floor_to_hour
+from editflow.operators.joins import join_small
+from editflow.operators.ordered import segment_start, with_neighbours
 from editflow.operators.parsing import (PARSED, drop_parse_helpers, parse_json_once,
                                         single_json_value)
 
 REQUIRED_KEYS = ("server_name", "title")
+# Lines per ordering bucket when walking a capture in line order.
+LINE_BUCKET = 1 << 16
 PREVIEW_WIDTH = 150
 
 # Reasons a line is rejected, in the order the checks run.
@@ -206,3 +210,41 @@ def ingest_funnel(lines: DataFrame) -> DataFrame:
     return (checked.groupBy("capture_id")
             .agg(F.count(F.lit(1)).alias("lines"), *drops,
                  F.count_if(F.col("accepted")).alias("accepted")))
+
+
+def multi_line_runs(lines: DataFrame, bucket_lines: int = LINE_BUCKET) -> DataFrame:
+    """Runs of two or more consecutive data lines in a capture, and whether joining
+    their frames with a line feed recovers an edit.
+
+    The ordered steps run on a narrow table (capture, position, is-data flag):
+    each line learns whether its neighbours are data lines, in one windowed
+    pass. Only data lines with a data neighbour, a small share, are then grouped
+    into runs and joined back to their text (a broadcast when that set is
+    small), so line text never goes through the ordered windows.
+    ``bucket_lines`` positions form one ordering bucket.
+    """
+    text = utf8_text(F.col("line"))
+    flags = lines.select("capture_id", "line_no",
+                         F.coalesce(text.startswith(DATA_PREFIX), F.lit(False)).alias("is_data"))
+    bucket = F.floor(F.col("line_no") / bucket_lines)
+    both = with_neighbours(flags, ["capture_id"], ["line_no"], ["is_data"], bucket)
+    prev_data = F.coalesce(F.col("prev_is_data"), F.lit(False))
+    next_data = F.coalesce(F.col("next_is_data"), F.lit(False))
+    in_runs = both.where(F.col("is_data") & (prev_data | next_data)).select(
+        "capture_id", "line_no", (~prev_data).alias("starts"))
+    runs = segment_start(in_runs, ["capture_id"], "line_no", F.col("starts"),
+                         F.floor(F.col("line_no") / bucket_lines), "run_start")
+    frames = (join_small(lines.select("capture_id", "line_no", "line"),
+                         runs.select("capture_id", "line_no", "run_start"), ["capture_id", "line_no"])
+              .select("capture_id", "run_start", "line_no",
+                      utf8_text(F.col("line")).substr(F.lit(len(DATA_PREFIX) + 1), F.length("line"))
+                      .alias("frame")))
+    grouped = (frames.groupBy("capture_id", "run_start")
+               .agg(F.count(F.lit(1)).alias("lines"),
+                    F.array_sort(F.collect_list(F.struct("line_no", "frame"))).alias("parts")))
+    joined = F.array_join(F.transform("parts", lambda p: p["frame"]), "\n")
+    parsed = parse_json_once(grouped.withColumn("joined", joined), "joined")
+    recovers = (single_json_value("joined") & starts_object(F.col("joined"))
+                & field_present(F.col(PARSED), "server_name") & field_present(F.col(PARSED), "title"))
+    return parsed.select("capture_id", F.col("run_start").alias("first_line_no"), "lines",
+                         recovers.alias("recovers"))

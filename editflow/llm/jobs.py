@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from editflow.llm import mixing, quality
+from editflow.llm import bpe, mixing, quality, warc
 from editflow.llm.tables import corpus_table
+from editflow.session import run_dir
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,3 +23,23 @@ def rule_quality(spark: SparkSession, folder: str) -> DataFrame:
     measures = quality.judged(corpus_table(spark, folder, "documents"))
     return measures.select("doc.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                            "base_failed", "kept", "lost_chars")
+
+
+def encode_documents(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Token count of each document, and digests of its token ids and of the text they decode to.
+
+    ``tokenizer_file`` defaults to ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    coded = bpe.round_trip(corpus_table(spark, folder, "documents"), file)
+    return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages into WARC archives, index them, and report each page as read back."""
+    archives = run_dir(spark, "warc")
+    warc.write_archive(corpus_table(spark, folder, "pages"), archives)
+    warc.write_index(spark, archives)
+    return warc.read_captures(spark, archives).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

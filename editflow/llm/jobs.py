@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editflow.llm import bpe, mixing, quality, warc
+from editflow.llm import bpe, mixing, quality, quality_model, toxicity, warc
 from editflow.llm.tables import corpus_table
 from editflow.session import run_dir
 
@@ -43,3 +43,13 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     warc.write_index(spark, archives)
     return warc.read_captures(spark, archives).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that each document is toxic, learned from the labels that are not held out."""
+    return toxicity.score_toxicity(corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "labels"))
+
+
+def good_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that each document is of good quality, learned from the labels that are not held out."""
+    return quality_model.score_quality(corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "labels"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editflow.llm import bpe, mixing, quality, quality_model, toxicity, warc
+from editflow.llm import bpe, mixing, quality, quality_model, substrings, toxicity, warc
 from editflow.llm.tables import corpus_table
 from editflow.session import run_dir
 
@@ -53,3 +53,9 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def good_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The probability that each document is of good quality, learned from the labels that are not held out."""
     return quality_model.score_quality(corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "labels"))
+
+
+def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes of each document lie in 100-byte strings seen earlier, and a digest of the rest."""
+    cleaned = substrings.without_repeats(corpus_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

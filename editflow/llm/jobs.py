@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editflow.llm import bpe, mixing, quality, quality_model, substrings, toxicity, warc
+from editflow.llm import bpe, jaccard, mixing, neighbours, quality, quality_model, substrings, toxicity, warc
 from editflow.llm.tables import corpus_table
 from editflow.session import run_dir
 
@@ -59,3 +59,14 @@ def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """How many bytes of each document lie in 100-byte strings seen earlier, and a digest of the rest."""
     cleaned = substrings.without_repeats(corpus_table(spark, folder, "documents"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one, among all."""
+    embeddings = corpus_table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(embeddings, F.col("vec_id") % 100 == 0)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85 percent of their four-word shingles."""
+    return jaccard.similar_groups(corpus_table(spark, folder, "documents"), width=4, percent=85)

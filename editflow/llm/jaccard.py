@@ -34,7 +34,7 @@ from editflow.llm.tables import settle
 
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 #: Members of more sampled sets than this count as frequent; only their order depends on it.
-FREQUENT_SETS, FREQUENT_MOST = 10, 200_000
+FREQUENT_SETS, FREQUENT_MOST = 5, 200_000
 #: Most sets that a task compares with each other at once, twice over.
 BLOCK_SETS = 2_000
 
@@ -100,7 +100,7 @@ def folded(bits: np.ndarray, size: int) -> np.ndarray:
     return np.bitwise_xor.reduce(bits.reshape(len(bits), -1, size), axis=1)
 
 
-def frequent_members(docs: DataFrame, width: int, sample_rows: int = 20_000) -> np.ndarray:
+def frequent_members(docs: DataFrame, width: int, sample_rows: int = 5_000) -> np.ndarray:
     """Hashes of shingles that many documents have, from a sample spread over all of them.
 
     They only go last in the order of members. Any order gives the same links, so the
@@ -116,7 +116,8 @@ def frequent_members(docs: DataFrame, width: int, sample_rows: int = 20_000) ->
     counts = (docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0).select("text").mapInArrow(members, "member bigint")
               .groupBy("member").count().where(F.col("count") > FREQUENT_SETS))
     found = counts.orderBy(F.desc("count"), "member").limit(FREQUENT_MOST).select("member").toArrow()
-    return np.sort(found.column("member").to_numpy().view(np.uint64))
+    members = np.sort(found.column("member").to_numpy().view(np.uint64))
+    return members if len(members) else np.zeros(1, np.uint64)
 
 
 def spanning_links(near, count: int) -> list[tuple[int, int]]:
@@ -166,6 +167,38 @@ def in_blocks(rows: DataFrame, key: str, item: str) -> DataFrame:
             .drop("large_key", "blocks", "block", "other"))
 
 
+def similar_links(clusters: DataFrame, held: DataFrame, percent: int) -> DataFrame:
+    """Exact links within clusters: ``doc_id`` and ``other``, enough to connect all that similar sets connect.
+
+    ``clusters`` has ``node`` and ``component``; ``held`` has ``doc_id`` and ``members``, the hashes of its set.
+    """
+    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, found in grouped(batches, 3):
+            ids, members = [r[0] for r in found], [np.frombuffer(r[1], np.uint64) for r in found]
+            n = np.array([len(m) for m in members])
+            _, number = np.unique(np.concatenate(members), return_inverse=True)
+            owner, order = np.repeat(np.arange(len(n)), n), np.argsort(number, kind="stable")
+            lists, ends = owner[order], np.cumsum(np.bincount(number))
+            sizes, own = np.bincount(number), np.split(number, np.cumsum(n)[:-1])
+
+            def near(i: int, unseen: np.ndarray) -> np.ndarray:
+                listed = own[i][sizes[own[i]] > 1]  # members of this set alone are in no other list
+                steps = sizes[listed]
+                scanned = np.arange(steps.sum()) + np.repeat(ends[listed] - np.cumsum(steps), steps)
+                shared = np.bincount(lists[scanned], minlength=len(n))[unseen]
+                return (100 + percent) * shared >= percent * (n[unseen] + n[i])
+
+            links = spanning_links(near, len(found))
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array([ids[i] for i, _ in links]), pa.array([ids[j] for _, j in links])],
+                                                 ["doc_id", "other"])
+
+    clustered = in_blocks(clusters, "component", "node").join(held, F.col("node") == F.col("doc_id"))
+    return (clustered.select("component", "one", "two", "doc_id", "members")
+            .repartition("component", "one", "two").sortWithinPartitions("component", "one", "two", "doc_id")
+            .mapInArrow(similar, "doc_id bigint, other bigint"))
+
+
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by similar shingle sets: ``doc_id``, ``n_shingles``, ``component_id``.
 
@@ -189,15 +222,18 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
                 n = len(members)
                 # Of equal sets in a batch the first stands for all.
                 first = firsts.setdefault(members.tobytes(), doc) if n and doc is not None else doc
-                listed, sizes = np.array([first or 0], np.uint64), np.array([-1])
-                if n and doc is not None and first == doc:
+                listed, sizes = np.zeros(0, np.uint64), np.zeros(0, int)
+                if first != doc:
+                    listed, sizes = np.array([first], np.int64).view(np.uint64), np.array([-1])
+                elif n and doc is not None:
                     if n <= limit:
                         subsets = [(c, s) for c in subset_sizes(n, percent) for s in combinations(members.tolist(), c)]
                         listed = np.array([int.from_bytes(blake2b(np.array(s, np.uint64).tobytes(), digest_size=8).digest(), "little")
                                            for _, s in subsets], np.uint64)
                         sizes = np.array([c for c, _ in subsets])
                     if 100 * n >= percent * (limit + 1):
-                        late = np.isin(members, frequent.value)
+                        place = np.searchsorted(frequent.value, members)
+                        late = frequent.value[np.minimum(place, len(frequent.value) - 1)] == members
                         prefix = np.concatenate([members[~late], members[late]])[:n - -(-percent * n // 100) + 1]
                         listed, sizes = (prefix, np.zeros(len(prefix), int)) if n > limit else (
                             np.concatenate([listed, prefix]), np.concatenate([sizes, np.zeros(len(prefix), int)]))
@@ -211,15 +247,17 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 
     rows = texts.where("doc_id is not null").mapInArrow(keys, "key bigint, shared int, doc_id bigint, n int")
     by_key = Window.partitionBy("key", "shared")
-    met = settle(rows.where("shared >= 0")
-                 .withColumns({"docs": F.count(F.lit(1)).over(by_key), "first": F.min(F.struct("n", "doc_id")).over(by_key)})
-                 .where("docs > 1"))
-    equal = rows.where("shared = -1").select("doc_id", F.col("key").alias("other"))
+    met = settle(rows
+                 .withColumns({"docs": F.count(F.lit(1)).over(by_key), "first": F.min(F.struct("n", "doc_id")).over(by_key),
+                               "members": F.bit_xor(F.xxhash64("doc_id")).over(by_key)})
+                 .where("docs > 1 or shared = -1"))
+    equal = met.where("shared = -1").select("doc_id", F.col("key").alias("other"))
     # All sets with a common subset of the needed size are similar to the smallest of them, or to none there.
     needed = F.ceil(percent * (F.col("n") + F.col("first.n")) / (100.0 + percent) - 1e-9)
     small = met.where((F.col("shared") > 0) & (F.col("shared") >= needed)).select("doc_id", F.col("first.doc_id").alias("other"))
 
-    lists = met.where("shared = 0").select("key", "doc_id")
+    # Copies meet in many lists; lists of the same documents count once.
+    lists = met.where("shared = 0").select(F.xxhash64("members", "docs").alias("key"), "doc_id").distinct()
     listed = lists.select(F.col("doc_id").alias("id")).distinct()
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -270,29 +308,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
              .mapInArrow(maybe_similar, "doc_id bigint, other bigint"))
     clusters = components(maybe)
 
-    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, found in grouped(batches, 3):
-            ids, members = [r[0] for r in found], [np.frombuffer(r[1], np.uint64) for r in found]
-            n = np.array([len(m) for m in members])
-            _, number = np.unique(np.concatenate(members), return_inverse=True)
-            owner, order = np.repeat(np.arange(len(n)), n), np.argsort(number, kind="stable")
-            lists, ends = owner[order], np.cumsum(np.bincount(number))
-            starts, own = ends - np.bincount(number), np.split(number, np.cumsum(n)[:-1])
-
-            def near(i: int, unseen: np.ndarray) -> np.ndarray:
-                scanned = np.concatenate([lists[a:b] for a, b in zip(starts[own[i]].tolist(), ends[own[i]].tolist())])
-                shared = np.bincount(scanned, minlength=len(n))[unseen]
-                return (100 + percent) * shared >= percent * (n[unseen] + n[i])
-
-            links = spanning_links(near, len(found))
-            if links:
-                yield pa.RecordBatch.from_arrays([pa.array([ids[i] for i, _ in links]), pa.array([ids[j] for _, j in links])],
-                                                 ["doc_id", "other"])
-
-    clustered = in_blocks(clusters, "component", "node").join(held, F.col("node") == F.col("doc_id"))
-    large = (clustered.select("component", "one", "two", "doc_id", "members")
-             .repartition("component", "one", "two").sortWithinPartitions("component", "one", "two", "doc_id")
-             .mapInArrow(similar, "doc_id bigint, other bigint"))
+    large = similar_links(clusters, held.select("doc_id", "members"), percent)
     groups = components(equal.unionByName(small).unionByName(large))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

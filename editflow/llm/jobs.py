@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editflow.llm import bpe, jaccard, mixing, neighbours, quality, quality_model, substrings, toxicity, warc
+from editflow.llm import bpe, jaccard, mixing, neighbours, paragraphs, quality, quality_model, substrings, toxicity, warc
 from editflow.llm.tables import corpus_table
 from editflow.session import run_dir
 
@@ -70,3 +70,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 percent of their four-word shingles."""
     return jaccard.similar_groups(corpus_table(spark, folder, "documents"), width=4, percent=85)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Paragraphs that repeat one of an earlier document or line, and which one they repeat."""
+    return paragraphs.repeated_paragraphs(corpus_table(spark, folder, "documents"))

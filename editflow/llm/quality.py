@@ -103,14 +103,15 @@ def judged(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     parts = split.select(
         "doc", "t", "words", windows.alias("windows"), spoken.alias("spoken"),
         F.filter("lines", lambda line: ~line_fails(line, rules)).alias("good"))
-    measured = parts.select(
+    # A generated row is computed once; the optimizer would repeat plain columns in every filter on them.
+    measured = parts.select(F.inline(F.array(F.struct(
         "doc", F.array_join("good", "\n").alias("cleaned"),
         F.size("words").cast("long").alias("n_words"),
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.char_length(F.regexp_replace("t", NO_SYMBOLS, "")).cast("long").alias("n_symbols"),
         F.char_length("t").cast("long").alias("chars"),
         (F.size("spoken") - F.size(F.array_distinct("spoken"))).cast("long").alias("n_dup_lines"),
-        repeated_words(F.col("words"), F.col("windows")).cast("long").alias("n_repeat_words"))
+        repeated_words(F.col("words"), F.col("windows")).cast("long").alias("n_repeat_words")))))
     lost = F.col("chars") - F.char_length("cleaned")
     base = ((F.col("n_words") < rules.min_words)
             | (100 * F.col("n_repeat_words") > rules.repeat_percent * F.col("n_words")))

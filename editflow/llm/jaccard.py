@@ -293,9 +293,10 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
                     other = by_size[size, low][place[unseen[same]]] if (size, low) in by_size else None
                     own = by_size[int(length[i]), low][place[i]]
                     differ = np.bitwise_count(other ^ own).sum(axis=1)
-                    total = n[unseen[same]] + n[i]
-                    # Similar sets differ in at most this many members.
-                    hit[same] = differ * (100 + percent) <= (100 - percent) * total
+                    sizes = n[unseen[same]]
+                    # Similar sets have similar sizes and differ in few members.
+                    hit[same] = ((differ * (100 + percent) <= (100 - percent) * (sizes + n[i]))
+                                 & (100 * np.minimum(sizes, n[i]) >= percent * np.maximum(sizes, n[i])))
                 return hit
 
             links = spanning_links(near, len(found))

@@ -247,17 +247,18 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 
     rows = texts.where("doc_id is not null").mapInArrow(keys, "key bigint, shared int, doc_id bigint, n int")
     by_key = Window.partitionBy("key", "shared")
+    # All sets with a common subset of the needed size are similar to the smallest of them, or to none there.
+    needed = F.ceil(percent * (F.col("n") + F.col("first.n")) / (100.0 + percent) - 1e-9)
+    # Copies meet in many lists; lists of the same documents have the same key and count once.
     met = settle(rows
                  .withColumns({"docs": F.count(F.lit(1)).over(by_key), "first": F.min(F.struct("n", "doc_id")).over(by_key),
                                "members": F.bit_xor(F.xxhash64("doc_id")).over(by_key)})
-                 .where("docs > 1 or shared = -1"))
-    equal = met.where("shared = -1").select("doc_id", F.col("key").alias("other"))
-    # All sets with a common subset of the needed size are similar to the smallest of them, or to none there.
-    needed = F.ceil(percent * (F.col("n") + F.col("first.n")) / (100.0 + percent) - 1e-9)
-    small = met.where((F.col("shared") > 0) & (F.col("shared") >= needed)).select("doc_id", F.col("first.doc_id").alias("other"))
-
-    # Copies meet in many lists; lists of the same documents count once.
-    lists = met.where("shared = 0").select(F.xxhash64("members", "docs").alias("key"), "doc_id").distinct()
+                 .where(F.when(F.col("shared") > 0, F.col("shared") >= needed).otherwise((F.col("docs") > 1) | (F.col("shared") < 0)))
+                 .select("doc_id", (F.col("shared") == 0).alias("list"),
+                         F.when(F.col("shared") < 0, F.col("key")).when(F.col("shared") > 0, F.col("first.doc_id"))
+                         .otherwise(F.xxhash64("members", "docs")).alias("other")).distinct())
+    proven = met.where("not list").select("doc_id", "other")
+    lists = met.where("list").select(F.col("other").alias("key"), "doc_id")
     listed = lists.select(F.col("doc_id").alias("id")).distinct()
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -310,7 +311,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     clusters = components(maybe)
 
     large = similar_links(clusters, held.select("doc_id", "members"), percent)
-    groups = components(equal.unionByName(small).unionByName(large))
+    groups = components(proven.unionByName(large))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()

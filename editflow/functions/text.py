@@ -30,7 +30,7 @@ def frame_of(text: Column) -> Column:
             .when(text.startswith(BARE_PREFIX), text))
 
 
-_INTEGER_TEXT = r"^ *[+-]?[0-9]+ *$"
+_INTEGER_TEXT = r"^ *[+-]?[0-9]+ *\z"
 
 
 def is_integer_text(value: Column) -> Column:
@@ -59,7 +59,7 @@ def _ipv6_pattern() -> str:
         alternatives.append(left + "::" + right)
         if before <= 5:
             alternatives.append(left + "::" + rf"({hexgroup}:){{0,{5 - before}}}" + _IPV4)
-    return "^(" + "|".join(alternatives) + ")$"
+    return "^(" + "|".join(alternatives) + r")\z"
 
 
 _IPV6 = _ipv6_pattern()
@@ -67,7 +67,7 @@ _IPV6 = _ipv6_pattern()
 
 def is_ipv4(value: Column) -> Column:
     """Whether text is a dotted-quad IPv4 address (four numbers 0 to 255)."""
-    return F.coalesce(value.rlike(f"^{_IPV4}$"), F.lit(False))
+    return F.coalesce(value.rlike(rf"^{_IPV4}\z"), F.lit(False))
 
 
 def is_ipv6(value: Column) -> Column:

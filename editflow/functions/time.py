@@ -12,7 +12,7 @@ _MAX_SECONDS = 9_223_372_036_854
 
 def seconds_to_timestamp(seconds: Column) -> Column:
     """Epoch seconds as a timestamp; null when out of the timestamp range."""
-    return F.when(F.abs(seconds) <= _MAX_SECONDS, F.timestamp_seconds(seconds))
+    return F.when(seconds.between(-_MAX_SECONDS, _MAX_SECONDS), F.timestamp_seconds(seconds))
 
 
 def to_timestamp_in_unit(value: Column, unit: str = "ms") -> Column:
@@ -20,7 +20,7 @@ def to_timestamp_in_unit(value: Column, unit: str = "ms") -> Column:
     if unit == "s":
         return seconds_to_timestamp(value)
     if unit == "ms":
-        return F.when(F.abs(value) <= _MAX_SECONDS * 1000, F.timestamp_millis(value))
+        return F.when(value.between(-_MAX_SECONDS * 1000, _MAX_SECONDS * 1000), F.timestamp_millis(value))
     if unit == "us":
         return F.timestamp_micros(value)
     raise ValueError(f"unknown epoch unit {unit!r}")
@@ -28,12 +28,13 @@ def to_timestamp_in_unit(value: Column, unit: str = "ms") -> Column:
 
 def hour_of_seconds(seconds: Column) -> Column:
     """Start of the UTC hour holding the epoch second, as a timestamp."""
-    return seconds_to_timestamp(F.floor(seconds / _SECONDS_PER_HOUR) * _SECONDS_PER_HOUR)
+    return F.when(seconds.between(-_MAX_SECONDS, _MAX_SECONDS),
+                  seconds_to_timestamp(F.floor(seconds / _SECONDS_PER_HOUR) * _SECONDS_PER_HOUR))
 
 
 def day_of_seconds(seconds: Column) -> Column:
     """UTC date of the epoch second."""
-    return F.when(F.abs(seconds) <= _MAX_SECONDS,
+    return F.when(seconds.between(-_MAX_SECONDS, _MAX_SECONDS),
                   F.date_from_unix_date(F.floor(seconds / _SECONDS_PER_DAY).cast("int")))
 
 

@@ -64,7 +64,7 @@ def _per_key(state: DataFrame) -> DataFrame:
     value = integer_text_value(F.col("value"))
     return (state.groupBy("key")
             .agg(F.count(F.lit(1)).alias("fields"),
-                 F.count_if(~is_integer_text(F.col("value"))).alias("bad_values"),
+                 F.count_if(value.isNull()).alias("bad_values"),
                  F.coalesce(F.max(F.when(F.col("field") == BOT, value)), F.lit(0)).alias("b"),
                  F.coalesce(F.max(F.when(F.col("field") == HUMAN, value)), F.lit(0)).alias("h")))
 

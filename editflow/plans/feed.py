@@ -43,8 +43,9 @@ def feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Dropped lines with the first check each fails, written to a quarantine table."""
     path = run_dir(spark, "ingest_rejects") + "/quarantine"
-    ops.reject_lines(_lines(spark, folder)).write.partitionBy("reason").parquet(path)
-    return spark.read.parquet(path).select("capture_id", "line_no", "reason", "line")
+    rejects = ops.reject_lines(_lines(spark, folder))
+    rejects.write.partitionBy("reason").parquet(path)
+    return spark.read.schema(rejects.schema).parquet(path).select("capture_id", "line_no", "reason", "line")
 
 
 def feed_to_report(spark: SparkSession, folder: str) -> DataFrame:

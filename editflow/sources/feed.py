@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from editflow.sources.tables import MAX_FILE_AGE
+
 
 def feed_line_scan(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """Lines of landed text files as ``line BINARY``, with the file they came from."""
-    reader = spark.readStream if streaming else spark.read
+    reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE) if streaming else spark.read
     lines = reader.format("text").option("wholetext", "false").load(path)
     return lines.select(F.col("value").cast("binary").alias("line"),
                         F.col("_metadata.file_path").alias("file"))

@@ -34,6 +34,11 @@ def read_table(spark: SparkSession, folder: str, name: str, balance: bool = Fals
     return df
 
 
+# A file stream skips files that are this much older than the newest it has seen. Landed
+# files can be uploaded late or keep their old times, so none may count as too old.
+MAX_FILE_AGE = "36500d"
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, glob: str = "*.parquet",
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read the landed files of one table as a stream of new files.
@@ -44,7 +49,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, glob: str = "*.par
     neither loses nor repeats a file.
     """
     reader = (spark.readStream.schema(TABLES[name])
-              .option("pathGlobFilter", glob))
+              .option("pathGlobFilter", glob).option("maxFileAge", MAX_FILE_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)

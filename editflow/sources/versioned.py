@@ -75,7 +75,14 @@ class VersionedTable:
 
         Keys compare null-safely. An empty change set writes no version.
         """
-        changes = changes.select(*self.schema.fieldNames())
+        # Kept until the new version is written, so that the changes are computed once.
+        changes = changes.select(*self.schema.fieldNames()).persist()
+        try:
+            return self._write(changes)
+        finally:
+            changes.unpersist()
+
+    def _write(self, changes: DataFrame) -> int:
         if changes.isEmpty():
             return self.latest_version() or 0
         old = self.current()
@@ -87,5 +94,5 @@ class VersionedTable:
         merged = changes.unionByName(kept)
         existing = self._files.all_versions()
         version = (existing[-1] if existing else 0) + 1
-        merged.coalesce(1).write.mode("errorifexists").parquet(self.version_path(version))
+        merged.write.mode("errorifexists").parquet(self.version_path(version))
         return version

@@ -19,6 +19,7 @@ from editflow.operators.records import typed_edits
 from editflow.schemas import TOPIC_RECORDS
 from editflow.sources.snapshot_store import SnapshotStore
 from editflow.sources.versioned import VersionedTable
+from editflow.sources.tables import MAX_FILE_AGE
 from editflow.streaming.counts import MAIN_HASH, CountPublisher, start_counts, topic_label_counts
 from editflow.streaming.tables import append_to_files, await_query, upsert_stream
 
@@ -81,7 +82,7 @@ def run_feed_pipeline(lines: DataFrame, run: str, key: str = MAIN_HASH,
     """
     spark = lines.sparkSession
     path = run_feed_ingest(lines, run, timeout)
-    messages = spark.readStream.schema(PAYLOADS).parquet(path)
+    messages = spark.readStream.schema(PAYLOADS).option("maxFileAge", MAX_FILE_AGE).parquet(path)
     return run_topic_counts(messages, run, key=key, timeout=timeout)
 
 

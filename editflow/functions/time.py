@@ -26,6 +26,12 @@ def to_timestamp_in_unit(value: Column, unit: str = "ms") -> Column:
     raise ValueError(f"unknown epoch unit {unit!r}")
 
 
+def event_seconds(value: Column) -> Column:
+    """Epoch seconds of a timestamp given in seconds or in milliseconds; null if it looks like neither."""
+    return (F.when((value >= 10**9) & (value < 10**11), value)
+            .when((value >= 10**12) & (value < 10**14), F.floor(value / 1000)))
+
+
 def hour_of_seconds(seconds: Column) -> Column:
     """Start of the UTC hour holding the epoch second, as a timestamp."""
     return F.when(seconds.between(-_MAX_SECONDS, _MAX_SECONDS),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from editflow.functions.classify import edit_type, is_true
 from editflow.functions.text import is_ip_address
-from editflow.functions.time import (day_of_seconds, hour_of_seconds, seconds_to_timestamp,
+from editflow.functions.time import (day_of_seconds, event_seconds, hour_of_seconds, seconds_to_timestamp,
                                      to_timestamp_in_unit)
 from editflow.operators.joins import join_small
 from editflow.operators.ordered import running_total, with_previous
@@ -68,10 +68,11 @@ def top_editors(edits: DataFrame, k: int = 100) -> DataFrame:
 
 def distinct_editors_per_server(edits: DataFrame) -> DataFrame:
     """Per site: edits, distinct editors, and distinct editors with a flagged edit there."""
-    return (edits.where(F.col("server_name").isNotNull())
-            .groupBy("server_name")
-            .agg(_rows().alias("edits"), F.countDistinct("user").alias("editors"),
-                 F.countDistinct(F.when(_flagged(), F.col("user"))).alias("flagged_editors")))
+    per_user = (edits.where(F.col("server_name").isNotNull()).groupBy("server_name", "user")
+                .agg(_rows().alias("n"), F.max(_flagged()).alias("flagged")))
+    return (per_user.groupBy("server_name")
+            .agg(F.sum("n").alias("edits"), F.count("user").alias("editors"),
+                 F.count_if(F.col("flagged") & F.col("user").isNotNull()).alias("flagged_editors")))
 
 
 def editor_activity_histogram(edits: DataFrame) -> DataFrame:
@@ -258,13 +259,32 @@ def page_first_editors(edits: DataFrame) -> DataFrame:
     """Per page: first timestamp, the least user editing then, distinct editors and edits."""
     complete = F.col("server_name").isNotNull() & F.col("title").isNotNull() & \
         F.col("user").isNotNull() & F.col("timestamp").isNotNull()
-    return (edits.where(complete).groupBy("server_name", "title")
+    per_user = (edits.where(complete).groupBy("server_name", "title", "user")
+                .agg(F.min("timestamp").alias("timestamp"), _rows().alias("n")))
+    return (per_user.groupBy("server_name", "title")
             .agg(F.min(F.struct("timestamp", "user")).alias("_first"),
-                 F.countDistinct("user").alias("editors"), _rows().alias("edits"))
+                 _rows().alias("editors"), F.sum("n").alias("edits"))
             .select("server_name", "title", F.col("_first.timestamp").alias("first_ts"),
                     F.col("_first.user").alias("first_user"), "editors", "edits"))
 
 
+def editor_retention(edits: DataFrame) -> DataFrame:
+    """How many editors of each cohort (day of the first edit, flagged or not) edit again, by days since then.
+
+    The windows run over one row per user and day with edits.
+    """
+    days = (edits.where(F.col("user").isNotNull())
+            .select("user", day_of_seconds(event_seconds(F.col("timestamp"))).alias("day"), _flagged().alias("flagged"))
+            .where(F.col("day").isNotNull()).groupBy("user", "day").agg(F.max("flagged").alias("flagged")))
+    user = Window.partitionBy("user")
+    later = (days.select(F.min("day").over(user).alias("cohort_day"), F.max("flagged").over(user).alias("is_flagged"), "day")
+             .groupBy("cohort_day", "is_flagged", F.date_diff("day", "cohort_day").alias("days_later"))
+             .agg(_rows().alias("editors")))
+    whole = F.max(F.when(F.col("days_later") == 0, F.col("editors"))).over(Window.partitionBy("cohort_day", "is_flagged"))
+    return (later.withColumn("cohort_editors", whole)
+            .withColumn("share", F.col("editors") / F.col("cohort_editors")))
+
+
 def logged_out_share(edits: DataFrame) -> DataFrame:
     """Per site: edits, edits and distinct editors under an IP address, and their share."""
     address = is_ip_address(F.col("user"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editflow.functions.classify import edit_type
-from editflow.functions.time import hour_of_seconds
+from editflow.functions.time import event_seconds, hour_of_seconds
 from editflow.session import ensure_checkpoint_dir
 
 FEATURES = ("log_edits", "sites", "top_site_share", "title_ratio", "entity_title_share",
@@ -26,17 +26,13 @@ FEATURES = ("log_edits", "sites", "top_site_share", "title_ratio", "entity_title
 HOLDOUT_FRACTION = 0.2
 
 
-def _seconds_ok(ts: Column) -> Column:
-    return (ts >= 10**9) & (ts < 10**11)
-
-
 def editor_features(edits: DataFrame) -> DataFrame:
     """One row per non-null user with behavioural features; the flag and the name's text
     are not used."""
     rows = edits.where(F.col("user").isNotNull())
-    ts = F.col("timestamp")
-    hour_of_day = F.when(_seconds_ok(ts), F.pmod(F.floor(ts / 3600), F.lit(24)))
-    active_hour = F.when(_seconds_ok(ts), F.floor(ts / 3600))
+    ts = event_seconds(F.col("timestamp"))
+    active_hour = F.floor(ts / 3600)
+    hour_of_day = F.pmod(active_hour, F.lit(24))
     # Counts of distinct values are features, not reported figures, so sketches
     # (and a bit set for the 24 hours of the day) keep this one partial
     # aggregate, with no expansion of the rows per distinct count.
@@ -50,7 +46,7 @@ def editor_features(edits: DataFrame) -> DataFrame:
                      .alias("hours_of_day"),
                      F.count_if(hour_of_day < 6).alias("night"),
                      F.approx_count_distinct(active_hour).alias("active_hours"),
-                     F.count_if(_seconds_ok(ts)).alias("timed")))
+                     F.count(ts).alias("timed")))
     top_site = (rows.groupBy("user", "server_name").agg(F.count(F.lit(1)).alias("c"))
                 .groupBy("user").agg(F.max("c").alias("top_site")))
     n = F.col("n")
@@ -159,8 +155,8 @@ def edit_volume_forecast(edits: DataFrame, horizon_hours: int = 24) -> DataFrame
     mean daily volume; ``lower`` and ``upper`` add two standard deviations of
     that hour's history.
     """
-    ts = F.col("timestamp")
-    timed = (edits.where(_seconds_ok(ts))
+    ts = event_seconds(F.col("timestamp"))
+    timed = (edits.where(ts.isNotNull())
              .select(F.floor(ts / 3600).alias("h"), edit_type(F.col("bot")).alias("edit_type")))
     hourly = timed.groupBy("h", "edit_type").agg(F.count(F.lit(1)).alias("n"))
     bounds = timed.agg(F.min("h").alias("first_h"), F.max("h").alias("last_h"))

@@ -35,12 +35,13 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     keys (ties would make "previous" ambiguous). The first row of a key gets
     nulls. ``bucket`` must be non-decreasing in ``order``.
 
-    The last row of every bucket is taken from the same windowed pass, so the
-    input is shuffled once; the bucket summaries are one row per key and bucket.
+    The last row of every bucket is taken from the same windowed pass; the bucket
+    summaries are one row per key and bucket. Spark reads and shuffles the input once
+    if the keys are known to hold no nulls and no columns but these are used.
     """
     carried = list(dict.fromkeys([*order, *columns]))
     local = Window.partitionBy(*keys, _BUCKET).orderBy(*_cols(order))
-    staged = df.withColumn(_BUCKET, bucket)
+    staged = df.withColumn(_BUCKET, bucket).where(F.col(_BUCKET).isNotNull())
     for name in carried:
         staged = staged.withColumn(f"_lag_{name}", F.lag(name).over(local))
     staged = (staged.withColumn("_first_in_bucket", F.col(f"_lag_{order[0]}").isNull())
@@ -68,7 +69,7 @@ def fill_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     the current row, in ``order`` within the keys.
 
     Rows with equal ordering values all see the value after the last of them,
-    as a RANGE frame does. As in ``with_previous``, the input is shuffled once.
+    as a RANGE frame does.
     """
     running = (Window.partitionBy(*keys, _BUCKET).orderBy(*_cols(order))
                .rangeBetween(Window.unboundedPreceding, Window.currentRow))

@@ -6,7 +6,9 @@ writes is replayed in (written_at, write_id) order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from editflow.functions.classify import BOT, HUMAN
@@ -193,3 +195,42 @@ def key_staleness(writes: DataFrame) -> DataFrame:
         F.col("_last.batch_id").alias("last_batch_id"),
         ((F.unix_micros(newest) - F.unix_micros(F.col("_last.written_at"))) / 1_000_000.0)
         .alias("seconds_behind"))
+
+
+def timeline(writes: DataFrame, start: datetime = datetime(2026, 3, 2, tzinfo=timezone.utc),
+             end: datetime = datetime(2026, 3, 9, tzinfo=timezone.utc), step_seconds: int = 900) -> DataFrame:
+    """What each hash showed at every step from ``start`` to ``end``, both included.
+
+    A write counts from the first step at or after it. Only the last write of a field
+    before each step is kept; it then stands until the field's next one.
+    """
+    first, step = int(start.timestamp()), step_seconds * 1_000_000
+    steps = (int(end.timestamp()) - first) // step_seconds
+    at = F.greatest(F.ceil((F.unix_micros("written_at") - first * 1_000_000) / step), F.lit(0))
+    last = (writes.where(F.col("written_at").isNotNull()).withColumn("step", at).where(F.col("step") <= steps)
+            .groupBy("key", "field", "step").agg(F.max_by("value", _write_order()).alias("value")))
+    until = F.lead("step", 1, steps + 1).over(Window.partitionBy("key", "field").orderBy("step"))
+    shown = (last.withColumn("until", until)
+             .select("key", "field", F.lit(1).alias("fields"), integer_text_value(F.col("value")).alias("n"),
+                     F.explode(F.sequence(F.col("step"), F.col("until") - 1)).alias("step")))
+    every = (writes.select("key").distinct()
+             .select("key", F.lit(None).cast("string").alias("field"), F.lit(0).alias("fields"),
+                     F.lit(None).cast("bigint").alias("n"),
+                     F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(steps).cast("bigint"))).alias("step")))
+    counts = (shown.unionByName(every).groupBy("key", "step")
+              .agg(F.sum("fields").alias("fields"),
+                   F.count_if((F.col("fields") == 1) & F.col("n").isNull()).alias("bad"),
+                   F.coalesce(F.max(F.when(F.col("field") == BOT, F.col("n"))), F.lit(0)).alias("b"),
+                   F.coalesce(F.max(F.when(F.col("field") == HUMAN, F.col("n"))), F.lit(0)).alias("h"))
+              .withColumn("status", status_of(F.col("fields"), F.col("bad"))))
+    total = F.col("b").cast("double") + F.col("h").cast("double")
+
+    def ready(value):
+        return F.when(F.col("status") == "ready", value)
+
+    def percent(count: str):
+        return ready(F.when(total > 0, F.col(count) / total * 100).otherwise(0.0))
+
+    return counts.select("key", F.timestamp_seconds(first + F.col("step") * step_seconds).alias("as_of"), "status",
+                         ready(F.col("b")).alias("bot_count"), ready(F.col("h")).alias("human_count"),
+                         percent("b").alias("bot_percent"), percent("h").alias("human_percent"))

@@ -26,9 +26,10 @@ def offset_gaps(records: DataFrame, bucket_size: int = OFFSET_BUCKET) -> DataFra
     """Missing offset ranges between neighbouring present offsets of each topic partition.
 
     A repeated offset (a copy of the same message) has itself as its previous
-    offset and so never opens a gap; no deduplicating shuffle is needed.
+    offset and so never opens a gap; no deduplicating shuffle is needed. A message
+    without a topic, partition or offset has no place in the order.
     """
-    offsets = records.select("topic", "partition", "offset")
+    offsets = records.select("topic", "partition", "offset").dropna()
     with_prev = with_previous(offsets, ["topic", "partition"], ["offset"], ["offset"],
                               F.floor(F.col("offset") / bucket_size))
     return (with_prev.where(F.col("offset") > F.col("prev_offset") + 1)

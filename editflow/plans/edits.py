@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from editflow.operators import edits as ops
-from editflow.operators import ml, sessions, sketches
+from editflow.operators import ml, pages, sessions, sketches
 from editflow.operators.graph import co_edit_components as _components
 from editflow.operators.metrics import bot_share as _bot_share
 from editflow.operators.metrics import classify_edits, count_by_type
@@ -196,3 +196,18 @@ def edits_to_topic(spark, folder):
 def site_bot_share_trend(spark, folder):
     """Daily flagged share per site and its change from the site's previous day."""
     return ops.site_daily_bot_share(_edits(spark, folder))
+
+
+def editor_retention(spark, folder):
+    """How many new editors come back on later days, flagged and others apart."""
+    return ops.editor_retention(_edits(spark, folder))
+
+
+def bot_follow_ups(spark, folder):
+    """Per site, how many edits by people a bot follows up on the same page, and how soon."""
+    return pages.bot_follow_ups(_edits(spark, folder))
+
+
+def page_surges(spark, folder):
+    """Pages that several people edit within one hour."""
+    return pages.page_surges(_edits(spark, folder))

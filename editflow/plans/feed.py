@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from editflow.operators import events
 from editflow.operators import feed as ops
 from editflow.operators.metrics import count_by_type
 from editflow.session import run_dir
@@ -102,3 +103,20 @@ def feed_pipeline_report(spark: SparkSession, folder: str) -> DataFrame:
     store = run_feed_pipeline(stream_landed_table(spark, folder, "feed_lines"),
                               run_dir(spark, "feed_pipeline_report"))
     return report_rows(store.read_hash("edit_counts"))
+
+
+def change_event_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The full change events of accepted lines, one typed row each, written as a table."""
+    path = run_dir(spark, "change_event_table") + "/events"
+    events.change_events(_lines(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def content_change_by_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes that bots and people add and remove on each site."""
+    return events.content_change(events.change_events(_lines(spark, folder)))
+
+
+def feed_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Times in which no collector received anything for over thirty seconds."""
+    return events.feed_outages(read_table(spark, folder, "feed_lines"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from editflow.operators import topic as ops
 from editflow.operators.records import typed_edits
@@ -79,8 +80,8 @@ def topic_to_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_server_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running class counts per site from the topic stream."""
-    table = jobs.run_site_counts(_stream(spark, folder), run_dir(spark, "stream_server_counts"))
-    return table.current()
+    store = jobs.run_site_counts(_stream(spark, folder), run_dir(spark, "stream_server_counts"))
+    return decode_counts(store.current()).select(F.col("key").alias("server_name"), "edit_type", "count")
 
 
 def stream_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,8 +92,9 @@ def stream_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_dedup_edits(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct payload once, with the least broker time among its copies."""
-    path = jobs.run_first_copies(_stream(spark, folder), run_dir(spark, "stream_dedup_edits"))
-    return jobs.read_first_copies(spark, path)
+    run = run_dir(spark, "stream_dedup_edits")
+    jobs.read_first_copies(spark, jobs.run_first_copies(_stream(spark, folder), run)).write.parquet(f"{run}/payloads")
+    return spark.read.parquet(f"{run}/payloads")
 
 
 def stream_late_drop_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from editflow.operators.records import classify_records
 from editflow.operators.snapshot import encode_counts
 from editflow.sources.hash_sink import set_hash_fields
 from editflow.sources.snapshot_store import SnapshotStore
+from editflow.streaming.tables import session_setting
 
 log = logging.getLogger(__name__)
 
@@ -100,13 +101,8 @@ def start_counts(counts: DataFrame, publisher: CountPublisher, checkpoint: str,
         writer.trigger(processingTime=processing_time or "0 seconds")
     if not state_partitions:
         return writer.start()
-    conf = counts.sparkSession.conf
-    previous = conf.get("spark.sql.shuffle.partitions")
-    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    try:
+    with session_setting(counts.sparkSession, "spark.sql.shuffle.partitions", str(state_partitions)):
         return writer.start()
-    finally:
-        conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def read_history(spark, path: str) -> DataFrame:

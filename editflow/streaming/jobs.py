@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
 
-from editflow.functions.time import hour_of_seconds, seconds_to_timestamp
+from editflow.functions.time import event_seconds, hour_of_seconds, seconds_to_timestamp
 from editflow.operators.feed import accept_lines
 from editflow.operators.metrics import count_by_type
 from editflow.operators.records import typed_edits
@@ -21,7 +21,7 @@ from editflow.sources.snapshot_store import SnapshotStore
 from editflow.sources.versioned import VersionedTable
 from editflow.sources.tables import MAX_FILE_AGE
 from editflow.streaming.counts import MAIN_HASH, CountPublisher, start_counts, topic_label_counts
-from editflow.streaming.tables import append_to_files, await_query, upsert_stream
+from editflow.streaming.tables import append_to_files, await_query, session_setting, upsert_stream
 
 DEFAULT_TIMEOUT = 3600.0
 
@@ -114,6 +114,7 @@ def run_archive(records: DataFrame, run: str, timeout: float = DEFAULT_TIMEOUT)
 
 FIRST_COPIES = StructType([StructField("value", TOPIC_RECORDS["value"].dataType),
                            StructField("first_time", TimestampType()),
+                           StructField("is_new", BooleanType()),
                            StructField("batch_id", LongType())])
 
 
@@ -125,7 +126,8 @@ def run_first_copies(records: DataFrame, run: str, timeout: float = DEFAULT_TIME
     which that least copy arrived. A batch writes, into its own partition of the
     output, only payloads whose least copy arrived in that batch: payloads new in
     the batch, and the rare payload whose earlier-stamped copy arrives after a
-    later-stamped one. Later copies are never written again. Reading the output
+    later-stamped one. ``is_new`` marks the former: a consumer that follows these rows gets
+    each payload once, the others only lower a time. Later copies are never written. Reading the output
     keeps the least time per payload, so the result does not depend on how the
     stream was split into batches, and a replayed batch replaces its own rows.
     """
@@ -134,6 +136,7 @@ def run_first_copies(records: DataFrame, run: str, timeout: float = DEFAULT_TIME
               .groupBy("value")
               .agg(F.min("timestamp").alias("first_time"),
                    F.min_by("_seen", "timestamp").alias("_least_seen"),
+                    F.min("_seen").alias("_first_seen"),
                    F.max("_seen").alias("_last_seen")))
     query = (firsts.writeStream.outputMode("update")
              .foreachBatch(ImprovedKeysPublisher(f"{run}/first_copies"))
@@ -150,8 +153,8 @@ class ImprovedKeysPublisher:
         self.path = path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = (batch.where(F.col("_least_seen") == F.col("_last_seen"))
-                 .drop("_least_seen", "_last_seen"))
+        fresh = (batch.where((F.col("_least_seen") == F.col("_last_seen")) | (F.col("_first_seen") == F.col("_last_seen")))
+                 .select("value", "first_time", (F.col("_first_seen") == F.col("_last_seen")).alias("is_new")))
         (fresh.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.path))
@@ -181,35 +184,40 @@ def run_hourly_counts(records: DataFrame, run: str, timeout: float = DEFAULT_TIM
     return table
 
 
-SITE_COUNTS = StructType([StructField("server_name", StringType()),
-                          StructField("edit_type", StringType()),
-                          StructField("count", LongType())])
+class SiteHashPublisher:
+    """``foreachBatch`` sink that sets the changed counts of each site in the hash named after it."""
 
+    def __init__(self, store: SnapshotStore):
+        self.store = store
 
-def run_site_counts(records: DataFrame, run: str, timeout: float = DEFAULT_TIMEOUT) -> VersionedTable:
-    """Running counts per site and class, upserted after every batch into a per-site
-    table whose rows are the sites' hashes (fields Bot and Human)."""
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.store.set_fields(batch.select(F.col("server_name").alias("key"), F.col("edit_type").alias("field"),
+                                           F.col("count").cast("string").alias("value")), batch_id)
+
+
+def run_site_counts(records: DataFrame, run: str, timeout: float = DEFAULT_TIMEOUT) -> SnapshotStore:
+    """Running counts per site, published after every batch as one hash per site with the
+    fields Bot and Human. Messages without a site share the hash whose key is null."""
     edits = typed_edits(records.select("value"), keep=())
     counts = edits.groupBy("server_name", "edit_type").agg(F.count(F.lit(1)).alias("count"))
-    table = VersionedTable(records.sparkSession, f"{run}/site_counts", SITE_COUNTS,
-                           ["server_name", "edit_type"])
-    await_query(upsert_stream(counts, table, f"{run}/checkpoints/site_counts"), timeout)
-    return table
+    store = SnapshotStore(records.sparkSession, f"{run}/store")
+    query = (counts.writeStream.outputMode("update").foreachBatch(SiteHashPublisher(store))
+             .option("checkpointLocation", f"{run}/checkpoints/site_counts").trigger(availableNow=True).start())
+    await_query(query, timeout)
+    return store
 
 
-def event_time_edits(records: DataFrame, future_slack: str = "1 day") -> DataFrame:
-    """Typed edits with ``event_time`` from the payload's epoch seconds.
+def event_time_edits(records: DataFrame) -> DataFrame:
+    """Typed edits with ``event_time``, from a payload time in epoch seconds or milliseconds.
 
-    An event time later than the broker time plus ``future_slack`` cannot be
-    real (a millisecond value read as seconds); such records are left out so
-    they cannot push a watermark into the far future.
+    A payload whose time is missing or later than its broker time by over a day has no usable
+    time of its own and takes the broker time, so every message is counted and none can
+    push a watermark into the far future.
     """
-    edits = typed_edits(records.select("value", F.col("timestamp").alias("broker_time")),
-                        keep=("broker_time",))
-    event_time = seconds_to_timestamp(F.col("timestamp"))
-    return (edits.withColumn("event_time", event_time)
-            .where(F.col("event_time").isNotNull()
-                   & (F.col("event_time") <= F.col("broker_time") + F.expr(f"INTERVAL {future_slack}"))))
+    edits = typed_edits(records.select("value", F.col("timestamp").alias("broker_time")), keep=("broker_time",))
+    own = seconds_to_timestamp(event_seconds(F.col("timestamp")))
+    usable = own <= F.col("broker_time") + F.expr("INTERVAL 1 DAY")
+    return edits.withColumn("event_time", F.when(usable, own).otherwise(F.col("broker_time")))
 
 
 def run_late_drop_counts(records: DataFrame, run: str, lateness: str = "30 minutes",
@@ -217,7 +225,7 @@ def run_late_drop_counts(records: DataFrame, run: str, lateness: str = "30 minut
     """Hourly counts per class by event time, waiting ``lateness`` for late messages.
 
     Messages older than the watermark are dropped; an hour is written once, when
-    the watermark passes its end.
+    the watermark passes its end. Hours still open when the input ends stay in the stream's state.
     """
     hourly = (event_time_edits(records).withWatermark("event_time", lateness)
               .groupBy(F.window("event_time", "1 hour").alias("w"), "edit_type")
@@ -229,10 +237,16 @@ def run_late_drop_counts(records: DataFrame, run: str, lateness: str = "30 minut
     return path
 
 
+MERGE_SESSIONS_FIRST = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+
+
 def run_session_windows(records: DataFrame, run: str, gap: str = "30 minutes",
                         lateness: str = "30 minutes", timeout: float = DEFAULT_TIMEOUT) -> str:
     """Editor sessions by event time with a ``gap`` of silence, written once the
-    watermark closes them."""
+    watermark closes them; sessions still open when the input ends stay in the stream's state.
+
+    Each task merges its own rows into sessions first, so a busy account sends few rows.
+    """
     sessions = (event_time_edits(records).where(F.col("user").isNotNull())
                 .withWatermark("event_time", lateness)
                 .groupBy("user", F.session_window("event_time", gap).alias("s"))
@@ -242,7 +256,9 @@ def run_session_windows(records: DataFrame, run: str, gap: str = "30 minutes",
                 .select("user", F.col("s.start").alias("session_start"),
                         F.col("s.end").alias("session_end"), "edits", "bot_edits", "sites"))
     path = f"{run}/session_windows"
-    await_query(append_to_files(sessions, path, f"{run}/checkpoints/sessions"), timeout)
+    with session_setting(records.sparkSession, MERGE_SESSIONS_FIRST, "true"):
+        query = append_to_files(sessions, path, f"{run}/checkpoints/sessions")
+    await_query(query, timeout)
     return path
 
 

@@ -2,14 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from editflow.sources.versioned import VersionedTable
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Hold a session setting while a stream starts; the stream keeps it, the session gets its old value back."""
+    previous = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, previous)
+
+
 def _trigger(writer, available_now: bool, processing_time: str | None):
     return writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=processing_time or "0 seconds")

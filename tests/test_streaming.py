@@ -86,25 +86,20 @@ def test_sink_error_fails_by_default_and_can_be_logged(spark, topic):
     run = tempfile.mkdtemp(prefix="run-")
     store = SnapshotStore(spark, os.path.join(run, "store"))
 
-    class Broken(CountPublisher):
-        calls = 0
-
-        def __call__(self, batch, batch_id):
-            Broken.calls += 1
-            if Broken.calls == 1:
-                try:
-                    raise OSError("store unavailable")
-                except OSError:
-                    if self.on_error == "raise":
-                        raise
-                    return
-            super().__call__(batch, batch_id)
+    class Failing(SnapshotStore):
+        """Fails on its first write."""
+        failed = False
+
+        def set_fields(self, fields, batch_id):
+            if not self.failed:
+                self.failed = True
+                raise OSError("store unavailable")
+            return super().set_fields(fields, batch_id)
 
     counts = count_by_type(classify_records(topic))
     with pytest.raises(OSError):
-        Broken(store)(counts, 0)
-    Broken.calls = 0
-    logged = Broken(store, on_error="log")
+        CountPublisher(Failing(spark, store.path))(counts, 0)
+    logged = CountPublisher(Failing(spark, store.path), on_error="log")
     logged(counts, 0)
     assert store.current().count() == 0
     logged(counts, 1)

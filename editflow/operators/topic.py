@@ -29,7 +29,8 @@ def offset_gaps(records: DataFrame, bucket_size: int = OFFSET_BUCKET) -> DataFra
     offset and so never opens a gap; no deduplicating shuffle is needed. A message
     without a topic, partition or offset has no place in the order.
     """
-    offsets = records.select("topic", "partition", "offset").dropna()
+    offsets = (records.select("topic", "partition", "offset")
+               .where("topic is not null and partition is not null and offset is not null"))
     with_prev = with_previous(offsets, ["topic", "partition"], ["offset"], ["offset"],
                               F.floor(F.col("offset") / bucket_size))
     return (with_prev.where(F.col("offset") > F.col("prev_offset") + 1)

@@ -2,8 +2,8 @@
 
 The graph is bipartite: users and pages. Pages edited by one user only link
 nobody and are left out before the rounds, and so are users without a shared
-page, who are components of their own. Labels (the least user name reached so
-far) alternate between the two sides until no label changes, and each round
+page, who are components of their own. Users and pages get numbers, and only the
+result turns back to names. Labels (the least user number reached so far) alternate between the two sides until no label changes, and each round
 also lets a user jump to the label of its label's user (pointer jumping), so
 long chains settle in far fewer rounds than their length. Every round is a
 pair of joins and partial aggregates, and the labels are checkpointed to the
@@ -33,16 +33,17 @@ def co_edit_components(edits: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(spark)
     complete = (F.col("user").isNotNull() & F.col("server_name").isNotNull()
                 & F.col("title").isNotNull())
-    all_links = (edits.where(complete)
-                 .select("user", F.struct(F.xxhash64("server_name", "title").alias("_h"),
-                                          "server_name", "title").alias("page"))
-                 .dropDuplicates(["user", "page"]))
-    users = all_links.select("user").distinct()
+    edited = edits.where(complete).select("user", "server_name", "title").distinct()
+    # Stored before use, so that the generated ids never change.
+    names = (edited.select("user").distinct()
+             .select(F.col("user").alias("name"), F.monotonically_increasing_id().alias("user")).checkpoint())
     # A page edited by a single user links nobody; only shared pages take part
     # in the rounds, which drops most of a prolific account's pages up front.
-    shared = (all_links.groupBy("page").agg(F.count(F.lit(1)).alias("_users"))
-              .where(F.col("_users") >= 2).select("page"))
-    links = all_links.join(shared, "page", "left_semi").checkpoint()
+    shared = (edited.groupBy("server_name", "title").agg(F.count(F.lit(1)).alias("_users"))
+              .where(F.col("_users") >= 2)
+              .select("server_name", "title", F.monotonically_increasing_id().alias("page")).checkpoint())
+    links = (edited.withColumnRenamed("user", "name").join(shared, ["server_name", "title"])
+             .join(names, "name").select("user", "page").checkpoint())
     labels = links.select("user").distinct().withColumn("label", F.col("user")).checkpoint()
 
     rounds = 0
@@ -67,7 +68,6 @@ def co_edit_components(edits: DataFrame) -> DataFrame:
         if changed == 0:
             break
 
-    alone = users.join(labels, "user", "left_anti").withColumn("label", F.col("user"))
-    every = labels.unionByName(alone)
-    sizes = every.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return every.join(sizes, "label").select("user", F.col("label").alias("component"), "size")
+    every = names.join(labels, "user", "left").select("name", F.coalesce("label", "user").alias("label"))
+    sizes = every.groupBy("label").agg(F.min("name").alias("component"), F.count(F.lit(1)).alias("size"))
+    return every.join(sizes, "label").select(F.col("name").alias("user"), "component", "size")

@@ -1,17 +1,16 @@
 """Editor sessions: runs of activity separated by more than a gap of silence.
 
-Sessions are found with ordered windows over (user, time bucket), and gaps that
-cross a bucket boundary are stitched through per-bucket summaries, so a bot
-account holding a large share of all edits is spread over many tasks.
+Edits are merged into pieces of sessions within (user, time bucket) first, so a bot
+account holding a large share of all edits is spread over many tasks. Pieces that
+meet across a bucket boundary are then merged per user.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from editflow.functions.classify import is_true
-from editflow.operators.ordered import segment_start, with_previous
 from editflow.schemas import EDIT_FIELDS
 
 GAP_SECONDS = 1800
@@ -29,11 +28,18 @@ def _per_second(edits: DataFrame) -> DataFrame:
                  F.collect_set("server_name").alias("sites")))
 
 
-def _with_session_start(seconds: DataFrame, gap: int, bucket_seconds: int) -> DataFrame:
-    bucket = F.floor(F.col("timestamp") / bucket_seconds)
-    stepped = with_previous(seconds, ["user"], ["timestamp"], ["timestamp"], bucket)
-    starts = F.col("prev_timestamp").isNull() | (F.col("timestamp") - F.col("prev_timestamp") > gap)
-    return segment_start(stepped, ["user"], "timestamp", starts, bucket, "session_start")
+def _merged(rows: DataFrame, keys: list[str], gap: int) -> DataFrame:
+    """Merge rows with ``start`` and ``end`` into one row per run without a longer gap than ``gap``.
+
+    Rows of the same keys must not overlap, nor ``_bucket`` fall as ``start`` rises.
+    """
+    in_order = Window.partitionBy(*keys).orderBy("_bucket", "start")
+    silence = F.try_subtract(F.col("start"), F.lag("end").over(in_order))  # null for a key's first row
+    return (rows.withColumn("_opens", F.when(silence <= gap, 0).otherwise(1))
+            .withColumn("_run", F.sum("_opens").over(in_order))
+            .groupBy(*keys, "_run")
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n").alias("n"),
+                 F.max("flag").alias("flag"), F.array_distinct(F.flatten(F.collect_set("sites"))).alias("sites")))
 
 
 def editor_sessions(edits: DataFrame, gap: int = GAP_SECONDS,
@@ -42,20 +48,17 @@ def editor_sessions(edits: DataFrame, gap: int = GAP_SECONDS,
 
     Repeated rows are collapsed first. A session starts when the gap from the
     user's previous edit exceeds ``gap`` seconds; edits in the same second
-    always share a session. The ordered steps run over one row per user and
-    second, and the session figures come from those rows with their sites
-    exploded, so the edits are never joined back.
+    always share a session. Edits are merged within each user's time buckets
+    first. A bucket leaves a dozen pieces at most, and only these are merged per user.
     """
-    seconds = _with_session_start(_per_second(edits), gap, bucket_seconds)
-    exploded = seconds.select(
-        "user", "session_start", "timestamp", "n", "flag",
-        F.posexplode_outer("sites").alias("pos", "site"))
-    first = F.coalesce(F.col("pos"), F.lit(0)) == 0
-    return (exploded.groupBy("user", "session_start")
-            .agg(F.max("timestamp").alias("session_end"),
-                 F.sum(F.when(first, F.col("n")).otherwise(0)).cast("bigint").alias("edits"),
-                 F.countDistinct("site").alias("sites"),
-                 F.max("flag").alias("flagged")))
+    seconds = _per_second(edits).select(
+        "user", F.floor(F.col("timestamp") / bucket_seconds).alias("_bucket"), F.col("timestamp").alias("start"),
+        F.col("timestamp").alias("end"), "n", "flag", "sites")
+    pieces = _merged(seconds, ["user", "_bucket"], gap)
+    sessions = _merged(pieces, ["user"], gap)
+    return sessions.select("user", F.col("start").alias("session_start"), F.col("end").alias("session_end"),
+                           F.col("n").alias("edits"), F.size("sites").cast("bigint").alias("sites"),
+                           F.col("flag").alias("flagged"))
 
 
 def session_stats_by_type(edits: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:

@@ -2,7 +2,7 @@
 
 HyperLogLog sketches for distinct counts are mergeable: partial sketches are
 built before the shuffle and unioned after it. Quantiles use Spark's mergeable
-quantile summaries.
+quantile summaries, and frequent pages its frequent-items sketches.
 """
 
 from __future__ import annotations
@@ -68,16 +68,26 @@ def approx_editor_quantiles(edits: DataFrame, quantiles=QUANTILES,
             .select(F.col("z.p").alias("p"), "users", F.col("z.edits").cast("bigint").alias("edits")))
 
 
-def heavy_hitter_pages(edits: DataFrame, support: float = 0.001) -> DataFrame:
-    """Pages with at least ``support`` of all edits.
+def heavy_hitter_pages(edits: DataFrame, support: float = 0.001, tracked: int = 10_000) -> DataFrame:
+    """Pages with at least ``support`` of all edits, in one pass of bounded memory.
 
-    Counts are exact: each task pre-aggregates its pages before the shuffle, and
-    the threshold compares with the total, a scalar subquery over the same counts.
+    Every task keeps a frequent-items sketch of ``tracked`` pages, and the sketches are
+    merged. An estimate is never below the true count and at most 3.5 / ``tracked`` of all
+    edits above it, so no page is missed.
     """
-    pages = (edits.where(F.col("server_name").isNotNull() & F.col("title").isNotNull())
-             .groupBy("server_name", "title").agg(F.count(F.lit(1)).alias("edits_estimate")))
-    total = pages.agg(F.sum("edits_estimate")).scalar()
-    return pages.where(F.col("edits_estimate") >= total * support)
+    # A sketch takes plain strings: the site's length tells where the title begins.
+    page = F.concat(F.char_length("server_name"), F.lit(" "), F.col("server_name"), F.col("title"))
+    found = (edits.where(F.col("server_name").isNotNull() & F.col("title").isNotNull())
+             .select(page.alias("page"))
+             .agg(F.call_function("approx_top_k", F.col("page"), F.lit(int(2 / support)), F.lit(tracked)).alias("top"),
+                  F.count(F.lit(1)).alias("total"))
+             .select(F.inline("top"), "total"))
+    length = F.substring_index("item", " ", 1).cast("int")
+    rest = F.substring(F.col("item"), F.char_length(length.cast("string")) + 2, F.char_length("item"))
+    return (found.where(F.col("count") >= F.col("total") * support)
+            .select(F.substring(rest, F.lit(1), length).alias("server_name"),
+                    F.substring(rest, length + 1, F.char_length(rest)).alias("title"),
+                    F.col("count").alias("edits_estimate")))
 
 
 def sampled_bot_share(edits: DataFrame, fraction: float = 0.01, z: float = 1.959964,
@@ -94,5 +104,3 @@ def sampled_bot_share(edits: DataFrame, fraction: float = 0.01, z: float = 1.959
     return counts.select(n.alias("sampled_rows"), F.when(has, p).alias("bot_share_estimate"),
                          F.when(has, F.least(centre - half, p)).alias("lower"),
                          F.when(has, F.greatest(centre + half, p)).alias("upper"))
-
-

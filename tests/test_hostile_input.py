@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from editflow.functions.text import is_integer_text, is_ipv4
 from editflow.functions.time import day_of_seconds, hour_of_seconds, seconds_to_timestamp, to_timestamp_in_unit
-from editflow.operators.snapshot import report_rows, summary_sentences
+from editflow.operators.snapshot import bad_values, report_rows, summary_sentences
 from editflow.plans.feed import ingest_rejects
 from editflow.schemas import TABLES
 from editflow.session import run_dir
@@ -61,3 +61,12 @@ def test_counts_beyond_64_bits_are_an_error(spark):
     state = spark.createDataFrame([("k", "Bot", "9" * 20), ("k", "Human", "3")], "key string, field string, value string")
     assert report_rows(state).first().status == "error"
     assert summary_sentences(state).first().sentence is None
+
+
+def test_bad_snapshot_values_are_found(spark):
+    """Made-up hash writes: two values that are no integers, one of them replaced later."""
+    rows = [(1, "k", "bot", "12"), (2, "k", "human", "many"), (3, "k", "human", "7"), (4, "k", "bot", "1.5"), (5, "j", "bot", " 3 ")]
+    writes = (spark.createDataFrame(rows, "write_id bigint, key string, field string, value string")
+              .withColumns({"batch_id": F.col("write_id"), "written_at": F.timestamp_seconds("write_id")}))
+    assert sorted((r.write_id, r.value, r.is_current) for r in bad_values(writes).collect()) == [
+        (2, "many", False), (4, "1.5", True)]

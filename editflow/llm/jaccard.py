@@ -100,20 +100,19 @@ def folded(bits: np.ndarray, size: int) -> np.ndarray:
     return np.bitwise_xor.reduce(bits.reshape(len(bits), -1, size), axis=1)
 
 
-def frequent_members(docs: DataFrame, width: int, sample_rows: int = 5_000) -> np.ndarray:
-    """Hashes of shingles that many documents have, from a sample spread over all of them.
+def frequent_members(held: DataFrame, sample_rows: int = 5_000) -> np.ndarray:
+    """Members that many sets have, from a sample spread over all of them.
 
-    They only go last in the order of members. Any order gives the same links, so the
-    sample has no effect on the result.
+    ``held`` has ``doc_id`` and ``members``. Frequent members only go last in the order of
+    members. Any order gives the same links, so the sample has no effect on the result.
     """
-    share = max(1, docs.count() // sample_rows)
+    share = max(1, held.count() // sample_rows)
 
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for text in (t.as_py() for batch in batches for t in batch.column("text")):
-            yield pa.RecordBatch.from_arrays([pa.array(shingles(text, width, hashes).view(np.int64))], ["member"])
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for members in (m.as_py() for batch in batches for m in batch.column("members")):
+            yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(members, np.int64))], ["member"])
 
-    counts = (docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0).select("text").mapInArrow(members, "member bigint")
+    counts = (held.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0).select("members").mapInArrow(listed, "member bigint")
               .groupBy("member").count().where(F.col("count") > FREQUENT_SETS))
     found = counts.orderBy(F.desc("count"), "member").limit(FREQUENT_MOST).select("member").toArrow()
     members = np.sort(found.column("member").to_numpy().view(np.uint64))
@@ -207,25 +206,39 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     and empty texts have no shingles and link with nothing. Rows that repeat an id count as one
     document in the links, and each is returned. Rows without an id link with nothing. Other columns are ignored.
     """
-    frequent = docs.sparkSession.sparkContext.broadcast(frequent_members(docs, width))
     limit = small_limit(percent)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                part = batch.slice(start, 500)
+                members = [shingles(t.as_py(), width, hashes) for t in part.column("text")]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array([len(m) for m in members], pa.int64()),
+                     pa.array([bitmap(m) if len(m) else b"" for m in members], pa.binary()),
+                     pa.array([m.tobytes() for m in members], pa.binary())], ["doc_id", "n", "bits", "members"])
+
+    # The texts are read once; all later steps work on the stored sets.
+    every = settle(texts.mapInArrow(sets, "doc_id bigint, n bigint, bits binary, members binary"))
+    held = every.where("doc_id is not null and n > 0")
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_members(held))
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             firsts: dict[bytes, int] = {}
             found: list[list[np.ndarray]] = [[], [], [], []]
-            for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                members = shingles(text.as_py(), width, hashes)
+            for doc, stored in zip(batch.column("doc_id").to_pylist(), batch.column("members")):
+                members = np.frombuffer(stored.as_py(), np.uint64)
                 n = len(members)
                 # Of equal sets in a batch the first stands for all.
-                first = firsts.setdefault(members.tobytes(), doc) if n and doc is not None else doc
+                first = firsts.setdefault(stored.as_py(), doc)
                 listed, sizes = np.zeros(0, np.uint64), np.zeros(0, int)
                 if first != doc:
                     listed, sizes = np.array([first], np.int64).view(np.uint64), np.array([-1])
-                elif n and doc is not None:
+                else:
                     if n <= limit:
                         subsets = [(c, s) for c in subset_sizes(n, percent) for s in combinations(members.tolist(), c)]
                         listed = np.array([int.from_bytes(blake2b(np.array(s, np.uint64).tobytes(), digest_size=8).digest(), "little")
@@ -237,7 +250,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
                         prefix = np.concatenate([members[~late], members[late]])[:n - -(-percent * n // 100) + 1]
                         listed, sizes = (prefix, np.zeros(len(prefix), int)) if n > limit else (
                             np.concatenate([listed, prefix]), np.concatenate([sizes, np.zeros(len(prefix), int)]))
-                for column, values in zip(found, (listed, sizes, np.full(len(listed), doc or 0), np.full(len(listed), n))):
+                for column, values in zip(found, (listed, sizes, np.full(len(listed), doc), np.full(len(listed), n))):
                     column.append(values)
             if found[0]:
                 key, shared, doc, n = (np.concatenate(c) for c in found)
@@ -245,7 +258,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
                                                   pa.array(doc.astype(np.int64)), pa.array(n.astype(np.int32))],
                                                  ["key", "shared", "doc_id", "n"])
 
-    rows = texts.where("doc_id is not null").mapInArrow(keys, "key bigint, shared int, doc_id bigint, n int")
+    rows = held.select("doc_id", "members").mapInArrow(keys, "key bigint, shared int, doc_id bigint, n int")
     by_key = Window.partitionBy("key", "shared")
     # All sets with a common subset of the needed size are similar to the smallest of them, or to none there.
     needed = F.ceil(percent * (F.col("n") + F.col("first.n")) / (100.0 + percent) - 1e-9)
@@ -259,21 +272,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
                          .otherwise(F.xxhash64("members", "docs")).alias("other")).distinct())
     proven = met.where("not list").select("doc_id", "other")
     lists = met.where("list").select(F.col("other").alias("key"), "doc_id")
-    listed = lists.select(F.col("doc_id").alias("id")).distinct()
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                members = [shingles(t.as_py(), width, hashes) for t in part.column("text")]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array([bitmap(m) for m in members]), pa.array([m.tobytes() for m in members])],
-                    ["doc_id", "bits", "members"])
-
-    held = settle(texts.join(listed, F.col("doc_id") == F.col("id"), "left_semi")
-                  .mapInArrow(sets, "doc_id bigint, bits binary, members binary"))
-    sized = held.select("doc_id", (F.octet_length("members") / 8).cast("int").alias("n"), "bits")
+    sized = held.select("doc_id", "n", "bits")
 
     def maybe_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, found in grouped(batches, 3):
@@ -313,15 +312,9 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     large = similar_links(clusters, held.select("doc_id", "members"), percent)
     groups = components(proven.unionByName(large))
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in batches:
-            sizes = [len(shingles(t.as_py(), width, hashes)) for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64())], ["doc_id", "n_shingles"])
-
-    sizes = docs.select("doc_id", "text").mapInArrow(counted, f"doc_id {id_type}, n_shingles bigint")
-    return (sizes.join(groups, F.col("doc_id") == F.col("node"), "left")
-            .select("doc_id", "n_shingles", F.coalesce(F.col("component").cast(id_type), "doc_id").alias("component_id")))
+    return (every.select("doc_id", F.col("n").alias("n_shingles")).join(groups, F.col("doc_id") == F.col("node"), "left")
+            .select(F.col("doc_id").cast(id_type).alias("doc_id"), "n_shingles",
+                    F.coalesce("component", "doc_id").cast(id_type).alias("component_id")))
 
 
 def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

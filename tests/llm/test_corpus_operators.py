@@ -179,3 +179,22 @@ def test_classifiers_learn_held_out_labels(spark):
 def test_digest_is_base32_sha1(spark):
     row = spark.createDataFrame([("abc",)], "t string").select(warc.base32_sha1(F.col("t").cast("binary")).alias("d")).first()
     assert row.d == __import__("base64").b32encode(hashlib.sha1(b"abc").digest()).decode()
+
+
+def test_empty_tables_and_repeated_rows(spark):
+    """No operator needs rows, and none loses or adds any for rows that repeat."""
+    docs = spark.createDataFrame([(1, "one two three four five six " * 12, "a", 1), (1, "one two three four five six " * 12, "a", 1),
+                                  (None, None, None, None), (2, "", None, 2)], DOCS)
+    operators = (jaccard.similar_groups, substrings.without_repeats, quality.judged, mixing.mix_sources)
+    for operator in operators:
+        assert operator(docs).count() == 4
+        assert operator(docs.limit(0)).count() == 0
+    for operator in (jaccard.one_of_each_group, paragraphs.without_repeated_paragraphs, mixing.mixed_documents, quality.clean_documents):
+        assert operator(docs.limit(0)).count() == 0
+        assert operator(docs).columns == docs.columns
+    vectors = spark.createDataFrame([(0, None)], "vec_id bigint, embedding array<double>")
+    assert neighbours.nearest_neighbours(vectors, F.col("vec_id") % 100 == 0).count() == 0
+    folder = run_dir(spark, "warc-empty")
+    warc.write_archive(spark.createDataFrame([], "page_id bigint, url string, html string"), folder)
+    warc.write_index(spark, folder)
+    assert warc.read_captures(spark, folder).count() == 0

@@ -13,7 +13,9 @@ bitmaps differ never outnumber the members in which the sets differ, so this dro
 link. What passes forms small clusters, and each cluster counts shared members exactly
 by scanning the inverted lists of its own sets.
 
-Sets are held as 64-bit hashes of their shingles.
+Members are 64-bit hashes of shingles. To save disk, stored sets keep the upper 48 bits: only
+sets within a cluster are compared by them, where two of a thousand members each share one by
+chance in one of 10^8 pairs. Small sets, whose subsets meet across all documents, are kept whole.
 """
 
 from __future__ import annotations
@@ -66,6 +68,18 @@ def shingles(text: str | None, width: int, hashes: WordHashes) -> np.ndarray:
     return np.unique(out)
 
 
+def packed(members: np.ndarray) -> bytes:
+    """Sorted members in six bytes each."""
+    return members.view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def unpacked(stored: bytes) -> np.ndarray:
+    """Packed members, in the same order, with their lower bits zero."""
+    members = np.zeros((len(stored) // 6, 8), np.uint8)
+    members[:, 2:] = np.frombuffer(stored, np.uint8).reshape(-1, 6)
+    return members.view(np.uint64).ravel()
+
+
 def least_shared(a: int, b: int, percent: int) -> int:
     """How many members sets of these sizes share at least if they are similar."""
     return -(-percent * (a + b) // (100 + percent))
@@ -110,7 +124,7 @@ def frequent_members(held: DataFrame, sample_rows: int = 5_000) -> np.ndarray:
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for members in (m.as_py() for batch in batches for m in batch.column("members")):
-            yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(members, np.int64))], ["member"])
+            yield pa.RecordBatch.from_arrays([pa.array(unpacked(members).view(np.int64))], ["member"])
 
     counts = (held.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0).select("members").mapInArrow(listed, "member bigint")
               .groupBy("member").count().where(F.col("count") > FREQUENT_SETS))
@@ -169,11 +183,11 @@ def in_blocks(rows: DataFrame, key: str, item: str) -> DataFrame:
 def similar_links(clusters: DataFrame, held: DataFrame, percent: int) -> DataFrame:
     """Exact links within clusters: ``doc_id`` and ``other``, enough to connect all that similar sets connect.
 
-    ``clusters`` has ``node`` and ``component``; ``held`` has ``doc_id`` and ``members``, the hashes of its set.
+    ``clusters`` has ``node`` and ``component``; ``held`` has ``doc_id`` and ``members``, its packed set.
     """
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, found in grouped(batches, 3):
-            ids, members = [r[0] for r in found], [np.frombuffer(r[1], np.uint64) for r in found]
+            ids, members = [r[0] for r in found], [unpacked(r[1]) for r in found]
             n = np.array([len(m) for m in members])
             _, number = np.unique(np.concatenate(members), return_inverse=True)
             owner, order = np.repeat(np.arange(len(n)), n), np.argsort(number, kind="stable")
@@ -219,10 +233,12 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array([len(m) for m in members], pa.int64()),
                      pa.array([bitmap(m) if len(m) else b"" for m in members], pa.binary()),
-                     pa.array([m.tobytes() for m in members], pa.binary())], ["doc_id", "n", "bits", "members"])
+                     pa.array([packed(m) for m in members], pa.binary()),
+                     pa.array([m.tobytes() if len(m) <= limit else b"" for m in members], pa.binary())],
+                    ["doc_id", "n", "bits", "members", "small"])
 
     # The texts are read once; all later steps work on the stored sets.
-    every = settle(texts.mapInArrow(sets, "doc_id bigint, n bigint, bits binary, members binary"))
+    every = settle(texts.mapInArrow(sets, "doc_id bigint, n bigint, bits binary, members binary, small binary"))
     held = every.where("doc_id is not null and n > 0")
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_members(held))
 
@@ -230,17 +246,17 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         for batch in batches:
             firsts: dict[bytes, int] = {}
             found: list[list[np.ndarray]] = [[], [], [], []]
-            for doc, stored in zip(batch.column("doc_id").to_pylist(), batch.column("members")):
-                members = np.frombuffer(stored.as_py(), np.uint64)
+            for doc, stored, small in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "members", "small"))):
+                members = unpacked(stored)
                 n = len(members)
                 # Of equal sets in a batch the first stands for all.
-                first = firsts.setdefault(stored.as_py(), doc)
+                first = firsts.setdefault(small or stored, doc)
                 listed, sizes = np.zeros(0, np.uint64), np.zeros(0, int)
                 if first != doc:
                     listed, sizes = np.array([first], np.int64).view(np.uint64), np.array([-1])
                 else:
                     if n <= limit:
-                        subsets = [(c, s) for c in subset_sizes(n, percent) for s in combinations(members.tolist(), c)]
+                        subsets = [(c, s) for c in subset_sizes(n, percent) for s in combinations(np.frombuffer(small, np.uint64).tolist(), c)]
                         listed = np.array([int.from_bytes(blake2b(np.array(s, np.uint64).tobytes(), digest_size=8).digest(), "little")
                                            for _, s in subsets], np.uint64)
                         sizes = np.array([c for c, _ in subsets])
@@ -250,7 +266,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
                         prefix = np.concatenate([members[~late], members[late]])[:n - -(-percent * n // 100) + 1]
                         listed, sizes = (prefix, np.zeros(len(prefix), int)) if n > limit else (
                             np.concatenate([listed, prefix]), np.concatenate([sizes, np.zeros(len(prefix), int)]))
-                for column, values in zip(found, (listed, sizes, np.full(len(listed), doc), np.full(len(listed), n))):
+                for column, values in zip(found, (listed, sizes, np.full(len(listed), doc), np.where(sizes > 0, n, 0))):
                     column.append(values)
             if found[0]:
                 key, shared, doc, n = (np.concatenate(c) for c in found)
@@ -258,7 +274,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
                                                   pa.array(doc.astype(np.int64)), pa.array(n.astype(np.int32))],
                                                  ["key", "shared", "doc_id", "n"])
 
-    rows = held.select("doc_id", "members").mapInArrow(keys, "key bigint, shared int, doc_id bigint, n int")
+    rows = held.select("doc_id", "members", "small").mapInArrow(keys, "key bigint, shared int, doc_id bigint, n int")
     by_key = Window.partitionBy("key", "shared")
     # All sets with a common subset of the needed size are similar to the smallest of them, or to none there.
     needed = F.ceil(percent * (F.col("n") + F.col("first.n")) / (100.0 + percent) - 1e-9)

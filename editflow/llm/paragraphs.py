@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from editflow.llm.components import components
-from editflow.llm.jaccard import WordHashes, shingles, similar_links
+from editflow.llm.jaccard import WordHashes, packed, shingles, similar_links
 from editflow.llm.tables import settle
 
 
@@ -101,7 +101,7 @@ def repeated_paragraphs(docs: DataFrame, width: int = 5, percent: int = 80, leas
                 lines = [i for i in lines if i < len(split)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([doc.as_py()] * len(lines), pa.int64()), pa.array(lines, pa.int64()),
-                     pa.array([shingles(split[i], width, hashes).tobytes() for i in lines], pa.binary())], ["doc_id", "line", "members"])
+                     pa.array([packed(shingles(split[i], width, hashes)) for i in lines], pa.binary())], ["doc_id", "line", "members"])
 
     held = (texts.join(wanted, F.col("doc_id") == F.col("doc")).select("doc_id", "text", "lines")
             .mapInArrow(sets, "doc_id bigint, line bigint, members binary").select(place.alias("doc_id"), "members"))

@@ -59,9 +59,13 @@ def shingles(text: str | None, width: int, hashes: WordHashes) -> np.ndarray:
     words = (text or "").encode("utf-8", "replace").lower().split()
     if not words:
         return np.zeros(0, np.uint64)
-    hashed = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    width = min(width, len(words))
-    out = np.full(len(words) - width + 1, width, np.uint64)
+    return hashed_shingles(np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)), width)
+
+
+def hashed_shingles(hashed: np.ndarray, width: int) -> np.ndarray:
+    """The sorted hashes of the distinct shingles of one or more words, given by their hashes."""
+    width = min(width, len(hashed))
+    out = np.full(len(hashed) - width + 1, width, np.uint64)
     for i in range(width):
         out = (out ^ hashed[i:len(hashed) - width + 1 + i]) * MIXER
         out ^= out >> np.uint64(29)

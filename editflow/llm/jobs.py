@@ -73,5 +73,5 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Paragraphs that repeat one of an earlier document or line, and which one they repeat."""
+    """Paragraphs and passages that repeat earlier text, and where that text is."""
     return paragraphs.repeated_paragraphs(corpus_table(spark, folder, "documents"))

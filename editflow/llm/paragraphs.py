@@ -1,4 +1,7 @@
-"""Removal of paragraphs that repeat across documents, by MinHash banding.
+"""Removal of paragraphs and passages that repeat across documents.
+
+Whole paragraphs are compared by MinHash banding, which also finds near copies. Passages inside
+otherwise different paragraphs are found as exact runs of words (`passages`).
 
 Every line with enough words is a paragraph. Its shingles get a MinHash signature,
 cut into bands; paragraphs that agree in a band are candidates. The number of rows
@@ -14,17 +17,20 @@ few rows.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 from editflow.llm.components import components
-from editflow.llm.jaccard import WordHashes, packed, shingles, similar_links
-from editflow.llm.tables import settle
+from editflow.llm.jaccard import WordHashes, hashed_shingles, packed, similar_links
+from editflow.llm.passages import hashed_words, repeated_runs
+from editflow.llm.tables import WHITE_SPACE, WORD, settle
 
 
 def band_rows(similarity: float, signature: int, recall: float) -> int:
@@ -42,12 +48,36 @@ def signatures(members: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint64(32))).min(axis=0)
 
 
-def repeated_paragraphs(docs: DataFrame, width: int = 5, percent: int = 80, least_words: int = 20,
-                        signature: int = 48, recall: float = 0.995) -> DataFrame:
-    """The lines to remove: ``doc_id``, ``line`` (from 0), ``kept_doc_id`` and ``kept_line``, the paragraph they repeat.
+def paragraph_words(starts: np.ndarray, least_words: int) -> dict[int, tuple[int, int]]:
+    """The first word and the end of each line with enough words.
+
+    ``starts`` holds the number of words before each line and before the end.
+    """
+    counts = starts.tolist()
+    return {line: (first, end) for line, (first, end) in enumerate(zip(counts, counts[1:])) if end - first >= least_words}
 
-    Two paragraphs of at least ``least_words`` words link if they share ``percent`` of the
-    ``width``-word shingles of both. A line that repeats within one document is removed as well.
+
+def line_parts(text: str, starts: np.ndarray, first: int, end: int) -> Iterator[tuple[int, int, int]]:
+    """Where the words from ``first`` up to ``end`` lie: line, and first character and end within the line."""
+    lines = text.split("\n")
+    for line in range(int(np.searchsorted(starts, first, side="right")) - 1, int(np.searchsorted(starts, end))):
+        low, high = max(first - int(starts[line]), 0), min(end, int(starts[line + 1])) - int(starts[line])
+        if low == 0 and high == starts[line + 1] - starts[line]:
+            yield line, 0, len(lines[line])
+        else:
+            words = [m.span() for m in re.finditer(WORD, lines[line])]
+            yield line, words[low][0], words[high - 1][1]
+
+
+def repeated_paragraphs(docs: DataFrame, width: int = 5, percent: int = 80, least_words: int = 20,
+                        signature: int = 48, recall: float = 0.995, passage_words: int = 50) -> DataFrame:
+    """What to remove, a row for each line or part of one: ``doc_id``, ``line`` (from 0), ``start``, ``end``,
+    ``kept_doc_id`` and ``kept_line``, where the text that it repeats starts.
+
+    ``start`` and ``end`` count the characters of the line. Two paragraphs of at least ``least_words``
+    words link if they share ``percent`` of the ``width``-word shingles of both. Within any lines, runs of
+    ``passage_words`` words or more that were seen earlier are removed over their full length. What repeats
+    within one document is removed as well.
     Null and empty texts have no paragraphs. Ids are taken to be unique, so rows that repeat
     one lose the same lines; rows without an id are left alone. Other columns are ignored.
     """
@@ -61,10 +91,9 @@ def repeated_paragraphs(docs: DataFrame, width: int = 5, percent: int = 80, leas
             firsts: dict[bytes, tuple[int, int]] = {}
             keys, places, equal = [], [], []
             for doc, text in sorted(zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist())):
-                for i, line in enumerate(text.split("\n")):
-                    if line.count(" ") < least_words - 1 or len(line.split()) < least_words:
-                        continue
-                    members = shingles(line, width, hashes)
+                hashed, starts = hashed_words(text, hashes)
+                for i, (begin, end) in paragraph_words(starts, least_words).items():
+                    members = hashed_shingles(hashed[begin:end], width)
                     first = firsts.setdefault(members.tobytes(), (doc, i))
                     if first != (doc, i):
                         equal += [(*first, doc, i), (*first, *first)]
@@ -97,11 +126,13 @@ def repeated_paragraphs(docs: DataFrame, width: int = 5, percent: int = 80, leas
         hashes = WordHashes()
         for batch in batches:
             for doc, text, lines in zip(*(batch.column(c) for c in ("doc_id", "text", "lines"))):
-                split, lines = text.as_py().split("\n"), [i for i in lines.as_py()]
-                lines = [i for i in lines if i < len(split)]
+                hashed, starts = hashed_words(text.as_py(), hashes)
+                found = paragraph_words(starts, least_words)
+                lines = [i for i in lines.as_py() if i in found]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([doc.as_py()] * len(lines), pa.int64()), pa.array(lines, pa.int64()),
-                     pa.array([packed(shingles(split[i], width, hashes)) for i in lines], pa.binary())], ["doc_id", "line", "members"])
+                     pa.array([packed(hashed_shingles(hashed[slice(*found[i])], width)) for i in lines], pa.binary())],
+                    ["doc_id", "line", "members"])
 
     held = (texts.join(wanted, F.col("doc_id") == F.col("doc")).select("doc_id", "text", "lines")
             .mapInArrow(sets, "doc_id bigint, line bigint, members binary").select(place.alias("doc_id"), "members"))
@@ -109,23 +140,67 @@ def repeated_paragraphs(docs: DataFrame, width: int = 5, percent: int = 80, leas
     groups = settle(components(met.where("equal").select(F.col("id").alias("doc_id"), "other").unionByName(links))
                     .join(places, F.col("node") == F.col("id")).select("component", "doc_id", "line"))
     firsts = groups.groupBy("component").agg(F.min(F.struct("doc_id", "line")).alias("kept"))
-    return (groups.join(firsts, "component").where("doc_id != kept.doc_id or line != kept.line")
-            .select("doc_id", "line", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.line").alias("kept_line")))
+    copies = (groups.join(firsts, "component").where("doc_id != kept.doc_id or line != kept.line")
+              .select("doc_id", F.col("line").alias("first"), F.lit(None).cast("long").alias("end"),
+                      F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.line").alias("kept_line")))
+    found = (copies.unionByName(repeated_runs(texts, passage_words)).groupBy(F.col("doc_id").alias("doc"))
+             .agg(F.collect_list(F.struct("first", "end", "kept_doc_id", "kept_line")).alias("found")))
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            rows = []
+            for doc, text, found in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "found"))):
+                _, starts = hashed_words(text, hashes)
+                paragraphs, spans = paragraph_words(starts, least_words), []
+                for first, end, *kept in (f.values() for f in found):
+                    if end is None:  # a whole paragraph, by its line
+                        first, end = paragraphs.get(first, (0, 0))
+                    if first < end <= starts[-1]:
+                        spans.append((first, end, *kept))
+                merged: list[list[int]] = []
+                for first, end, *kept in sorted(spans):
+                    if merged and first <= merged[-1][1]:
+                        merged[-1][1] = max(merged[-1][1], end)
+                    else:
+                        merged.append([first, end, *kept])
+                rows += [(doc, *part, *kept) for first, end, *kept in merged for part in line_parts(text, starts, first, end)]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)],
+                                                 ["doc_id", "line", "start", "end", "kept_doc_id", "kept_line"])
+
+    return (texts.join(found, F.col("doc_id") == F.col("doc")).select("doc_id", "text", "found")
+            .mapInArrow(parts, "doc_id bigint, line bigint, start bigint, end bigint, kept_doc_id bigint, kept_line bigint"))
 
 
 def without_repeated_paragraphs(docs: DataFrame, **settings) -> DataFrame:
-    """``docs`` with repeated paragraphs removed from their texts, in the same columns.
+    """``docs`` with repeated paragraphs and passages removed from their texts, in the same columns.
 
-    ``n_chars``, where there is such a column, follows the new text. Every row stays, if with an
-    empty text.
+    A line that loses all its words goes with its line break. ``n_chars``, where there is such a
+    column, follows the new text. Every row stays, if with an empty text.
     """
     removed = (repeated_paragraphs(docs, **settings).groupBy(F.col("doc_id").alias("_id"))
-               .agg(F.collect_set("line").alias("_lines")))
+               .agg(F.sort_array(F.collect_set(F.struct("line", "start", "end"))).alias("_parts")))
     whole = docs.select(F.struct("*").alias("_doc")).join(removed, F.col("_doc.doc_id") == F.col("_id"), "left")
-    kept = F.filter(F.split("_doc.text", "\n"), lambda line, i: ~F.array_contains("_lines", i.cast("long")))
-    text = F.when(F.col("_lines").isNull(), F.col("_doc.text")).otherwise(F.array_join(kept, "\n"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = []
+            for text, parts in zip(batch.column("_text").to_pylist(), batch.column("_parts").to_pylist()):
+                if text is not None and parts:
+                    lines: list[str | None] = text.split("\n")
+                    for line, start, end in (p.values() for p in reversed(parts)):
+                        if line < len(lines) and lines[line] is not None:
+                            left = lines[line][:start] + lines[line][end:]
+                            lines[line] = left if left.strip(WHITE_SPACE) else None
+                    text = "\n".join(line for line in lines if line is not None)
+                texts.append(text)
+            yield pa.RecordBatch.from_arrays([batch.column("_doc"), pa.array(texts, pa.string())], ["_doc", "_text"])
+
+    rows = whole.select("_doc", F.col("_doc.text").alias("_text"), "_parts")
+    changed = rows.mapInArrow(cut, StructType([rows.schema["_doc"], rows.schema["_text"]]))
     columns = {c: F.col("_doc")[c] for c in docs.columns} | {"text": F.col("_text")}
     if "n_chars" in docs.columns:
-        columns["n_chars"] = F.when(F.col("_lines").isNull(), F.col("_doc.n_chars")).otherwise(
+        columns["n_chars"] = F.when(F.col("_text").eqNullSafe(F.col("_doc.text")), F.col("_doc.n_chars")).otherwise(
             F.char_length("_text")).cast(docs.schema["n_chars"].dataType)
-    return whole.withColumn("_text", text).select(*(c.alias(name) for name, c in columns.items()))
+    return changed.select(*(c.alias(name) for name, c in columns.items()))

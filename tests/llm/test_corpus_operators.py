@@ -9,7 +9,7 @@ from array import array
 import pytest
 from pyspark.sql import functions as F
 
-from editflow.llm import bpe, jaccard, mixing, neighbours, paragraphs, quality, quality_model, substrings, toxicity, warc
+from editflow.llm import bpe, jaccard, mixing, neighbours, paragraphs, passages, quality, quality_model, substrings, toxicity, warc
 from editflow.session import run_dir
 
 DOCS = "doc_id bigint, text string, source string, _doc int"
@@ -79,6 +79,48 @@ def test_repeated_paragraphs_keep_the_first(spark):
     assert removed
 
 
+def test_passages_repeat_inside_lines_and_across_line_breaks(spark):
+    def words(name, count):  # invented words, none of them twice
+        return [f"{name}{i}" for i in range(count)]
+
+    passage, short = words("shared", 60), words("short", 30)
+    wrapped = "\n".join(" ".join(passage[i:i + 12]) for i in range(0, 60, 12))
+    texts = {
+        1: " ".join(words("a", 200) + passage + words("b", 90)),
+        2: " ".join(words("c", 40) + passage + words("d", 30)) + "\nend",
+        3: "top\n\n" + wrapped + "\n\n" + " ".join(words("e", 25)),
+        4: "\t".join(short),
+        5: "\t".join(short) + "\n" + " ".join(words("f", 21)),
+        7: "again and " * 60,
+        8: " ".join(words("g", 30) + passage[:49]),
+    }
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string").repartition(3)
+    left = {r.doc_id: r.text for r in paragraphs.without_repeated_paragraphs(docs).collect()}
+    assert left[1] == texts[1] and left[4] == texts[4] and left[8] == texts[8]
+    assert left[2].split() == words("c", 40) + words("d", 30) + ["end"]
+    assert left[3] == "top\n\n\n" + " ".join(words("e", 25))
+    assert left[5] == " ".join(words("f", 21))
+    assert left[7].split() == ["again", "and"] * 25
+    kept = {(r.doc_id, r.kept_doc_id, r.kept_line) for r in paragraphs.repeated_paragraphs(docs).collect()}
+    assert kept == {(2, 1, 0), (3, 1, 0), (5, 4, 0), (7, 7, 0)}
+
+
+def test_repeated_runs_equal_brute_force(spark):
+    docs, texts = made_up_docs(spark, seed=8, count=120)
+    seen, expected = set(), set()
+    for i, text in sorted(texts.items()):
+        words = text.encode().lower().split()
+        for at in range(len(words) - 31):
+            run = tuple(words[at:at + 32])
+            if run in seen:
+                expected |= {(i, at + k) for k in range(32)}
+            seen.add(run)
+    found = passages.repeated_runs(docs.where("text is not null").select("doc_id", "text"), 32).collect()
+    same = {i for i, text in texts.items() if text.startswith("ab ab")}  # its first run stays
+    assert {(r.doc_id, w) for r in found for w in range(r.first, r.end) if r.doc_id not in same} == {
+        (i, w) for i, w in expected if i not in same} != set()
+
+
 def test_mix_meets_targets_and_repeats(spark):
     docs, texts = made_up_docs(spark, count=300)
     mix = mixing.mix_sources(docs).collect()

@@ -3,7 +3,8 @@
 Whole paragraphs are compared by MinHash banding, which also finds near copies. Passages inside
 otherwise different paragraphs are found as exact runs of words (`passages`).
 
-Every line with enough words is a paragraph. Its shingles get a MinHash signature,
+Every line with enough words is a paragraph, and so are neighbouring shorter lines together, up
+to a blank or longer line. A paragraph's shingles get a MinHash signature,
 cut into bands; paragraphs that agree in a band are candidates. The number of rows
 in a band is tuned for high recall at the wanted similarity. Candidates are then
 verified on their exact shingle sets, and verified links form clusters. The first
@@ -49,12 +50,23 @@ def signatures(members: np.ndarray, seeds: np.ndarray) -> np.ndarray:
 
 
 def paragraph_words(starts: np.ndarray, least_words: int) -> dict[int, tuple[int, int]]:
-    """The first word and the end of each line with enough words.
+    """The first word and the end of each paragraph with enough words, by the line it starts on.
 
     ``starts`` holds the number of words before each line and before the end.
     """
-    counts = starts.tolist()
-    return {line: (first, end) for line, (first, end) in enumerate(zip(counts, counts[1:])) if end - first >= least_words}
+    found, open_line, counts = {}, None, starts.tolist()
+    for line, (first, end) in enumerate(zip(counts, counts[1:])):
+        if 0 < end - first < least_words:
+            open_line = line if open_line is None else open_line
+            continue
+        if open_line is not None:
+            found[open_line] = counts[open_line], first
+            open_line = None
+        if end > first:
+            found[line] = first, end
+    if open_line is not None:
+        found[open_line] = counts[open_line], counts[-1]
+    return {line: (first, end) for line, (first, end) in found.items() if end - first >= least_words}
 
 
 def line_parts(text: str, starts: np.ndarray, first: int, end: int) -> Iterator[tuple[int, int, int]]:

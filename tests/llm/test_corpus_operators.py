@@ -91,6 +91,7 @@ def test_passages_repeat_inside_lines_and_across_line_breaks(spark):
         3: "top\n\n" + wrapped + "\n\n" + " ".join(words("e", 25)),
         4: "\t".join(short),
         5: "\t".join(short) + "\n" + " ".join(words("f", 21)),
+        6: "\n".join(" ".join(short[i:i + 10]) for i in range(0, 30, 10)),
         7: "again and " * 60,
         8: " ".join(words("g", 30) + passage[:49]),
     }
@@ -99,10 +100,10 @@ def test_passages_repeat_inside_lines_and_across_line_breaks(spark):
     assert left[1] == texts[1] and left[4] == texts[4] and left[8] == texts[8]
     assert left[2].split() == words("c", 40) + words("d", 30) + ["end"]
     assert left[3] == "top\n\n\n" + " ".join(words("e", 25))
-    assert left[5] == " ".join(words("f", 21))
+    assert left[5] == " ".join(words("f", 21)) and left[6] == ""
     assert left[7].split() == ["again", "and"] * 25
     kept = {(r.doc_id, r.kept_doc_id, r.kept_line) for r in paragraphs.repeated_paragraphs(docs).collect()}
-    assert kept == {(2, 1, 0), (3, 1, 0), (5, 4, 0), (7, 7, 0)}
+    assert kept == {(2, 1, 0), (3, 1, 0), (5, 4, 0), (6, 4, 0), (7, 7, 0)}
 
 
 def test_repeated_runs_equal_brute_force(spark):

@@ -29,6 +29,16 @@ NO_SEPARATORS = "[^|>]+"
 #: Phrases of notices that are not part of a page's text, in lower case.
 NOTICES = ("all rights reserved", "licensed under", "privacy policy", "cookie policy", "accept cookies",
            "terms of use", "terms of service", "enable javascript", "sign in", "log in", "sign up", "subscribe to")
+#: What stands around these phrases in a notice, as patterns.
+NOTICE_WORDS = (r"licensed under(?: \S+){0,6}? licen[cs]e", r"licensed under cc \S+", r"version [\d.]+", r"\d[\d.]*", "this work is",
+                "copyright", "cookies?", "this (?:web)?site uses", "by (?:using|continuing)", "you (?:agree|accept)",
+                "please", "here", "now", "to", "or", "our", "your", "continue", "register", "account",
+                "newsletter", "password", "contact(?: us)?", "home", "help", "about(?: us)?")
+
+
+def whole_words(patterns: tuple[str, ...]) -> str:
+    """A pattern for any of these where no letter or digit touches it."""
+    return rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(patterns)})(?![\p{{L}}\p{{N}}])"
 
 
 @dataclass(frozen=True)
@@ -58,7 +68,11 @@ def line_fails(line: Column, rules: LineRules) -> Column:
         (F.char_length(s) >= rules.separators)
         & ((F.char_length(s) > rules.punctuation_share * F.char_length(line))
            | (F.char_length(F.regexp_replace(s, NO_SEPARATORS, "")) >= rules.separators))))
-    notice = (F.char_length(line) <= rules.notice_chars) & F.lower(line).rlike("|".join(NOTICES))
+    # A phrase of a notice may stand in any sentence; in a notice little else does.
+    other = F.regexp_replace(F.lower(line), whole_words(NOTICE_WORDS + NOTICES) + r"|[\s\p{Punct}]+", "")
+    letters = F.regexp_replace(line, r"[\s\p{Punct}]+", "")
+    notice = ((F.char_length(line) <= rules.notice_chars) & F.lower(line).rlike(whole_words(NOTICES))
+              & (2 * F.char_length(other) < F.char_length(letters)))
     return by_signs | notice
 
 

@@ -144,6 +144,17 @@ def test_quality_measures_and_verdict(spark):
     assert found[3].n_repeat_words == 180 and found[2].n_words == 0 and found[5].cleaned == clean
 
 
+def test_only_notices_and_odd_signs_fail_a_line(spark):
+    clean = ["The new design includes a larger hall.", "They keep the old catalog in the library.", "She asked him to sign in at the front desk.",
+             "The privacy policy of the town was debated for years.", ""]
+    bad = ["All rights reserved.", "Copyright 2020. All rights reserved.", "This work is licensed under the GNU General Public License, version 3.",
+           "Licensed under CC BY-NC 4.0.", "Licensed under the Apache License, Version 2.0.", "Please sign in to continue", "Sign in or register",
+           "home | news | about | help", "so*** many### signs$$$", "BUY!! THIS!! NOW!!", "Chapter one ............ 12"]
+    lines = spark.createDataFrame([(line,) for line in clean + bad], "line string")
+    failed = [r.line for r in lines.where(quality.line_fails(F.col("line"), quality.LineRules())).collect()]
+    assert failed == bad
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs TOKENIZER_DIR")
 def test_encoding_equals_the_library(spark):
     tokenizers = pytest.importorskip("tokenizers")

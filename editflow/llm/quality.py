@@ -1,7 +1,7 @@
 """Line-first cleaning: drop bad lines, then reject documents that lost too much.
 
 Every line of a document is judged on its own by three rules: punctuation (too
-many signs for its letters), navigation (menus and tables, items between
+many signs other than normal punctuation), navigation (menus and tables, items between
 separators) and boilerplate (short licence, cookie or account notices). Lines
 that fail are removed. A document is rejected when the removed lines held too
 large a share of its text, or when the base measures already rule it out: too
@@ -22,8 +22,8 @@ from editflow.llm.tables import WORD
 
 #: Everything but the symbols that the base measures count.
 NO_SYMBOLS = r"[^#*$%&|<>]+"
-#: Everything but ASCII punctuation.
-NO_SIGNS = r"\P{Punct}+"
+#: Everything but ASCII signs. Quotation marks, brackets and sentence marks count as signs only in rows of equal ones.
+NO_SIGNS = r"""\P{Punct}+|(["'().,;:-])(?!\1{3})|(?<![!?])[!?](?![!?])"""
 #: Everything but the separators of menus, paths and tables.
 NO_SEPARATORS = "[^|>]+"
 #: Phrases of notices that are not part of a page's text, in lower case.
@@ -45,7 +45,7 @@ def whole_words(patterns: tuple[str, ...]) -> str:
 class LineRules:
     """Limits of the line rules and of the verdict.
 
-    ``punctuation_share``: most signs per character.
+    ``punctuation_share``: most signs per character, not counting normal punctuation.
     ``separators``: least number of separators that marks navigation.
     ``notice_chars``: longest line that counts as a notice.
     ``lost_share``: most of a document's characters that its removed lines may hold.

@@ -146,7 +146,8 @@ def test_quality_measures_and_verdict(spark):
 
 def test_only_notices_and_odd_signs_fail_a_line(spark):
     clean = ["The new design includes a larger hall.", "They keep the old catalog in the library.", "She asked him to sign in at the front desk.",
-             "The privacy policy of the town was debated for years.", ""]
+             "The privacy policy of the town was debated for years.", '"I don\'t know," he said. "Maybe we should wait."',
+             "By. Onlyou. Erou.", "'No!' - 'Yes?' - 'No...'", ""]
     bad = ["All rights reserved.", "Copyright 2020. All rights reserved.", "This work is licensed under the GNU General Public License, version 3.",
            "Licensed under CC BY-NC 4.0.", "Licensed under the Apache License, Version 2.0.", "Please sign in to continue", "Sign in or register",
            "home | news | about | help", "so*** many### signs$$$", "BUY!! THIS!! NOW!!", "Chapter one ............ 12"]

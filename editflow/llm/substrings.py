@@ -73,7 +73,10 @@ def blocks_of(text: np.ndarray, ends: np.ndarray, length: int) -> dict[str, np.n
     anchor = anchors[np.r_[0, new]]
     long, end = names[64], last + length - 64
     shape = ((last - first) << 8 | (anchor - first)).astype(np.uint64)
-    name = doubled(doubled(long[first], long[(first + end) // 2]), doubled(long[end], shape))
+    name = doubled(long[end], shape)
+    steps = -(-(2 * length - SHORT) // 64) - 1  # so many that the names leave no gap in the longest block
+    for i in range(steps):
+        name = doubled(long[first + (end - first) * i // steps], name)
     return {"first": first, "last": last, "anchor": anchor, "name": name.view(np.int64),
             "key": (short[anchor] >> np.uint64(20)).view(np.int64)}
 

@@ -6,6 +6,7 @@ import random
 import re
 from array import array
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,6 +66,21 @@ def test_repeated_strings_equal_brute_force(spark):
     assert found == expected and any(removed for _, removed, _ in expected.values())
 
 
+def test_every_byte_counts_in_a_block_name():
+    text, tried = np.random.default_rng(4).integers(97, 123, 20_000).astype(np.uint8), 0
+    ends = np.full(len(text), len(text))
+    blocks = substrings.blocks_of(text, ends, 128)
+    for first, last, name in zip(*(blocks[c].tolist() for c in ("first", "last", "name"))):
+        if last - first + 128 >= 222 and tried < 20:
+            changed = text.copy()
+            changed[first + 74] ^= 1
+            other = substrings.blocks_of(changed, ends, 128)
+            same = (other["first"] == first) & (other["last"] == last)
+            tried += int(same.sum())
+            assert name not in other["name"][same]
+    assert tried
+
+
 def test_repeated_paragraphs_keep_the_first(spark):
     docs, texts = made_up_docs(spark)
     removed = {(r.doc_id, r.line) for r in paragraphs.repeated_paragraphs(docs).collect()}

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from editflow.llm import bpe, jaccard, mixing, paragraphs, quality
 from editflow.llm.tables import corpus_table
@@ -38,9 +39,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, as little-endian 32-bit integers."""
+    """Token ids of each document, as little-endian 32-bit integers, and a digest of the text they decode to."""
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return bpe.round_trip(docs, file).select("doc_id", "n_tokens", "ids")
+    return bpe.round_trip(docs, file).select(
+        "doc_id", "n_tokens", "ids", F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 STAGES = [("quality rules", clean), ("near copies", drop_near_copies), ("repeated passages", drop_repeated_passages),

@@ -1,6 +1,7 @@
 """The corpus operators against brute force on small made-up rows."""
 
 import hashlib
+import json
 import os
 import random
 import re
@@ -10,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from editflow.llm import bpe, jaccard, mixing, neighbours, paragraphs, passages, quality, quality_model, substrings, toxicity, warc
 from editflow.session import run_dir
 
@@ -184,6 +186,14 @@ def test_encoding_equals_the_library(spark):
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_last_stage_shows_the_decoded_text(spark, tmp_path, monkeypatch):
+    vocabulary = {c: i for i, c in enumerate(bpe.byte_letters())}  # a made-up tokenizer without merges
+    (tmp_path / "word_bpe_49k.json").write_text(json.dumps({"model": {"vocab": vocabulary, "merges": []}}))
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    row = corpus_pipeline.encode(spark, spark.createDataFrame([(1, "ab")], "doc_id bigint, text string"), "").first()
+    assert row.n_tokens == 2 and row.decoded_sha256 == hashlib.sha256(b"a b").hexdigest()
+
+
 def test_lookahead_is_sufficient():
     letters = bpe.byte_letters()
     for seed in range(60):  # random merge lists, invented for the test

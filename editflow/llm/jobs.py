@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editflow.llm import bpe, jaccard, mixing, neighbours, paragraphs, quality, quality_model, substrings, toxicity, warc
+from editflow.llm import (bpe, importance, jaccard, mixing, neighbours, paragraphs, pieces, quality, quality_model, runs,
+                          substrings, toxicity, warc)
 from editflow.llm.tables import corpus_table
 from editflow.session import run_dir
 
@@ -75,3 +76,34 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Paragraphs and passages that repeat earlier text, and where that text is."""
     return paragraphs.repeated_paragraphs(corpus_table(spark, folder, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A draw of five percent of the documents, those whose n-grams resemble the benchmark's texts."""
+    drawn = importance.resampled(corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """Runs of repeating words in each text: how many, the strongest one, and digests of all of them
+    and of the text without their repetitions."""
+    listed = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    strongest = F.col("strongest")
+    return runs.repeated_runs(docs).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), strongest["start"].alias("start"),
+        strongest["length"].alias("length"), strongest["period"].alias("period"),
+        F.floor(F.lit(1000) * strongest["length"] / strongest["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(listed, lambda line: F.concat(line, F.lit("\n"))), "").cast("binary"), 256)
+        .alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"), "n_words")
+
+
+def encode_pieces(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
+    """Count of the SentencePiece ids of each document, and digests of the ids and of the text they decode to.
+
+    ``model_file`` defaults to ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
+    """
+    file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    coded = pieces.round_trip(corpus_table(spark, folder, "documents"), file)
+    return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

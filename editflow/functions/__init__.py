@@ -2,9 +2,8 @@
 
 from editflow.functions.classify import edit_type, is_true
 from editflow.functions.format import percent_text, report_lines, thousands
-from editflow.functions.json import (field_present, field_value, is_json_object,
-                                     is_single_json_value,
-                                     json_kind, typed_field)
+from editflow.functions.json import (field_values, inner_value, is_json_object, is_single_json_value,
+                                     json_kind, source_text, source_texts, typed_value)
 from editflow.functions.text import (BARE_PREFIX, DATA_PREFIX, bytes_start_with, frame_of,
                                      integer_text_value, is_integer_text, is_ip_address,
                                      is_ipv4, is_ipv6, utf8_text)
@@ -14,9 +13,9 @@ from editflow.functions.time import (day_of_seconds, epoch_millis_floor, floor_t
 
 __all__ = [
     "BARE_PREFIX", "DATA_PREFIX", "bytes_start_with", "day_of_seconds", "edit_type",
-    "epoch_millis_floor", "field_present", "field_value", "floor_to_hour", "floor_to_minute", "frame_of", "hour_of_seconds",
+    "epoch_millis_floor", "field_values", "floor_to_hour", "floor_to_minute", "frame_of", "hour_of_seconds",
     "integer_text_value", "is_integer_text", "is_ip_address", "is_ipv4", "is_ipv6",
-    "is_json_object", "is_single_json_value", "is_true", "json_kind", "percent_text",
-    "report_lines", "seconds_to_timestamp", "thousands", "to_timestamp_in_unit", "typed_field",
+    "inner_value", "is_json_object", "is_single_json_value", "is_true", "json_kind", "percent_text",
+    "report_lines", "seconds_to_timestamp", "source_text", "source_texts", "thousands", "to_timestamp_in_unit", "typed_value",
     "utf8_text",
 ]

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from editflow.functions.classify import edit_type
-from editflow.functions.json import field_value, typed_field
+from editflow.functions.json import inner_value, typed_value
 from editflow.operators.feed import with_checks
 from editflow.operators.ordered import with_previous
+from editflow.operators.parsing import parsed_field
 
 #: Columns of an event by name: the path of keys in the frame, and the type.
 EVENT_FIELDS = {
@@ -22,11 +23,11 @@ EVENT_FIELDS = {
 
 
 def _field(path: str, sql_type: str) -> Column:
-    *outer, name = path.split(".")
-    value = F.col("parsed")
-    for key in outer:
-        value = field_value(value, key)
-    return typed_field(value, name, sql_type)
+    name, *inner = path.split(".")
+    value = parsed_field(name)
+    for key in inner:
+        value = inner_value(value, key)
+    return typed_value(value, sql_type)
 
 
 def change_events(lines: DataFrame) -> DataFrame:
@@ -34,7 +35,8 @@ def change_events(lines: DataFrame) -> DataFrame:
 
     Lines without an event id all stay. They are spread over the tasks by their position.
     """
-    events = with_checks(lines).where("accepted").select(
+    names = tuple(dict.fromkeys(path.split(".")[0] for path, _ in EVENT_FIELDS.values()))
+    events = with_checks(lines, fields=names).where("accepted").select(
         "capture_id", "line_no", "received_at", *[_field(*f).alias(name) for name, f in EVENT_FIELDS.items()])
     alone = F.when(F.col("event_id").isNull(), F.struct("capture_id", "line_no"))
     copies = Window.partitionBy("event_id", alone).orderBy(F.col("received_at").asc_nulls_last(), "capture_id", "line_no")
@@ -43,15 +45,21 @@ def change_events(lines: DataFrame) -> DataFrame:
 
 
 def content_change(events: DataFrame) -> DataFrame:
-    """Per site and class: edits, bytes added and removed, and distinct pages, over edits and new pages."""
-    change = F.coalesce(F.col("new_length") - F.coalesce("old_length", F.lit(0)), F.lit(0))
+    """Per site and class: edits, bytes added and removed, and distinct pages, over edits and new pages.
+
+    Lengths are summed as decimals. A sum beyond 64 bits is null and leaves the other rows alone.
+    """
+    def length(name: str) -> Column:
+        return F.col(name).cast("decimal(20,0)")
+
+    change = F.coalesce(length("new_length") - F.coalesce(length("old_length"), F.lit(0)), F.lit(0))
     per_page = (events.where(F.col("type").isin("edit", "new"))
                 .groupBy("server_name", edit_type(F.col("bot")).alias("edit_type"), "title")
                 .agg(F.count(F.lit(1)).alias("edits"), F.sum(F.greatest(change, F.lit(0))).alias("added"),
                      F.sum(F.greatest(-change, F.lit(0))).alias("removed")))
     return (per_page.groupBy("server_name", "edit_type")
-            .agg(F.sum("edits").alias("edits"), F.sum("added").alias("bytes_added"),
-                 F.sum("removed").alias("bytes_removed"), F.count("title").alias("pages")))
+            .agg(F.sum("edits").alias("edits"), F.sum("added").try_cast("bigint").alias("bytes_added"),
+                 F.sum("removed").try_cast("bigint").alias("bytes_removed"), F.count("title").alias("pages")))
 
 
 def feed_outages(lines: DataFrame, limit_seconds: int = 30, slots_per_bucket: int = 1 << 12) -> DataFrame:

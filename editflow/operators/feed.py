@@ -10,14 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editflow.functions.classify import edit_type
-from editflow.functions.json import field_present, field_value, json_kind, starts_object
+from editflow.functions.json import json_kind, source_text, source_texts, starts_object, typed_value
 from editflow.functions.text import (BARE_PREFIX, DATA_PREFIX, bytes_start_with, frame_of,
                                      utf8_text)
 from editflow.functions.time import epoch_millis_floor, floor_to_hour
 from editflow.operators.joins import join_small
 from editflow.operators.ordered import segment_start, with_neighbours
-from editflow.operators.parsing import (PARSED, drop_parse_helpers, parse_json_once,
+from editflow.operators.parsing import (drop_parse_helpers, parse_json_once, parsed_field,
                                         single_json_value)
+from editflow.schemas import EDIT_FIELDS
 
 REQUIRED_KEYS = ("server_name", "title")
 # Lines per ordering bucket when walking a capture in line order.
@@ -60,7 +61,7 @@ def extract_frames(lines: DataFrame) -> DataFrame:
 def valid_json_frames(frames: DataFrame) -> DataFrame:
     """Keep frames that are exactly one JSON value, adding its ``kind``."""
     parsed = parse_json_once(frames, "frame")
-    return (parsed.where(single_json_value("frame"))
+    return (parsed.where(single_json_value())
             .select(*frames.columns, json_kind(F.col("frame")).alias("kind")))
 
 
@@ -68,74 +69,67 @@ def require_keys(frames: DataFrame, keys: tuple[str, ...] = REQUIRED_KEYS,
                  frame: str = "frame") -> DataFrame:
     """Keep frames that are one JSON object with every key at top level, whatever the
     keys' values (a key holding null counts as present)."""
-    parsed = parse_json_once(frames, frame)
-    present = single_json_value(frame) & starts_object(F.col(frame))
+    parsed = parse_json_once(frames, frame, keys)
+    present = single_json_value() & starts_object(F.col(frame))
     for key in keys:
-        present = present & field_present(F.col(PARSED), key)
+        present = present & parsed_field(key).isNotNull()
     return parsed.where(present).select(*frames.columns)
 
 
-def with_checks(lines: DataFrame, column: str = "line",
-                required: tuple[str, ...] = REQUIRED_KEYS) -> DataFrame:
+def with_checks(lines: DataFrame, column: str = "line", required: tuple[str, ...] = REQUIRED_KEYS,
+                fields: tuple[str, ...] = EDIT_FIELDS) -> DataFrame:
     """Add the producer's checks to each line.
 
-    Columns added: ``text``, ``frame``, ``parsed`` (the frame as a variant, parsed
-    once per line), ``accepted`` and ``reason`` (the first failed check, null
-    when accepted).
+    Columns added: ``text``, ``frame``, ``parsed`` (the frame's top-level ``fields`` as
+    variants, parsed once per line), ``accepted`` and ``reason`` (the first failed
+    check, null when accepted). ``fields`` must hold the ``required`` keys.
     """
-    framed = parse_json_once(with_frames(lines, column), "frame")
-    parsed = F.col(PARSED)
+    framed = parse_json_once(with_frames(lines, column), "frame", fields)
     frame = F.col("frame")
     has_keys = F.lit(True)
     for key in required:
-        has_keys = has_keys & field_present(parsed, key)
+        has_keys = has_keys & parsed_field(key).isNotNull()
     reason = (F.when(F.col("text").isNull(), "not_utf8")
               .when(F.length("text") == 0, "blank")
               .when(frame.isNull(), "not_frame")
-              .when(~single_json_value("frame"), "bad_json")
+              .when(~single_json_value(), "bad_json")
               .when(~starts_object(frame), "not_object")
               .when(~has_keys, "missing_key"))
     return (drop_parse_helpers(framed.withColumn("reason", reason))
             .withColumn("accepted", F.col("reason").isNull()))
 
 
-def payload_of(parsed: Column) -> Column:
-    """The producer's payload: five fields holding the frame's values unchanged in JSON type.
+def payload_of(frame: Column) -> Column:
+    """The producer's payload: five fields holding the frame's values as the frame writes them.
 
     An absent key gives JSON null, except ``bot``, which gives ``false``; a key
-    holding null keeps its null.
+    holding null keeps its null. Needs the ``parsed`` fields beside the frame.
     """
-    def field(name: str) -> Column:
-        return field_value(parsed, name)
+    sources = source_texts(frame, EDIT_FIELDS)
+    parts = []
+    for name in EDIT_FIELDS:
+        absent = F.lit("false" if name == "bot" else "null")
+        parts += [F.lit(f'{"," if parts else "{"}"{name}":'),
+                  F.coalesce(source_text(parsed_field(name), sources[name]), absent)]
+    return F.concat(*parts, F.lit("}"))
 
-    payload = F.struct(
-        field("server_name").alias("server_name"),
-        field("title").alias("title"),
-        F.coalesce(field("bot"), F.parse_json(F.lit("false"))).alias("bot"),
-        field("user").alias("user"),
-        field("timestamp").alias("timestamp"),
-    )
-    return F.to_json(payload, {"ignoreNullFields": "false"})
 
-
-def bot_literal_true(parsed: Column) -> Column:
-    """Whether the top-level ``bot`` holds the JSON literal true (not "true", not 1)."""
-    bot = field_value(parsed, "bot")
-    return (F.coalesce(F.schema_of_variant(bot) == "BOOLEAN", F.lit(False))
-            & F.coalesce(F.variant_get(bot, "$", "boolean"), F.lit(False)))
+def bot_literal_true() -> Column:
+    """Whether the parsed ``bot`` holds the JSON literal true (not "true", not 1)."""
+    return F.coalesce(typed_value(parsed_field("bot"), "boolean"), F.lit(False))
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every line with the producer's checks and, for accepted lines, ``edit_type``."""
     return with_checks(lines).withColumn(
-        "edit_type", F.when(F.col("accepted"), edit_type(bot_literal_true(F.col("parsed")))))
+        "edit_type", F.when(F.col("accepted"), edit_type(bot_literal_true())))
 
 
 def accept_lines(lines: DataFrame) -> DataFrame:
     """The lines the producer accepts, each with its JSON ``payload`` and the line's
     ``edit_type`` (Bot only for the JSON literal true under ``bot``)."""
     return (classify_lines(lines).where(F.col("accepted"))
-            .withColumn("payload", payload_of(F.col("parsed"))))
+            .withColumn("payload", payload_of(F.col("frame"))))
 
 
 def reject_lines(lines: DataFrame) -> DataFrame:
@@ -190,8 +184,7 @@ def receive_lag(lines: DataFrame) -> DataFrame:
     """Lag between an accepted event's own time (epoch seconds) and the receipt of its
     line, per capture and UTC hour of receipt."""
     checked = with_checks(lines).where(F.col("accepted"))
-    ts = field_value(F.col("parsed"), "timestamp")
-    seconds = F.when(F.schema_of_variant(ts) == "BIGINT", F.variant_get(ts, "$", "bigint"))
+    seconds = typed_value(parsed_field("timestamp"), "bigint")
     lag = F.try_subtract(epoch_millis_floor(F.col("received_at")), F.try_multiply(seconds, F.lit(1000)))
     return (checked.withColumn("seconds", seconds).where(F.col("seconds").isNotNull())
             .withColumn("lag_ms", lag)
@@ -243,8 +236,9 @@ def multi_line_runs(lines: DataFrame, bucket_lines: int = LINE_BUCKET) -> DataFr
                .agg(F.count(F.lit(1)).alias("lines"),
                     F.array_sort(F.collect_list(F.struct("line_no", "frame"))).alias("parts")))
     joined = F.array_join(F.transform("parts", lambda p: p["frame"]), "\n")
-    parsed = parse_json_once(grouped.withColumn("joined", joined), "joined")
-    recovers = (single_json_value("joined") & starts_object(F.col("joined"))
-                & field_present(F.col(PARSED), "server_name") & field_present(F.col(PARSED), "title"))
+    parsed = parse_json_once(grouped.withColumn("joined", joined), "joined", REQUIRED_KEYS)
+    recovers = single_json_value() & starts_object(F.col("joined"))
+    for key in REQUIRED_KEYS:
+        recovers = recovers & parsed_field(key).isNotNull()
     return parsed.select("capture_id", F.col("run_start").alias("first_line_no"), "lines",
                          recovers.alias("recovers"))

@@ -8,30 +8,36 @@ step: filters and projections above it read the parsed value as a column.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from editflow.functions.json import is_single_json_value, wrapped_length
+from editflow.functions.json import field_values, is_single_json_value
 
 PARSED = "parsed"
-_ONE = "_json_one"
-_TWO = "_json_two"
+_VALID = "_json_valid"
 
 
-def parse_json_once(df: DataFrame, text: str, name: str = PARSED) -> DataFrame:
-    """Add ``name``: the text parsed as a variant (null when it does not parse), with
-    the two wrapped-array lengths that ``single_json_value`` needs."""
-    step = F.struct(F.try_parse_json(text).alias(name),
-                    wrapped_length(F.col(text)).alias(_ONE),
-                    wrapped_length(F.col(text), extra=True).alias(_TWO))
-    return df.select("*", F.inline(F.array(step)))
+def parse_json_once(df: DataFrame, text: str, fields: Sequence[str] = ()) -> DataFrame:
+    """Add what ``single_json_value`` needs and, with ``fields``, ``parsed``: a struct of those
+    top-level fields as variants. The text is read once for each of the two."""
+    step = [is_single_json_value(F.col(text)).alias(_VALID)]
+    if fields:
+        step.append(field_values(F.col(text), fields).alias(PARSED))
+    return df.select("*", F.inline(F.array(F.struct(*step))))
 
 
-def single_json_value(text: str, name: str = PARSED) -> Column:
+def single_json_value() -> Column:
     """After ``parse_json_once``: whether the text is exactly one JSON value."""
-    return is_single_json_value(F.col(text), F.col(name), F.col(_ONE), F.col(_TWO))
+    return F.col(_VALID)
+
+
+def parsed_field(name: str) -> Column:
+    """After ``parse_json_once``: a top-level field as a variant, null when the key is absent."""
+    return F.col(PARSED)[name]
 
 
 def drop_parse_helpers(df: DataFrame) -> DataFrame:
-    """Drop the helper columns ``parse_json_once`` adds, keeping the parsed value."""
-    return df.drop(_ONE, _TWO)
+    """Drop the helper column ``parse_json_once`` adds, keeping the parsed fields."""
+    return df.drop(_VALID)

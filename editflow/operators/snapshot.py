@@ -68,11 +68,13 @@ def _per_key(state: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("fields"),
                  F.count_if(value.isNull()).alias("bad_values"),
                  F.coalesce(F.max(F.when(F.col("field") == BOT, value)), F.lit(0)).alias("b"),
-                 F.coalesce(F.max(F.when(F.col("field") == HUMAN, value)), F.lit(0)).alias("h")))
+                 F.coalesce(F.max(F.when(F.col("field") == HUMAN, value)), F.lit(0)).alias("h"))
+            # A total that 64 bits can't hold is as bad as a value that is no integer.
+            .withColumn("bad_values", F.col("bad_values") + F.try_add("b", "h").isNull().cast("int")))
 
 
 def status_of(fields, bad_values):
-    """waiting for an empty hash, error when a value is not an integer, else ready."""
+    """waiting for an empty hash, error when a value or the total is no 64-bit integer, else ready."""
     return (F.when(fields == 0, "waiting").when(bad_values > 0, "error").otherwise("ready"))
 
 
@@ -89,6 +91,14 @@ def report_rows(state: DataFrame) -> DataFrame:
     return lines.select("key", "status", *[F.when(ready, F.col(c)).alias(c) for c in figures])
 
 
+def report_of(state: DataFrame, key: str) -> DataFrame:
+    """The dashboard row of one hash; one whose status is waiting when the hash has no fields yet."""
+    wanted = state.sparkSession.range(1).select(F.lit(key).alias("key"))
+    found = report_rows(state.where(F.col("key") == key))
+    return (wanted.join(F.broadcast(found), "key", "left")  # one row at most
+            .withColumn("status", F.coalesce("status", F.lit("waiting"))))
+
+
 DEFAULT_SENTENCE = ("So far {total} edits have been counted in total, {human} by humans and "
                     "{bot} by bots; these are cumulative figures since counting began.")
 
@@ -97,12 +107,12 @@ def summary_sentences(state: DataFrame, template: str = DEFAULT_SENTENCE) -> Dat
     """One row per hash key: total, human and bot counts and the summary sentence.
 
     ``template`` names ``{total}``, ``{human}`` and ``{bot}``; the sentence and the
-    counts are null when a value of the hash is not an integer.
+    counts are null when a value of the hash, or the total, is not a 64-bit integer.
     """
     per_key = _per_key(state)
     ok = per_key.bad_values == 0
     fmt = template.replace("%", "%%").format(total="%1$d", human="%2$d", bot="%3$d")
-    total = F.col("b") + F.col("h")
+    total = F.try_add("b", "h")
     return per_key.select(
         "key",
         F.when(ok, total).alias("total"), F.when(ok, F.col("h")).alias("human"),
@@ -112,11 +122,14 @@ def summary_sentences(state: DataFrame, template: str = DEFAULT_SENTENCE) -> Dat
 
 def breakdown(state: DataFrame, highlight: str = BOT) -> DataFrame:
     """Every field of every hash whose values are all integers: count, share of the
-    hash total (null when the total is 0) and whether it is the highlighted slice."""
-    valid_keys = _per_key(state).where(F.col("bad_values") == 0).select("key")
-    counts = (state.join(valid_keys, "key", "left_semi")
-              .select("key", "field", integer_text_value(F.col("value")).alias("count")))
-    totals = counts.groupBy("key").agg(F.sum("count").alias("_total"))
+    hash total (null when the total is 0) and whether it is the highlighted slice.
+
+    Totals are decimals, so counts near the limits of 64 bits have right shares too.
+    """
+    counts = state.select("key", "field", integer_text_value(F.col("value")).alias("count"))
+    totals = (counts.groupBy("key")
+              .agg(F.sum(F.col("count").cast("decimal(20,0)")).alias("_total"), F.count_if(F.col("count").isNull()).alias("_bad"))
+              .where(F.col("_bad") == 0).select("key", F.col("_total").cast("double").alias("_total")))
     return (join_small(counts, totals, "key")
             .select("key", "field", "count",
                     F.when(F.col("_total") != 0, F.col("count") / F.col("_total")).alias("share"),

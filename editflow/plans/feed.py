@@ -9,10 +9,11 @@ from editflow.operators import events
 from editflow.operators import feed as ops
 from editflow.operators.metrics import count_by_type
 from editflow.session import run_dir
+from editflow.sources.feed import write_capture_text
 from editflow.sources.snapshot_store import SnapshotStore
 from editflow.sources.tables import read_table, stream_landed_table
-from editflow.operators.snapshot import encode_counts, report_rows
-from editflow.streaming.jobs import run_feed_ingest
+from editflow.operators.snapshot import encode_counts, report_of
+from editflow.streaming.jobs import run_feed_ingest, run_text_ingest
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "feed_lines", balance=True)
@@ -41,6 +42,13 @@ def feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path).select("capture_id", "line_no", "payload")
 
 
+def landed_text_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted payloads of captures landed as plain text files, which a checkpointed stream reads."""
+    run = run_dir(spark, "landed_text_ingest")
+    write_capture_text(_lines(spark, folder), f"{run}/captures")
+    return spark.read.parquet(run_text_ingest(spark, f"{run}/captures", run)).select("capture_id", "payload")
+
+
 def ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Dropped lines with the first check each fails, written to a quarantine table."""
     path = run_dir(spark, "ingest_rejects") + "/quarantine"
@@ -54,7 +62,7 @@ def feed_to_report(spark: SparkSession, folder: str) -> DataFrame:
     counts = count_by_type(ops.accept_lines(_lines(spark, folder)).select("edit_type"))
     store = SnapshotStore(spark, run_dir(spark, "feed_to_report") + "/store")
     store.set_fields(encode_counts(counts, "edit_counts", always_set=("Bot", "Human")), batch_id=0)
-    return report_rows(store.read_hash("edit_counts")).drop("key", "status")
+    return report_of(store.read_hash("edit_counts"), "edit_counts").drop("key", "status")
 
 
 def ingest_funnel(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,7 +110,7 @@ def feed_pipeline_report(spark: SparkSession, folder: str) -> DataFrame:
 
     store = run_feed_pipeline(stream_landed_table(spark, folder, "feed_lines"),
                               run_dir(spark, "feed_pipeline_report"))
-    return report_rows(store.read_hash("edit_counts"))
+    return report_of(store.read_hash("edit_counts"), "edit_counts")
 
 
 def change_event_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editflow.operators import topic as ops
+from editflow.operators.metrics import report_from_counts
 from editflow.operators.records import typed_edits
-from editflow.operators.snapshot import decode_counts, report_rows
+from editflow.operators.snapshot import decode_counts, report_of
 from editflow.session import run_dir
 from editflow.sources.tables import read_table, stream_landed_table
 from editflow.streaming import jobs
@@ -66,6 +67,11 @@ def batch_count_history(spark: SparkSession, folder: str) -> DataFrame:
     return read_history(spark, f"{run}/history")
 
 
+def batch_report_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard's figures after every micro-batch of the count stream."""
+    return report_from_counts(batch_count_history(spark, folder), keys=["batch_id"])
+
+
 def stream_snapshot_publish(spark: SparkSession, folder: str) -> DataFrame:
     """The snapshot store's final state after the count stream."""
     store = jobs.run_topic_counts(_stream(spark, folder), run_dir(spark, "stream_snapshot_publish"))
@@ -75,7 +81,7 @@ def stream_snapshot_publish(spark: SparkSession, folder: str) -> DataFrame:
 def topic_to_report(spark: SparkSession, folder: str) -> DataFrame:
     """The dashboard row derived from hash ``edit_counts`` after the count stream."""
     store = jobs.run_topic_counts(_stream(spark, folder), run_dir(spark, "topic_to_report"))
-    return report_rows(store.read_hash(MAIN_HASH))
+    return report_of(store.read_hash(MAIN_HASH), MAIN_HASH)
 
 
 def stream_server_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,9 +98,8 @@ def stream_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_dedup_edits(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct payload once, with the least broker time among its copies."""
-    run = run_dir(spark, "stream_dedup_edits")
-    jobs.read_first_copies(spark, jobs.run_first_copies(_stream(spark, folder), run)).write.parquet(f"{run}/payloads")
-    return spark.read.parquet(f"{run}/payloads")
+    payloads = jobs.run_distinct_payloads(_stream(spark, folder), run_dir(spark, "stream_dedup_edits"))
+    return payloads.current().select("value", "first_time")
 
 
 def stream_late_drop_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """The snapshot store: hashes of counts (key, field, value as decimal text).
 
 Writers set fields and never increment them, so a replayed batch leaves the
-store as it was. Each set becomes a new complete version of the store, and the
-store keeps a log of field writes with the snapshot log's columns.
+store as it was. Each set becomes a new version of the store, which writes only the
+buckets of the hashes it changes, and the store keeps a log of field writes with the
+snapshot log's columns.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ class SnapshotStore:
         return self.table.current()
 
     def read_hash(self, key: str) -> DataFrame:
-        """All fields of one hash; a missing key gives no rows."""
-        return self.current().where(F.col("key") == key)
+        """All fields of one hash, from its own bucket; a missing key gives no rows."""
+        return self.table.rows_of(key)
 
     def set_fields(self, fields: DataFrame, batch_id: int) -> int:
         """Set ``fields`` (key, field, value) as one write batch; other fields are kept.
@@ -42,8 +43,7 @@ class SnapshotStore:
         partitions of 8 billion rows).
         """
         fields = fields.select("key", "field", "value")
-        existing = self.table._files.all_versions()
-        version = (existing[-1] if existing else 0) + 1
+        version = self.table.next_version()
         stamp = int(time.time() * 1_000_000)
         rows = (fields
                 .select("key", "field", "value",

@@ -10,16 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from editflow.functions.time import event_seconds, hour_of_seconds, seconds_to_timestamp
-from editflow.operators.feed import accept_lines
+from editflow.operators.feed import accept_lines, drop_blank_lines
 from editflow.operators.metrics import count_by_type
 from editflow.operators.records import typed_edits
 from editflow.schemas import TOPIC_RECORDS
+from editflow.sources.feed import capture_of, feed_line_scan
 from editflow.sources.snapshot_store import SnapshotStore
 from editflow.sources.versioned import VersionedTable
-from editflow.sources.tables import MAX_FILE_AGE
+from editflow.sources.tables import LANDED_FILES_PER_TRIGGER, MAX_FILE_AGE
 from editflow.streaming.counts import MAIN_HASH, CountPublisher, start_counts, topic_label_counts
 from editflow.streaming.tables import append_to_files, await_query, session_setting, upsert_stream
 
@@ -86,6 +87,22 @@ def run_feed_pipeline(lines: DataFrame, run: str, key: str = MAIN_HASH,
     return run_topic_counts(messages, run, key=key, timeout=timeout)
 
 
+def run_text_ingest(spark: SparkSession, landing: str, run: str, max_files_per_trigger: int = LANDED_FILES_PER_TRIGGER,
+                    timeout: float = DEFAULT_TIMEOUT) -> str:
+    """Validate the lines of landed text files and append the accepted payloads to ``<run>/payloads``.
+
+    Each row has the ``capture_id`` that the file's path names, the payload as JSON text, and
+    as UTF-8 bytes (``value``). Files are tracked in the checkpoint: new ones are picked up as
+    they land, and a restart neither loses nor repeats one.
+    """
+    lines = feed_line_scan(spark, landing, streaming=True, max_files_per_trigger=max_files_per_trigger)
+    payloads = (accept_lines(drop_blank_lines(lines).withColumn("capture_id", capture_of(F.col("file"))))
+                .select("capture_id", "payload", F.col("payload").cast("binary").alias("value")))
+    path = f"{run}/payloads"
+    await_query(append_to_files(payloads, path, f"{run}/checkpoints/text_ingest"), timeout)
+    return path
+
+
 def publish_payloads(lines: DataFrame, servers: str, topic: str, checkpoint: str,
                      processing_time: str = "10 seconds"):
     """Start validating landed feed lines and publishing the accepted payloads to the
@@ -112,58 +129,65 @@ def run_archive(records: DataFrame, run: str, timeout: float = DEFAULT_TIMEOUT)
     return f"{run}/archive"
 
 
-FIRST_COPIES = StructType([StructField("value", TOPIC_RECORDS["value"].dataType),
-                           StructField("first_time", TimestampType()),
-                           StructField("is_new", BooleanType()),
-                           StructField("batch_id", LongType())])
+PAYLOAD_TABLE = StructType([StructField("digest", StringType()),
+                            StructField("value", TOPIC_RECORDS["value"].dataType),
+                            StructField("first_time", TimestampType()),
+                            StructField("batch_id", LongType())])
 
 
-def run_first_copies(records: DataFrame, run: str, timeout: float = DEFAULT_TIMEOUT) -> str:
-    """Keep every distinct non-empty payload with the least broker time among its copies.
+class PayloadPublisher:
+    """``foreachBatch`` sink that keeps one row per distinct payload in ``table``, with the least
+    broker time among its copies, and passes each payload on once.
 
-    A stateful aggregate per payload keeps the least broker time and the batch
-    time (``current_timestamp``, fixed for a micro-batch and on its replay) at
-    which that least copy arrived. A batch writes, into its own partition of the
-    output, only payloads whose least copy arrived in that batch: payloads new in
-    the batch, and the rare payload whose earlier-stamped copy arrives after a
-    later-stamped one. ``is_new`` marks the former: a consumer that follows these rows gets
-    each payload once, the others only lower a time. Later copies are never written. Reading the output
-    keeps the least time per payload, so the result does not depend on how the
-    stream was split into batches, and a replayed batch replaces its own rows.
+    What is new is told by the stored rows alone, found by the payload's digest. A row keeps
+    the batch that brought it, so a replayed batch passes the same payloads on again, into
+    the same partition of ``passed_on``. A copy that was stamped earlier but read later only
+    lowers the stored time.
     """
-    firsts = (records.where(F.octet_length("value") > 0)
-              .select("value", "timestamp", F.current_timestamp().alias("_seen"))
-              .groupBy("value")
-              .agg(F.min("timestamp").alias("first_time"),
-                   F.min_by("_seen", "timestamp").alias("_least_seen"),
-                    F.min("_seen").alias("_first_seen"),
-                   F.max("_seen").alias("_last_seen")))
-    query = (firsts.writeStream.outputMode("update")
-             .foreachBatch(ImprovedKeysPublisher(f"{run}/first_copies"))
-             .option("checkpointLocation", f"{run}/checkpoints/first_copies")
-             .trigger(availableNow=True).start())
-    await_query(query, timeout)
-    return f"{run}/first_copies"
 
-
-class ImprovedKeysPublisher:
-    """``foreachBatch`` sink writing the keys whose least copy arrived in this batch."""
-
-    def __init__(self, path: str):
-        self.path = path
+    def __init__(self, table: VersionedTable, passed_on: str):
+        self.table = table
+        self.passed_on = passed_on
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = (batch.where((F.col("_least_seen") == F.col("_last_seen")) | (F.col("_first_seen") == F.col("_last_seen")))
-                 .select("value", "first_time", (F.col("_first_seen") == F.col("_last_seen")).alias("is_new")))
-        (fresh.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.path))
-
-
-def read_first_copies(spark: SparkSession, path: str) -> DataFrame:
-    """The deduplicated payloads: one row per distinct value with its least broker time."""
-    return (spark.read.schema(FIRST_COPIES).parquet(path)
-            .groupBy("value").agg(F.min("first_time").alias("first_time")))
+        firsts = (batch.where(F.octet_length("value") > 0).groupBy("value").agg(F.min("timestamp").alias("first_time"))
+                  .withColumn("digest", F.sha2("value", 256)).persist())
+        try:
+            stored = self.table.rows_like(firsts).select(
+                "digest", F.col("first_time").alias("stored_time"), F.col("batch_id").alias("stored_batch"))
+            both = firsts.join(stored, "digest", "left")
+            is_new = F.col("stored_batch").isNull() | (F.col("stored_batch") == batch_id)
+            lower = F.col("stored_time").isNull() | (F.col("first_time") < F.col("stored_time"))
+            changed = both.where(is_new | lower).select(
+                "digest", "value", F.least("first_time", "stored_time").alias("first_time"),
+                F.coalesce("stored_batch", F.lit(batch_id)).cast("bigint").alias("batch_id")).persist()
+            try:
+                (changed.where(F.col("batch_id") == batch_id).select("value", "first_time", "batch_id")
+                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy("batch_id").parquet(self.passed_on))
+                self.table.upsert(changed)
+            finally:
+                changed.unpersist()
+        finally:
+            firsts.unpersist()
+
+
+def run_distinct_payloads(records: DataFrame, run: str, buckets: int = 32,
+                          timeout: float = DEFAULT_TIMEOUT) -> VersionedTable:
+    """Keep every distinct non-empty payload once, with the least broker time among its copies.
+
+    Returns the table of payloads, which holds one row for each after every batch. Newly met
+    payloads also go to ``<run>/passed_on``, each once, for consumers that follow the stream.
+    ``buckets`` should give buckets of some hundred MB: a batch reads the digests of all
+    stored payloads in those it touches, but writes only its own new rows.
+    """
+    table = VersionedTable(records.sparkSession, f"{run}/payload_table", PAYLOAD_TABLE, ["digest"],
+                           buckets=buckets, append_new=True)
+    query = (records.select("value", "timestamp").writeStream
+             .foreachBatch(PayloadPublisher(table, f"{run}/passed_on"))
+             .option("checkpointLocation", f"{run}/checkpoints/payloads").trigger(availableNow=True).start())
+    await_query(query, timeout)
+    return table
 
 
 HOURLY = StructType([StructField("window_start", TimestampType()),

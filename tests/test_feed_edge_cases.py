@@ -106,9 +106,34 @@ def test_no_python_udf_in_acceptance_plan(lines):
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_parse_happens_once_per_line(lines):
-    plan = accept_lines(lines).select("edit_type")._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("parseJson") == 1, plan
+def test_each_line_is_read_twice_at_most(lines):
+    """Once for the check that it is one JSON value, and once for its fields."""
+    def reads(df):
+        return df._jdf.queryExecution().executedPlan().toString().count("from_json(")
+
+    frames = extract_frames(lines)
+    assert (reads(accept_lines(lines).select("edit_type")), reads(valid_json_frames(frames))) == (2, 1)
+
+
+def test_payload_keeps_values_as_written(spark):
+    frame = (r'{"server_name":"s\\\"é\/","bot":true,"user":"half \ud83d","timestamp":12345678901234567890123456789012345678901,'
+             r'"title":"\\u0041 -5 \\","x":[1.0,{"y":"}"}]}')
+    odd = '{"server_name":-1.50e+400,"title":["1",2,{"a":"b 7"}],"bot":"true","user":null,"timestamp":"5"}'
+    lines = spark.createDataFrame([(1, i, None, bytearray(f"data: {t}".encode())) for i, t in enumerate([frame, odd])],
+                                  "capture_id bigint, line_no bigint, received_at timestamp, line binary")
+    first, second = (r.payload for r in accept_lines(lines).orderBy("line_no").collect())
+    assert first == (r'{"server_name":"s\\\"é\/","title":"\\u0041 -5 \\","bot":true,"user":"half \ud83d",'
+                     r'"timestamp":12345678901234567890123456789012345678901}')
+    assert second == odd
+
+
+def test_repeated_keys_count_with_their_last_value(spark):
+    from editflow.operators.records import decode_edits, with_decode_outcome
+    values = ['{"bot":true,"bot":true}', '{"bot":true,"title":"a","bot":false,"title":"b"}', '{"title":{"a":1,"a":2},"bot":true}']
+    records = spark.createDataFrame([(0, i, bytearray(v.encode())) for i, v in enumerate(values)],
+                                    "partition int, offset bigint, value binary")
+    assert [(r.bot, r.title) for r in decode_edits(records).orderBy("offset").collect()] == [(True, None), (False, "b"), (True, None)]
+    assert {r.outcome for r in with_decode_outcome(records).collect()} == {"bot_true", "bot_false"}
 
 
 def test_text_feed_scan_splits_on_lf_crlf_and_cr(spark, tmp_path):

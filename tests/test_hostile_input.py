@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from editflow.functions.text import is_integer_text, is_ipv4
 from editflow.functions.time import day_of_seconds, hour_of_seconds, seconds_to_timestamp, to_timestamp_in_unit
-from editflow.operators.snapshot import bad_values, report_rows, summary_sentences
+from editflow.operators.events import content_change
+from editflow.operators.metrics import report_from_counts
+from editflow.operators.snapshot import bad_values, breakdown, report_of, report_rows, summary_sentences
 from editflow.plans.feed import ingest_rejects
 from editflow.schemas import TABLES
 from editflow.session import run_dir
@@ -70,3 +72,39 @@ def test_bad_snapshot_values_are_found(spark):
               .withColumns({"batch_id": F.col("write_id"), "written_at": F.timestamp_seconds("write_id")}))
     assert sorted((r.write_id, r.value, r.is_current) for r in bad_values(writes).collect()) == [
         (2, "many", False), (4, "1.5", True)]
+
+
+def test_one_huge_hash_affects_only_its_own_row(spark):
+    """Made-up hashes: one whose counts fit 64 bits while their total does not, and a small one."""
+    most = (1 << 63) - 1
+    rows = [("huge", "Bot", str(most)), ("huge", "Human", "1"), ("small", "Bot", "1"), ("small", "Human", "3")]
+    state = spark.createDataFrame(rows, "key string, field string, value string")
+    report = {r.key: r for r in report_rows(state).collect()}
+    assert report["huge"].status == "error" and report["huge"].total_count is None
+    assert (report["small"].status, report["small"].total_count, report["small"].bot_percent) == ("ready", 4, 25.0)
+    sentences = {r.key: r for r in summary_sentences(state).collect()}
+    assert sentences["huge"].sentence is None and sentences["small"].total == 4
+    shares = {(r.key, r.field): r.share for r in breakdown(state).collect()}
+    assert shares == {("huge", "Bot"): 1.0, ("huge", "Human"): 2.0**-63, ("small", "Bot"): 0.25, ("small", "Human"): 0.75}
+
+
+def test_one_huge_page_affects_only_its_own_site(spark):
+    most = (1 << 63) - 1
+    rows = [("a", "edit", True, "T", -5, most), ("a", "edit", True, "U", 5, 1), ("b", "new", None, "T", None, 7)]
+    events = spark.createDataFrame(rows, "server_name string, type string, bot boolean, title string, old_length bigint, new_length bigint")
+    assert sorted((r.server_name, r.bytes_added, r.bytes_removed, r.pages) for r in content_change(events).collect()) == [
+        ("a", None, 4, 2), ("b", 7, 0, 1)]
+
+
+def test_a_hash_without_fields_is_waiting(spark):
+    state = spark.createDataFrame([("k", "Bot", "1")], "key string, field string, value string")
+    assert report_of(state, "k").first().status == "ready"
+    row = report_of(state, "other").first()
+    assert (row.key, row.status, row.total_count) == ("other", "waiting", None)
+
+
+def test_report_of_every_batch(spark):
+    counts = spark.createDataFrame([(0, "Human", 2), (1, "Human", 3), (1, "Bot", 1)], "batch_id bigint, edit_type string, count bigint")
+    rows = {r.batch_id: r for r in report_from_counts(counts, keys=["batch_id"]).collect()}
+    assert (rows[0].bot_count, rows[0].total_line) == (0, "Total Edits Processed: 2")
+    assert (rows[1].bot_percent, rows[1].human_line) == (25.0, "Human Edits: 3 (75.0%)")

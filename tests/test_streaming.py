@@ -125,7 +125,7 @@ def test_dedup_and_hourly_match_batch(spark, topic, files):
     landing = os.path.join(run, "landing")
     _release(files, landing)
     stream = stream_table(spark, landing, "topic_records", max_files_per_trigger=1)
-    firsts = jobs.read_first_copies(spark, jobs.run_first_copies(stream, run))
+    firsts = jobs.run_distinct_payloads(stream, run).current().select("value", "first_time")
     expected = topic.where(F.octet_length("value") > 0).groupBy("value").agg(F.min("timestamp").alias("first_time"))
     assert firsts.exceptAll(expected).count() == 0 and expected.exceptAll(firsts).count() == 0
 
@@ -208,3 +208,91 @@ def test_feed_ingest_resumes_without_loss_or_repeats(spark, sf0001):
     assert 0 < first < expected
     assert out.count() == expected
     assert out.select("capture_id", "line_no").distinct().count() == expected
+
+
+def _bytes_under(path):
+    return sum(os.path.getsize(os.path.join(folder, name)) for folder, _, names in os.walk(path) for name in names)
+
+
+def test_an_upsert_writes_only_what_changes(spark):
+    from editflow.schemas import SNAPSHOT
+    from editflow.sources.versioned import VersionedTable
+
+    root = tempfile.mkdtemp(prefix="run-")
+    table = VersionedTable(spark, root, SNAPSHOT, ["key", "field"], keep=2)
+    rows = spark.range(40_000).select(
+        F.concat(F.lit("site"), F.col("id") % 4000).alias("key"), (F.col("id") / 4000).cast("int").cast("string").alias("field"),
+        F.sha2(F.col("id").cast("string"), 256).alias("value"), F.col("id").alias("write_id"),
+        F.lit(0).cast("bigint").alias("batch_id"), F.timestamp_seconds("id").alias("written_at"))
+    table.upsert(rows)
+    whole = _bytes_under(table.version_path(1))
+    change = rows.where("key = 'site7' and field = '3'").withColumn("value", F.lit("new"))
+    table.upsert(change)
+    assert _bytes_under(table.version_path(2)) < whole / 16
+    assert table.current().count() == 40_000
+    assert {r.field: r.value for r in table.rows_of("site7").collect()}["3"] == "new"
+    opened = {os.path.dirname(f) for f in table.rows_of("site7").inputFiles()}
+    assert len(opened) == 1 and table.rows_of("site7").count() == 10 and table.rows_of(None).count() == 0
+    for n in range(4):
+        table.upsert(change.withColumn("value", F.lit(str(n))))
+    assert len(os.listdir(os.path.join(root, "manifests"))) <= 2 * 2  # each with its checksum file
+    assert _bytes_under(os.path.join(root, "data")) < 1.4 * whole
+    reopened = VersionedTable(spark, root, SNAPSHOT, ["key", "field"], buckets=5)
+    reopened.upsert(change.withColumn("value", F.lit("last")))
+    assert reopened.current().where("value = 'last'").count() == 1 and reopened.current().count() == 40_000
+
+
+def test_payload_table_has_one_row_per_payload_after_every_batch(spark):
+    """Made-up messages: later batches bring copies, one of them stamped earlier, and a replay."""
+    run = tempfile.mkdtemp(prefix="run-")
+    table = jobs.VersionedTable(spark, f"{run}/t", jobs.PAYLOAD_TABLE, ["digest"], append_new=True)
+    publish = jobs.PayloadPublisher(table, f"{run}/passed_on")
+
+    def batch(*rows):
+        return (spark.createDataFrame(rows, "value string, at bigint")
+                .select(F.col("value").cast("binary").alias("value"), F.timestamp_seconds("at").alias("timestamp")))
+
+    def stored():
+        return sorted((bytes(r.value).decode(), r.at) for r in table.current().select("value", F.unix_seconds("first_time").alias("at")).collect())
+
+    publish(batch(("a", 5), ("b", 6), ("a", 7), ("", 1), (None, 1)), 0)
+    assert stored() == [("a", 5), ("b", 6)]
+    for _ in range(2):  # the second time as after a failure
+        publish(batch(("a", 3), ("b", 9), ("c", 4)), 1)
+        assert stored() == [("a", 3), ("b", 6), ("c", 4)]
+    publish(batch(("c", 4)), 2)
+    passed = [(bytes(r.value).decode(), r.batch_id) for r in spark.read.parquet(f"{run}/passed_on").collect()]
+    assert sorted(passed) == [("a", 0), ("b", 0), ("c", 1)]
+
+
+def test_text_captures_are_read_once_across_a_restart(spark):
+    """Made-up captures with all three line ends; one file lands after the first stop."""
+    run = tempfile.mkdtemp(prefix="run-")
+    good = b'data: {"server_name":"s","title":"%d","bot":true}'
+
+    def land(capture, name, data):
+        os.makedirs(f"{run}/landing/capture_id={capture}", exist_ok=True)
+        with open(f"{run}/landing/capture_id={capture}/{name}", "wb") as file:
+            file.write(data)
+
+    def drain():
+        path = jobs.run_text_ingest(spark, f"{run}/landing", run, max_files_per_trigger=1)
+        return sorted((r.capture_id, r.title) for r in spark.read.parquet(path).select(
+            "capture_id", F.get_json_object("payload", "$.title").alias("title")).collect())
+
+    land(1, "a.txt", b"\r\n".join([good % 1, b":ok", good % 2]) + b"\r\n" + good % 2 + b"\r" + good % 3 + b"\n\xff\n")
+    land(2, "a.txt", b"event: message\n\n" + good % 4)
+    expected = [(1, "1"), (1, "2"), (1, "2"), (1, "3"), (2, "4")]
+    assert drain() == expected == drain()
+    land(1, "b.txt", good % 5 + b"\n")
+    assert drain() == sorted([*expected, (1, "5")])
+
+
+def test_text_ingest_equals_table_ingest(spark, sf0001):
+    from editflow.plans import feed
+
+    ends = F.col("line").cast("string").rlike(r"[\r\n](?s).")
+    broken = read_table(spark, sf0001, "feed_lines").where(ends).select("capture_id").distinct()
+    once = feed.feed_ingest(spark, sf0001).join(broken, "capture_id", "left_anti").select("capture_id", "payload")
+    text = feed.landed_text_ingest(spark, sf0001).join(broken, "capture_id", "left_anti").select("capture_id", "payload")
+    assert once.exceptAll(text).count() == text.exceptAll(once).count() == 0 < text.count()

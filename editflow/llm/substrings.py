@@ -14,14 +14,14 @@ Positions with a unique name leave at once. Two rounds need sorting:
    bytes, among the blocks of that name.
 
 Equal blocks within a batch of documents are settled before the shuffle, so a text with
-very many copies sends few rows, and names with very many blocks are split by string.
+very many copies sends few rows. Where very many different blocks share a name, each of
+their strings is sent by its own hash, so the work grows with the blocks alone.
 """
 
 from __future__ import annotations
 
-import hashlib
-import zlib
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +34,7 @@ from editflow.llm.tables import settle
 SHORT = 24  # bytes of an anchor's name
 POSITION_BITS = 28
 CHUNK_BYTES = 1 << 20
-#: Most blocks of one anchor name that a task compares at once.
+#: Most different blocks of one anchor name that go to one task as a whole.
 GROUP_BLOCKS = 5_000
 LETTERS = np.random.default_rng(20260101).integers(0, 1 << 63, 256, dtype=np.uint64)
 
@@ -85,7 +85,7 @@ def document_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndar
     """Documents in chunks of about a megabyte, ids beside texts, in order of ids within a chunk."""
     for batch in batches:
         ids, texts, size = [], [], 0
-        for n, (doc, text) in enumerate(zip(batch.column("doc_id"), batch.column("text")), 1):
+        for n, (doc, text) in enumerate(zip(batch.column("id"), batch.column("text")), 1):
             data = (text.as_py() or "").encode("utf-8", "replace")
             ids.append(doc.as_py())
             texts.append(data)
@@ -96,6 +96,11 @@ def document_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndar
                 ids, texts, size = [], [], 0
 
 
+def texts_by_id(docs: DataFrame) -> DataFrame:
+    """The texts that have an id. All joins take this same frame, so that Spark shuffles the texts only once."""
+    return docs.select(F.col("doc_id").cast("long").alias("id"), "text").where("id is not null")
+
+
 def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     """Where strings of ``length`` bytes start that also start earlier: ``doc_id``, ``first``, ``last``.
 
@@ -122,13 +127,14 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
                 [pa.array(found["key"]), pa.array(found["name"]), pa.array(ids[doc]), pa.array(place), pa.array(again)],
                 ["key", "name", "doc_id", "place", "again"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
+    texts = texts_by_id(docs)
     rows = texts.mapInArrow(blocks, "key bigint, name bigint, doc_id bigint, place bigint, again boolean")
     same_key = Window.partitionBy("key")
     nth = F.row_number().over(Window.partitionBy("key", "name").orderBy("doc_id", "place"))
     # Blocks known to repeat need no sorting: a key of their own for each spreads them.
     spread = F.when(F.col("again"), F.xxhash64("doc_id", "place")).otherwise(F.col("key"))
-    marked = (rows.withColumn("key", spread).withColumn("nth", nth)
+    # One shuffle by key serves both windows.
+    marked = (rows.withColumn("key", spread).repartition("key").withColumn("nth", nth)
               .withColumns({"kinds": F.count_if((F.col("nth") == 1) & ~F.col("again")).over(same_key)})
               .where((F.col("nth") > 1) | F.col("again") | (F.col("kinds") > 1)))
     marked = settle(marked.select("doc_id", "place", "key", "kinds",
@@ -138,32 +144,37 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
                                            (first + F.shiftright("place", 8).bitwiseAND(255)).alias("last"))
 
     # The other blocks fetch their bytes.
-    open_blocks = (marked.where("not repeats").groupBy("doc_id")
+    open_blocks = (marked.where("not repeats").groupBy(F.col("doc_id").alias("id"))
                    .agg(F.collect_list(F.struct("place", "key", "kinds")).alias("blocks")))
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, text, found in zip(*(batch.column(c) for c in ("doc_id", "text", "blocks"))):
+            for doc, text, found in zip(*(batch.column(c) for c in ("id", "text", "blocks"))):
                 doc, data, found = doc.as_py(), text.as_py().encode("utf-8", "replace"), found.as_py()
-                rows = [(b["key"], part, doc, b["place"] >> 16,
-                         data[b["place"] >> 16:(b["place"] >> 16) + (b["place"] >> 8 & 255) + length], parts)
-                        for b in found for parts in (-(-b["kinds"] // GROUP_BLOCKS),) for part in range(parts)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)],
-                                                 ["key", "part", "doc_id", "first", "data", "parts"])
+                rows = []
+                for b in found:
+                    first = b["place"] >> 16
+                    block = data[first:first + (b["place"] >> 8 & 255) + length]
+                    if b["kinds"] <= GROUP_BLOCKS:
+                        rows.append((b["key"], doc, first, block))
+                        continue
+                    for i in range(len(block) - length + 1):
+                        string = block[i:i + length]
+                        rows.append((int.from_bytes(blake2b(string, digest_size=8).digest(), signed=True), doc, first + i, string))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["key", "doc_id", "first", "data"])
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, seen = None, set()
         for batch in batches:
             found = []
-            for key, part, doc, first, data, parts in zip(*(c.to_pylist() for c in batch.columns)):
-                if (key, part) != group:
-                    group, seen = (key, part), set()
+            for key, doc, first, data in zip(*(c.to_pylist() for c in batch.columns)):
+                if key != group:
+                    group, seen = key, set()
                 start = None
                 for i in range(len(data) - length + 1):
                     string = data[i:i + length]
                     repeats = string in seen
-                    if not repeats and (parts == 1 or zlib.crc32(string) % parts == part):
-                        seen.add(string)
+                    seen.add(string)
                     if repeats and start is None:
                         start = i
                     if start is not None and not repeats:
@@ -174,10 +185,9 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["doc_id", "first", "last"])
 
-    order = ["key", "part", "doc_id", "first"]
-    partly = (texts.join(open_blocks, "doc_id").select("doc_id", "text", "blocks")
-              .mapInArrow(contexts, "key bigint, part bigint, doc_id bigint, first bigint, data binary, parts bigint")
-              .repartition("key", "part").sortWithinPartitions(*order)
+    partly = (texts.join(open_blocks, "id").select("id", "text", "blocks")
+              .mapInArrow(contexts, "key bigint, doc_id bigint, first bigint, data binary")
+              .repartition("key").sortWithinPartitions("key", "doc_id", "first")
               .mapInArrow(compared, "doc_id bigint, first bigint, last bigint"))
     return whole.unionByName(partly)
 
@@ -211,10 +221,16 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
                 size += len(data)
                 if size >= 4 * CHUNK_BYTES or n == batch.num_rows:
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column("doc_id").slice(start, len(rows)), *(pa.array(c) for c in zip(*rows))],
+                        [batch.column("id").slice(start, len(rows)), *(pa.array(c) for c in zip(*rows))],
                         ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
                     start, size, rows = n, 0, []
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return (docs.select("doc_id", "text").join(spans, F.col("doc_id") == F.col("id"), "left").select("doc_id", "text", "spans")
-            .mapInArrow(cut, f"doc_id {id_type}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"))
+    def without_spans(texts: DataFrame) -> DataFrame:
+        id_type = texts.schema["id"].dataType.simpleString()
+        return texts.select("id", "text", "spans").mapInArrow(
+            cut, f"doc_id {id_type}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+
+    known = without_spans(texts_by_id(docs).join(spans, "id", "left"))
+    nameless = (docs.where(F.col("doc_id").cast("long").isNull())
+                .select(F.col("doc_id").alias("id"), "text", F.lit(None).cast(spans.schema["spans"].dataType).alias("spans")))
+    return known.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType)).unionByName(without_spans(nameless))

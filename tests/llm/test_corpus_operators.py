@@ -53,7 +53,9 @@ def test_jaccard_groups_equal_brute_force(spark):
         assert found == {i: (len(sets[i]), group[i]) for i in sets}
 
 
-def test_repeated_strings_equal_brute_force(spark):
+@pytest.mark.parametrize("group_blocks", [substrings.GROUP_BLOCKS, 1])
+def test_repeated_strings_equal_brute_force(spark, monkeypatch, group_blocks):
+    monkeypatch.setattr(substrings, "GROUP_BLOCKS", group_blocks)
     docs, texts = made_up_docs(spark)
     seen, expected = set(), {}
     for i, text in sorted(texts.items()):

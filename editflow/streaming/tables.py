@@ -13,13 +13,16 @@ from editflow.sources.versioned import VersionedTable
 
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Hold a session setting while a stream starts; the stream keeps it, the session gets its old value back."""
-    previous = spark.conf.get(name)
+    """Hold a session setting while a stream or query starts, which keeps it; the session gets its old value back."""
+    previous = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, previous)
+        if previous is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, previous)
 
 
 def _trigger(writer, available_now: bool, processing_time: str | None):

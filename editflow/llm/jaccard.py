@@ -64,12 +64,16 @@ def shingles(text: str | None, width: int, hashes: WordHashes) -> np.ndarray:
 
 def hashed_shingles(hashed: np.ndarray, width: int) -> np.ndarray:
     """The sorted hashes of the distinct shingles of one or more words, given by their hashes."""
-    width = min(width, len(hashed))
+    return np.unique(rolled_shingles(hashed, min(width, len(hashed))))
+
+
+def rolled_shingles(hashed: np.ndarray, width: int) -> np.ndarray:
+    """The hash of the shingle that starts at each word."""
     out = np.full(len(hashed) - width + 1, width, np.uint64)
     for i in range(width):
         out = (out ^ hashed[i:len(hashed) - width + 1 + i]) * MIXER
         out ^= out >> np.uint64(29)
-    return np.unique(out)
+    return out
 
 
 def packed(members: np.ndarray) -> bytes:

@@ -29,10 +29,13 @@ from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 from editflow.llm.components import components
-from editflow.llm.jaccard import WordHashes, hashed_shingles, packed, similar_links
+from editflow.llm.jaccard import WordHashes, hashed_shingles, packed, rolled_shingles, similar_links
 from editflow.llm.passages import hashed_words, repeated_runs
 from editflow.llm.tables import WHITE_SPACE, WORD, settle
 
+#: Shingles that are hashed under all seeds at once.
+PIECE = 1 << 13
+
 
 def band_rows(similarity: float, signature: int, recall: float) -> int:
     """The most rows a band may have so that this share of similar pairs agrees in some band."""
@@ -43,10 +46,26 @@ def band_rows(similarity: float, signature: int, recall: float) -> int:
     return rows
 
 
-def signatures(members: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """The smallest hash of a set's members under each seed."""
-    mixed = (members[:, None] ^ seeds) * np.uint64(0xD6E8FEB86659FD93)
-    return (mixed ^ (mixed >> np.uint64(32))).min(axis=0)
+def signatures(hashed: np.ndarray, paragraphs: list[tuple[int, int]], width: int, seeds: np.ndarray) -> np.ndarray:
+    """The smallest hash of each paragraph's shingles under each seed, one row for a paragraph.
+
+    ``hashed`` holds the words' hashes, and ``paragraphs`` where each starts and ends, with ``width`` words
+    at least. Shingles are hashed ``PIECE`` at a time, however long a paragraph is.
+    """
+    shingles = rolled_shingles(hashed, width)
+    least = np.full((len(paragraphs), len(seeds)), np.iinfo(np.uint64).max, np.uint64)
+    pieces = [(n, at, min(at + PIECE, end - width + 1)) for n, (begin, end) in enumerate(paragraphs)
+              for at in range(begin, end - width + 1, PIECE)]
+    while pieces:
+        taken = max(1, int(np.searchsorted(np.cumsum([end - begin for _, begin, end in pieces]), PIECE, side="right")))
+        owners, begins, ends = np.array(pieces[:taken]).T
+        mixed = np.concatenate([shingles[begin:end] for _, begin, end in pieces[:taken]])[:, None] ^ seeds
+        mixed *= np.uint64(0xD6E8FEB86659FD93)
+        mixed ^= mixed >> np.uint64(32)
+        sizes = ends - begins
+        np.minimum.at(least, owners, np.minimum.reduceat(mixed, np.cumsum(sizes) - sizes, axis=0))
+        pieces = pieces[taken:]
+    return least
 
 
 def paragraph_words(starts: np.ndarray, least_words: int) -> dict[int, tuple[int, int]]:
@@ -93,6 +112,8 @@ def repeated_paragraphs(docs: DataFrame, width: int = 5, percent: int = 80, leas
     Null and empty texts have no paragraphs. Ids are taken to be unique, so rows that repeat
     one lose the same lines; rows without an id are left alone. Other columns are ignored.
     """
+    if least_words < width:
+        raise ValueError("a paragraph needs the words of one shingle at least")
     rows = band_rows(percent / 100, signature, recall)
     seeds = np.random.default_rng(11).integers(0, 1 << 63, signature // rows * rows, dtype=np.uint64)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
@@ -104,18 +125,20 @@ def repeated_paragraphs(docs: DataFrame, width: int = 5, percent: int = 80, leas
             keys, places, equal = [], [], []
             for doc, text in sorted(zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist())):
                 hashed, starts = hashed_words(text, hashes)
+                new = []
                 for i, (begin, end) in paragraph_words(starts, least_words).items():
-                    members = hashed_shingles(hashed[begin:end], width)
-                    first = firsts.setdefault(members.tobytes(), (doc, i))
+                    first = firsts.setdefault(hashed[begin:end].tobytes(), (doc, i))
                     if first != (doc, i):
                         equal += [(*first, doc, i), (*first, *first)]
                     else:
-                        least = signatures(members, seeds).reshape(-1, rows)
-                        keys.append(np.bitwise_xor.reduce(least * np.arange(1, 2 * rows, 2, dtype=np.uint64), axis=1))
+                        new.append((begin, end))
                         places.append((doc, i))
+                if new:
+                    least = signatures(hashed, new, width, seeds).reshape(-1, rows)
+                    keys.append(np.bitwise_xor.reduce(least * np.arange(1, 2 * rows, 2, dtype=np.uint64), axis=1))
             if keys:
-                n, place = len(keys[0]), np.array(places, np.int64)
-                yield band_batch(np.tile(np.arange(n), len(keys)), np.concatenate(keys).view(np.int64), *np.repeat(place, n, axis=0).T)
+                n, place = len(seeds) // rows, np.array(places, np.int64)
+                yield band_batch(np.tile(np.arange(n), len(places)), np.concatenate(keys).view(np.int64), *np.repeat(place, n, axis=0).T)
             if equal:  # a bucket of its own for the first paragraph and its copies
                 first_doc, first_line, doc, line = np.array(sorted(set(equal)), np.int64).T
                 yield band_batch(-1 - first_line, first_doc, doc, line)

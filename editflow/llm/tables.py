@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from editflow.session import ensure_checkpoint_dir
 from editflow.sources.tables import table_path
+from editflow.streaming.tables import session_setting
 
 #: A word is a run of characters other than the six ASCII white space characters.
 WORD = r"[^\x20\x09-\x0D]+"
+#: Spark's setting (since 4.1) that removes a query's shuffle files when it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -20,7 +23,9 @@ def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def settle(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it from there on.
 
-    Later steps neither recompute it nor depend on the executors that made it.
+    Later steps neither recompute it nor depend on the executors that made it, so the files
+    that its shuffles left on them are removed at once.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    with session_setting(df.sparkSession, SHUFFLE_CLEANUP, "true"):
+        return df.select("*").checkpoint()

@@ -14,8 +14,7 @@ def build_session(master: str | None = None, app_name: str = "editflow",
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at run
     time, and skewed join partitions are split. Streaming state lives in
-    RocksDB, so large state (the payload dedup keeps every distinct payload)
-    spills to local disk instead of the executor heap, with snapshots in the
+    RocksDB, so large state spills to local disk instead of the executor heap, with snapshots in the
     checkpoint. Checkpointed intermediate tables are removed once nothing
     refers to them. The session time zone is UTC, although every job computes its
     hour and day boundaries from epoch numbers and so does not depend on it.

@@ -156,8 +156,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 12_000,
 
     Vocabulary, vectors and network are fitted on at most ``sample_rows`` labelled documents
     that are not held out; a quarter of them sets the temperature. What reaches the
-    driver is bounded by these parameters. Without labels of both kinds every score is the
-    share of good ones in the sample, 0 for an empty one. Every row gets a score, with a
+    driver is bounded by these parameters. Without labels of both kinds, or if that quarter holds
+    them all, every score is the share of good ones in the sample, 0 for an empty one. Every row gets a score, with a
     null or empty text as well; other columns are ignored.
     """
     sample = settle(fitting_sample(docs, labels, "quality", sample_rows))
@@ -174,7 +174,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 12_000,
 
     rows = sample.select("text", "label", "fold").mapInArrow(pool, "label double, fold bigint, inputs array<double>").toPandas()
     held_out = is_held_out(F.col("doc_id")).alias("held_out")
-    if rows["label"].nunique() < 2:
+    if rows["label"].nunique() < 2 or not (rows["fold"] > 0).any():
         share = float(rows["label"].mean()) if len(rows) else 0.0
         return docs.select("doc_id", held_out, F.lit(share).alias("score"), F.lit(int(share >= threshold)).alias("predicted"))
     rows = rows.sort_values(["fold", "label"], kind="stable", key=lambda c: c).reset_index(drop=True)

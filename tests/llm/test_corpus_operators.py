@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from editflow.llm import bpe, jaccard, mixing, neighbours, paragraphs, passages, quality, quality_model, substrings, toxicity, warc
+from editflow.llm.labelled import is_held_out
 from editflow.session import run_dir
 
 DOCS = "doc_id bigint, text string, source string, _doc int"
@@ -259,6 +260,15 @@ def test_classifiers_learn_held_out_labels(spark):
         assert score(docs, known.limit(0)).count() == 1201
 
 
+def test_quality_without_rows_to_learn_from_is_the_share(spark):
+    """All labelled rows fall into the quarter that sets the temperature. The texts are made up."""
+    place = F.pmod(F.xxhash64("doc_id", F.lit("quality")), F.lit(4))
+    ids = [r.doc_id for r in spark.range(200).toDF("doc_id").where((place == 0) & ~is_held_out(F.col("doc_id"))).limit(4).collect()]
+    docs = spark.createDataFrame([(i, "some words") for i in ids], "doc_id bigint, text string")
+    known = spark.createDataFrame([(i, int(n == 0)) for n, i in enumerate(ids)], "doc_id bigint, quality int")
+    assert [r.score for r in quality_model.score_quality(docs, known).collect()] == [0.25] * 4
+
+
 def test_digest_is_base32_sha1(spark):
     row = spark.createDataFrame([("abc",)], "t string").select(warc.base32_sha1(F.col("t").cast("binary")).alias("d")).first()
     assert row.d == __import__("base64").b32encode(hashlib.sha1(b"abc").digest()).decode()

@@ -26,16 +26,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.sql.window import Window
 
 from editflow.llm.components import components
-from editflow.llm.jaccard import WordHashes, hashed_shingles, packed, rolled_shingles, similar_links
-from editflow.llm.passages import hashed_words, repeated_runs
+from editflow.llm.jaccard import rolled_shingles, similar_links
+from editflow.llm.passages import PLACE, Texts, fetched, marked_rows, open_blocks, powers, runs_seen_before
+from editflow.llm.substrings import doubled
 from editflow.llm.tables import WHITE_SPACE, WORD, settle
 
-#: Shingles that are hashed under all seeds at once.
-PIECE = 1 << 13
-
 
 def band_rows(similarity: float, signature: int, recall: float) -> int:
     """The most rows a band may have so that this share of similar pairs agrees in some band."""
@@ -46,46 +43,34 @@ def band_rows(similarity: float, signature: int, recall: float) -> int:
     return rows
 
 
-def signatures(hashed: np.ndarray, paragraphs: list[tuple[int, int]], width: int, seeds: np.ndarray) -> np.ndarray:
-    """The smallest hash of each paragraph's shingles under each seed, one row for a paragraph.
+def signatures(shingles: np.ndarray, begins: np.ndarray, ends: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """The smallest hash of each paragraph's shingles under each factor, one row for a paragraph.
 
-    ``hashed`` holds the words' hashes, and ``paragraphs`` where each starts and ends, with ``width`` words
-    at least. Shingles are hashed ``PIECE`` at a time, however long a paragraph is.
+    Paragraphs follow each other; ``begins`` and ``ends`` tell where the shingles of each start and end.
     """
-    shingles = rolled_shingles(hashed, width)
-    least = np.full((len(paragraphs), len(seeds)), np.iinfo(np.uint64).max, np.uint64)
-    pieces = [(n, at, min(at + PIECE, end - width + 1)) for n, (begin, end) in enumerate(paragraphs)
-              for at in range(begin, end - width + 1, PIECE)]
-    while pieces:
-        taken = max(1, int(np.searchsorted(np.cumsum([end - begin for _, begin, end in pieces]), PIECE, side="right")))
-        owners, begins, ends = np.array(pieces[:taken]).T
-        mixed = np.concatenate([shingles[begin:end] for _, begin, end in pieces[:taken]])[:, None] ^ seeds
-        mixed *= np.uint64(0xD6E8FEB86659FD93)
-        mixed ^= mixed >> np.uint64(32)
-        sizes = ends - begins
-        np.minimum.at(least, owners, np.minimum.reduceat(mixed, np.cumsum(sizes) - sizes, axis=0))
-        pieces = pieces[taken:]
-    return least
-
-
-def paragraph_words(starts: np.ndarray, least_words: int) -> dict[int, tuple[int, int]]:
-    """The first word and the end of each paragraph with enough words, by the line it starts on.
+    bounds = np.stack([begins, ends], axis=1).ravel()
+    shingles = np.append(shingles[:bounds[-1]], np.uint64(0))
+    return np.stack([np.minimum.reduceat(shingles * f, bounds)[::2] for f in factors], axis=1)
+
+
+def paragraph_words(starts: np.ndarray, least_words: int) -> list[tuple[int, int]]:
+    """The first word and the end of each paragraph with enough words, in order.
 
     ``starts`` holds the number of words before each line and before the end.
     """
-    found, open_line, counts = {}, None, starts.tolist()
-    for line, (first, end) in enumerate(zip(counts, counts[1:])):
+    found, opened, counts = [], None, starts.tolist()
+    for first, end in zip(counts, counts[1:]):
         if 0 < end - first < least_words:
-            open_line = line if open_line is None else open_line
+            opened = first if opened is None else opened
             continue
-        if open_line is not None:
-            found[open_line] = counts[open_line], first
-            open_line = None
+        if opened is not None:
+            found.append((opened, first))
+            opened = None
         if end > first:
-            found[line] = first, end
-    if open_line is not None:
-        found[open_line] = counts[open_line], counts[-1]
-    return {line: (first, end) for line, (first, end) in found.items() if end - first >= least_words}
+            found.append((first, end))
+    if opened is not None:
+        found.append((opened, counts[-1]))
+    return [(first, end) for first, end in found if end - first >= least_words]
 
 
 def line_parts(text: str, starts: np.ndarray, first: int, end: int) -> Iterator[tuple[int, int, int]]:
@@ -100,6 +85,81 @@ def line_parts(text: str, starts: np.ndarray, first: int, end: int) -> Iterator[
             yield line, words[low][0], words[high - 1][1]
 
 
+def repeated_words(texts: DataFrame, width: int = 5, percent: int = 80, least_words: int = 20,
+                   signature: int = 48, recall: float = 0.995, passage_words: int = 50) -> DataFrame:
+    """The words to remove, as `repeated_paragraphs` describes it: ``doc`` and ``found``, a list of ``first`` and ``end``
+    (counted in words of the text), ``kept_doc_id`` and ``kept_line``.
+
+    ``texts`` has ``doc_id`` (a bigint) and ``text``, neither null.
+    """
+    if least_words < width:
+        raise ValueError("a paragraph needs the words of one shingle at least")
+    rows = band_rows(percent / 100, signature, recall)
+    bands = signature // rows
+    factors = np.random.default_rng(11).integers(0, 1 << 63, rows * bands, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+    def units(texts: Texts) -> tuple[np.ndarray, ...]:
+        """A row for each band of each paragraph, and one for all its words; equal paragraphs have bands once."""
+        places = np.array([(n, first, end) for n, (low, high) in enumerate(zip(texts.first_lines, texts.first_lines[1:]))
+                           for first, end in paragraph_words(texts.lines[low:high + 1], least_words)], np.int64).reshape(-1, 3)
+        if not len(places):
+            return (*(np.zeros(0, np.int64),) * 6, np.zeros(0, bool))
+        owner, first, end = places.T
+        power, inverse = powers(1 << (len(texts.hashed) - 1).bit_length())
+        weighted = np.append(texts.hashed * power[:len(texts.hashed)], np.uint64(0))
+        whole = doubled(np.add.reduceat(weighted, places[:, 1:].ravel())[::2] * inverse[first], (end - first).astype(np.uint64))
+        new = np.sort(np.unique(whole, return_index=True)[1])
+        least = signatures(rolled_shingles(texts.hashed, width), first[new], end[new] - width + 1, factors).reshape(-1, bands, rows)
+        key = np.broadcast_to(np.arange(bands, dtype=np.uint64), least.shape[:2])
+        for i in range(rows):
+            key = doubled(least[:, :, i], key)
+        unit = np.r_[np.repeat(new, bands), np.arange(len(places))]
+        before = texts.begins[owner]
+        return (np.r_[key.ravel(), whole].view(np.int64), np.zeros(len(unit), np.int64), owner[unit], (first - before)[unit],
+                (before - end)[unit], texts.line(first, owner)[unit], np.arange(len(unit)) >= len(new) * bands)
+
+    marked = marked_rows(texts, passage_words, units)
+    number = F.xxhash64("doc_id", "first")
+    links = marked.where("last < 0").select(number.alias("id"), F.xxhash64("kept.doc_id", "kept.first").alias("other"), "equal")
+    places = (marked.where("last < 0").select(*PLACE).unionByName(marked.where("last < 0").select("kept.*"))
+              .distinct().withColumn("id", number))
+    # Of equal paragraphs the first stands for all, so only clusters with several texts need their sets.
+    single = components(links.select("id", "other")).join(links.where("equal").select("id"), F.col("node") == F.col("id"), "left_anti")
+    several = single.groupBy(F.col("component").alias("_component")).count().where("count > 1")
+    clusters = settle(single.join(several, F.col("component") == F.col("_component"), "left_semi"))
+    wanted = places.join(clusters, F.col("id") == F.col("node"), "left_semi").select("doc_id", "first", "last")
+    found = fetched(texts, wanted.unionByName(open_blocks(marked)), passage_words, width)
+    held = found.where("members is not null").select(number.alias("doc_id"), "members")
+    near = similar_links(clusters, held, percent)
+    groups = settle(components(links.where("equal").select(F.col("id").alias("doc_id"), "other").unionByName(near))
+                    .join(places, F.col("node") == F.col("id")).select("component", *PLACE))
+    firsts = groups.groupBy("component").agg(F.min(F.struct("doc_id", "first", "line")).alias("kept"))
+    copies = (groups.join(firsts, "component").where("doc_id != kept.doc_id or first != kept.first")
+              .select("doc_id", "first", (-F.col("last")).alias("end"), F.col("kept.doc_id").alias("kept_doc_id"),
+                      F.col("kept.line").alias("kept_line")))
+    return (copies.unionByName(runs_seen_before(marked, found, passage_words)).groupBy(F.col("doc_id").alias("doc"))
+            .agg(F.collect_list(F.struct("first", "end", "kept_doc_id", "kept_line")).alias("found")))
+
+
+def removed_parts(text: str, found: list[dict]) -> list[tuple[int, ...]]:
+    """What to remove from a text, in order: line, start, end, and where the text that it repeats starts."""
+    starts = np.cumsum([0, *(len(line.split()) for line in text.encode("utf-8", "replace").split(b"\n"))])
+    merged: list[list[int]] = []
+    for first, end, *kept in sorted(tuple(f.values()) for f in found):
+        if first >= end or end > starts[-1]:
+            continue
+        if merged and first <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], end)
+        else:
+            merged.append([first, end, *kept])
+    return [(*part, *kept) for first, end, *kept in merged for part in line_parts(text, starts, first, end)]
+
+
+def known_texts(docs: DataFrame) -> DataFrame:
+    """The texts that have an id."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
+
+
 def repeated_paragraphs(docs: DataFrame, width: int = 5, percent: int = 80, least_words: int = 20,
                         signature: int = 48, recall: float = 0.995, passage_words: int = 50) -> DataFrame:
     """What to remove, a row for each line or part of one: ``doc_id``, ``line`` (from 0), ``start``, ``end``,
@@ -112,99 +172,18 @@ def repeated_paragraphs(docs: DataFrame, width: int = 5, percent: int = 80, leas
     Null and empty texts have no paragraphs. Ids are taken to be unique, so rows that repeat
     one lose the same lines; rows without an id are left alone. Other columns are ignored.
     """
-    if least_words < width:
-        raise ValueError("a paragraph needs the words of one shingle at least")
-    rows = band_rows(percent / 100, signature, recall)
-    seeds = np.random.default_rng(11).integers(0, 1 << 63, signature // rows * rows, dtype=np.uint64)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
-
-    def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in batches:
-            firsts: dict[bytes, tuple[int, int]] = {}
-            keys, places, equal = [], [], []
-            for doc, text in sorted(zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist())):
-                hashed, starts = hashed_words(text, hashes)
-                new = []
-                for i, (begin, end) in paragraph_words(starts, least_words).items():
-                    first = firsts.setdefault(hashed[begin:end].tobytes(), (doc, i))
-                    if first != (doc, i):
-                        equal += [(*first, doc, i), (*first, *first)]
-                    else:
-                        new.append((begin, end))
-                        places.append((doc, i))
-                if new:
-                    least = signatures(hashed, new, width, seeds).reshape(-1, rows)
-                    keys.append(np.bitwise_xor.reduce(least * np.arange(1, 2 * rows, 2, dtype=np.uint64), axis=1))
-            if keys:
-                n, place = len(seeds) // rows, np.array(places, np.int64)
-                yield band_batch(np.tile(np.arange(n), len(places)), np.concatenate(keys).view(np.int64), *np.repeat(place, n, axis=0).T)
-            if equal:  # a bucket of its own for the first paragraph and its copies
-                first_doc, first_line, doc, line = np.array(sorted(set(equal)), np.int64).T
-                yield band_batch(-1 - first_line, first_doc, doc, line)
-
-    def band_batch(*columns: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], ["band", "key", "doc_id", "line"])
-
-    bucket = Window.partitionBy("band", "key")
-    place = F.xxhash64("doc_id", "line")
-    met = settle(
-        texts.mapInArrow(bands, "band bigint, key bigint, doc_id bigint, line bigint").withColumn("id", place)
-        .withColumns({"paragraphs": F.count(F.lit(1)).over(bucket), "other": F.min("id").over(bucket)})
-        .where("paragraphs > 1").select("doc_id", "line", "id", "other", (F.col("band") < 0).alias("equal")).distinct())
-    clusters = components(met.where("not equal").select("id", "other"))
-    places = met.select("id", "doc_id", "line").distinct()
-    wanted = (places.join(clusters, F.col("id") == F.col("node"), "left_semi").groupBy(F.col("doc_id").alias("doc"))
-              .agg(F.collect_list("line").alias("lines")))
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in batches:
-            for doc, text, lines in zip(*(batch.column(c) for c in ("doc_id", "text", "lines"))):
-                hashed, starts = hashed_words(text.as_py(), hashes)
-                found = paragraph_words(starts, least_words)
-                lines = [i for i in lines.as_py() if i in found]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([doc.as_py()] * len(lines), pa.int64()), pa.array(lines, pa.int64()),
-                     pa.array([packed(hashed_shingles(hashed[slice(*found[i])], width)) for i in lines], pa.binary())],
-                    ["doc_id", "line", "members"])
-
-    held = (texts.join(wanted, F.col("doc_id") == F.col("doc")).select("doc_id", "text", "lines")
-            .mapInArrow(sets, "doc_id bigint, line bigint, members binary").select(place.alias("doc_id"), "members"))
-    links = similar_links(clusters, held, percent)
-    groups = settle(components(met.where("equal").select(F.col("id").alias("doc_id"), "other").unionByName(links))
-                    .join(places, F.col("node") == F.col("id")).select("component", "doc_id", "line"))
-    firsts = groups.groupBy("component").agg(F.min(F.struct("doc_id", "line")).alias("kept"))
-    copies = (groups.join(firsts, "component").where("doc_id != kept.doc_id or line != kept.line")
-              .select("doc_id", F.col("line").alias("first"), F.lit(None).cast("long").alias("end"),
-                      F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.line").alias("kept_line")))
-    found = (copies.unionByName(repeated_runs(texts, passage_words)).groupBy(F.col("doc_id").alias("doc"))
-             .agg(F.collect_list(F.struct("first", "end", "kept_doc_id", "kept_line")).alias("found")))
+    texts = known_texts(docs)
+    words = repeated_words(texts, width, percent, least_words, signature, recall, passage_words)
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
-            rows = []
-            for doc, text, found in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "found"))):
-                _, starts = hashed_words(text, hashes)
-                paragraphs, spans = paragraph_words(starts, least_words), []
-                for first, end, *kept in (f.values() for f in found):
-                    if end is None:  # a whole paragraph, by its line
-                        first, end = paragraphs.get(first, (0, 0))
-                    if first < end <= starts[-1]:
-                        spans.append((first, end, *kept))
-                merged: list[list[int]] = []
-                for first, end, *kept in sorted(spans):
-                    if merged and first <= merged[-1][1]:
-                        merged[-1][1] = max(merged[-1][1], end)
-                    else:
-                        merged.append([first, end, *kept])
-                rows += [(doc, *part, *kept) for first, end, *kept in merged for part in line_parts(text, starts, first, end)]
+            rows = [(doc, *part) for doc, text, found in zip(*(batch.column(c) for c in ("doc_id", "text", "found")))
+                    for doc in (doc.as_py(),) for part in removed_parts(text.as_py(), found.as_py())]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)],
                                                  ["doc_id", "line", "start", "end", "kept_doc_id", "kept_line"])
 
-    return (texts.join(found, F.col("doc_id") == F.col("doc")).select("doc_id", "text", "found")
+    return (texts.join(words, F.col("doc_id") == F.col("doc")).select("doc_id", "text", "found")
             .mapInArrow(parts, "doc_id bigint, line bigint, start bigint, end bigint, kept_doc_id bigint, kept_line bigint"))
 
 
@@ -214,25 +193,23 @@ def without_repeated_paragraphs(docs: DataFrame, **settings) -> DataFrame:
     A line that loses all its words goes with its line break. ``n_chars``, where there is such a
     column, follows the new text. Every row stays, if with an empty text.
     """
-    removed = (repeated_paragraphs(docs, **settings).groupBy(F.col("doc_id").alias("_id"))
-               .agg(F.sort_array(F.collect_set(F.struct("line", "start", "end"))).alias("_parts")))
-    whole = docs.select(F.struct("*").alias("_doc")).join(removed, F.col("_doc.doc_id") == F.col("_id"), "left")
+    removed = repeated_words(known_texts(docs), **settings).select(F.col("doc").alias("_id"), F.col("found").alias("_found"))
+    whole = docs.select(F.struct("*").alias("_doc")).join(removed, F.col("_doc.doc_id").cast("long") == F.col("_id"), "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for text, parts in zip(batch.column("_text").to_pylist(), batch.column("_parts").to_pylist()):
-                if text is not None and parts:
+            for text, found in zip(batch.column("_text").to_pylist(), batch.column("_found")):
+                if text is not None and found.is_valid:
                     lines: list[str | None] = text.split("\n")
-                    for line, start, end in (p.values() for p in reversed(parts)):
-                        if line < len(lines) and lines[line] is not None:
-                            left = lines[line][:start] + lines[line][end:]
-                            lines[line] = left if left.strip(WHITE_SPACE) else None
+                    for line, start, end, *_ in reversed(removed_parts(text, found.as_py())):
+                        left = lines[line][:start] + lines[line][end:]
+                        lines[line] = left if left.strip(WHITE_SPACE) else None
                     text = "\n".join(line for line in lines if line is not None)
                 texts.append(text)
             yield pa.RecordBatch.from_arrays([batch.column("_doc"), pa.array(texts, pa.string())], ["_doc", "_text"])
 
-    rows = whole.select("_doc", F.col("_doc.text").alias("_text"), "_parts")
+    rows = whole.select("_doc", F.col("_doc.text").alias("_text"), "_found")
     changed = rows.mapInArrow(cut, StructType([rows.schema["_doc"], rows.schema["_text"]]))
     columns = {c: F.col("_doc")[c] for c in docs.columns} | {"text": F.col("_text")}
     if "n_chars" in docs.columns:

@@ -7,12 +7,19 @@ Every run of the wanted length has an anchor, the start of the smallest name of
 in it. Neighbouring runs with the same anchor form a block, and only blocks are shuffled.
 A block equal to an earlier one repeats whole. Blocks that share an anchor's name but
 differ are compared run by run. Names are 64-bit hashes.
+
+Texts are read twice: `marked_rows` finds the blocks, and `fetched` gets what must be compared
+run by run. Both take what else the caller looks for in the same texts, so that it needs no passes
+of its own. Rows that meet within a chunk of texts are settled there, and only the first of them goes
+to the shuffle under its key: a passage with very many copies sends one row for each chunk.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import chain
+import re
+from collections.abc import Callable, Iterator
+from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,25 +27,89 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from editflow.llm.jaccard import WordHashes
+from editflow.llm.jaccard import packed, rolled_shingles
 from editflow.llm.substrings import doubled
-from editflow.llm.tables import settle
+from editflow.llm.tables import WHITE_SPACE, settle
 
 ANCHOR_WORDS = 16
 POSITION_BITS = 30
-CHUNK_WORDS = 200_000
+CHUNK_BYTES = 1 << 21
+PIECE_BYTES = 1 << 18
+FACTOR = 0x9E3779B97F4A7C15
+GAP = re.compile(rb"[\x20\x09-\x0D]")
+
+
+def letter_values() -> np.ndarray:
+    """A random number for each byte: zero for white space, the same for a letter in both cases."""
+    values = np.random.default_rng(31).integers(1, 1 << 63, 256, dtype=np.uint64)
+    values[ord("A"):ord("Z") + 1] = values[ord("a"):ord("z") + 1]
+    values[list(WHITE_SPACE.encode())] = 0
+    return values
+
+
+LETTERS = letter_values()
+
 
+@lru_cache(maxsize=2)
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The powers of FACTOR and their inverses, modulo 2^64."""
+    return tuple(np.cumprod(np.full(size, f, np.uint64)) for f in (FACTOR, pow(FACTOR, -1, 1 << 64)))
 
-def hashed_words(text: str, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each word, A-Z in lower case, and the number of words before each line and before the end."""
-    lines = [line.split() for line in text.encode("utf-8", "replace").lower().split(b"\n")]
-    starts = np.cumsum([0, *map(len, lines)])
-    return np.fromiter(map(hashes.__getitem__, chain.from_iterable(lines)), np.uint64, starts[-1]), starts
 
+def hashed_words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each word, A-Z in lower case, and the byte that it starts at."""
+    hashes, starts, at = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
+    while at < len(data):
+        gap = GAP.search(data, at + PIECE_BYTES)
+        end = gap.start() if gap else len(data)
+        letters = LETTERS[np.frombuffer(data, np.uint8, end - at, at)]
+        inside = letters != 0
+        inside[1:] &= letters[:-1] == 0
+        first = np.flatnonzero(inside)
+        if len(first):
+            power, inverse = powers(1 << (len(letters) - 1).bit_length())
+            letters *= power[:len(letters)]
+            found = np.add.reduceat(letters, first) * inverse[first]
+            found ^= found >> np.uint64(32)
+            found *= np.uint64(0xD6E8FEB86659FD93)
+            hashes.append(found ^ (found >> np.uint64(29)))
+            starts.append(first + at)
+        at = end
+    return np.concatenate(hashes), np.concatenate(starts)
 
-def line_of(starts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """The lines that hold these words."""
-    return np.searchsorted(starts, words, side="right") - 1
+
+class Texts(NamedTuple):
+    """Some texts of a batch, in order of their ids, joined."""
+    rows: np.ndarray  #: their rows in the batch
+    docs: np.ndarray  #: their ids
+    hashed: np.ndarray  #: the hash of each word
+    begins: np.ndarray  #: the words before each text
+    ends: np.ndarray  #: the words up to the end of each text
+    lines: np.ndarray  #: the words before each line, and before the end
+    first_lines: np.ndarray  #: the lines before each text, and before the end
+
+    def line(self, words: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        """The lines, counted within their texts, that hold these words."""
+        return np.searchsorted(self.lines, words, side="right") - 1 - self.first_lines[owners]
+
+
+def text_chunks(batch: pa.RecordBatch) -> Iterator[Texts]:
+    """The texts of a batch with ``doc_id`` and ``text``, a few megabytes at a time."""
+    ids, texts = batch.column("doc_id").to_numpy(zero_copy_only=False), batch.column("text").cast(pa.binary())
+    order = np.argsort(ids, kind="stable")
+    taken, size = [], 0
+    for n, row in enumerate(order, 1):
+        taken.append(texts[row].as_py())
+        size += len(taken[-1])
+        if size >= CHUNK_BYTES or n == len(order):
+            data = b"\n".join(taken)
+            hashed, starts = hashed_words(data)
+            breaks = np.flatnonzero(np.frombuffer(data, np.uint8) == ord("\n"))
+            lines = np.r_[0, np.searchsorted(starts, breaks), len(hashed)]
+            first_lines = np.cumsum([0, *(t.count(b"\n") + 1 for t in taken)])
+            rows = order[n - len(taken):n]
+            yield Texts(rows, ids[rows], hashed, lines[first_lines[:-1]], lines[first_lines[1:]], lines, first_lines)
+            taken, size = [], 0
 
 
 def run_names(hashed: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -56,6 +127,8 @@ def blocks_of(hashed: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.nda
 
     ``ends`` holds for each word the end of its text; no run crosses it.
     """
+    if len(hashed) < length:
+        return (np.zeros(0, np.int64),) * 4
     short, names = run_names(hashed, length)
     top = np.uint64((1 << POSITION_BITS) - 1)
     # The smallest name wins, and the last place among equals.
@@ -73,73 +146,128 @@ def blocks_of(hashed: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.nda
     return short[anchor].view(np.int64), doubled(doubled(names[first], names[last]), shape).view(np.int64), first, last
 
 
-def repeated_runs(texts: DataFrame, length: int = 50) -> DataFrame:
-    """Words that lie in a run of ``length`` words found earlier: ``doc_id``, ``first``, ``end``, ``kept_doc_id``, ``kept_line``.
+#: What is looked for in texts: blocks of runs, and units of the caller's own, whose ``last`` is below zero.
+ROW = "key bigint, name bigint, doc_id bigint, first int, last int, line int, again boolean, equal boolean, of_last int"
+PLACE = ("doc_id", "first", "last", "line")
 
-    ``texts`` has ``doc_id`` (a bigint) and ``text``, neither null. Earlier is a smaller id, or further ahead in
-    the same text. ``first`` and ``end`` count the words of the text; rows may overlap. ``kept_line`` is where the
-    earliest copy starts; of a text that repeats itself without a break, its first run stays.
+
+def settled_rows(texts: Texts, key: np.ndarray, name: np.ndarray, owner: np.ndarray, first: np.ndarray, last: np.ndarray,
+                 line: np.ndarray, equal: np.ndarray) -> pa.RecordBatch:
+    """Rows for the shuffle. One that equals an earlier row in ``key`` and ``name`` names that row's place instead."""
+    _, index, inverse = np.unique(key ^ (name * np.int64(0x632BE59BD9B4E019)), return_index=True, return_inverse=True)
+    of = index[inverse]
+    again, doc = of != np.arange(len(of)), texts.docs[owner]
+    place = doubled(first.astype(np.uint64), doc.view(np.uint64))
+    keep = ~again
+    pairs = np.flatnonzero(again & (place != place[of]))
+    # Units that meet under several keys need one link.
+    kind = np.uint64(2) * (last[pairs] < 0) + equal[pairs]
+    keep[pairs[np.unique(doubled(doubled(place[pairs], place[of[pairs]]), kind), return_index=True)[1]]] = True
+    key = np.where(again, doc[of], key)
+    name = np.where(again, first[of] << 32 | line[of], name)
+    columns = (key, name, doc, first.astype(np.int32), last.astype(np.int32), line.astype(np.int32), again, equal,
+               np.where(again, last[of], 0).astype(np.int32))
+    return pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in columns], [c.split()[0] for c in ROW.split(", ")])
+
+
+def marked_rows(texts: DataFrame, length: int, units: Callable[[Texts], tuple[np.ndarray, ...]] | None = None) -> DataFrame:
+    """Blocks and units that meet others: their place, ``kept`` (the first place that is equal), ``again`` and ``equal``.
+
+    ``units`` returns further rows for some texts: key, name, text, first, last (below zero), line and whether
+    those with the same key are equal. Blocks with ``kept`` at their own place differ from others of their key.
     """
     if length < 2 * ANCHOR_WORDS:
         raise ValueError(f"length must be at least {2 * ANCHOR_WORDS} words")
 
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in batches:
-            docs, found, size = [], [], 0
-            for n, (doc, text) in enumerate(zip(batch.column("doc_id"), batch.column("text")), 1):
-                hashed = hashed_words(text.as_py(), hashes)
-                if len(hashed[0]) >= length:
-                    docs.append(doc.as_py())
-                    found.append(hashed)
-                    size += len(hashed[0])
-                if docs and (size >= CHUNK_WORDS or n == batch.num_rows):
-                    sizes = np.array([len(h) for h, _ in found])
-                    ends = np.cumsum(sizes)
-                    key, name, first, last = blocks_of(np.concatenate([h for h, _ in found]), np.repeat(ends, sizes), length)
-                    owner = np.searchsorted(ends, first, side="right")
-                    before = (ends - sizes)[owner]
-                    # Each text's lines, moved to where its words lie among all.
-                    lines = np.concatenate([s[:-1] + e - len(h) for (h, s), e in zip(found, ends)])
-                    ahead = np.cumsum([0, *(len(s) - 1 for _, s in found)])[owner]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(key), pa.array(name), pa.array(np.array(docs, np.int64)[owner]),
-                         *(pa.array(c.astype(np.int32)) for c in (first - before, last - before, line_of(lines, first) - ahead))],
-                        ["key", "name", "doc_id", "first", "last", "line"])
-                    docs, found, size = [], [], 0
-
-    place = F.struct("doc_id", "first", "line")
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in (chunk for batch in batches for chunk in text_chunks(batch)):
+            key, name, first, last = blocks_of(found.hashed, np.repeat(found.ends, found.ends - found.begins), length)
+            owner = np.searchsorted(found.ends, first, side="right")
+            before = found.begins[owner]
+            columns = key, name, owner, first - before, last - before, found.line(first, owner), np.zeros(len(key), bool)
+            if units:
+                columns = tuple(np.concatenate(c) for c in zip(columns, units(found)))
+            if len(columns[0]):
+                yield settled_rows(found, *columns)
+
+    named = F.struct(F.col("key").alias("doc_id"), F.shiftright("name", 32).cast("int").alias("first"),
+                     F.col("of_last").alias("last"), F.col("name").bitwiseAND(0x7FFFFFFF).cast("int").alias("line"))
     by_key = Window.partitionBy("key")
-    repeats = "(doc_id != kept.doc_id or first != kept.first)"
-    marked = settle(
-        texts.mapInArrow(blocks, "key bigint, name bigint, doc_id bigint, first int, last int, line int")
+    # One shuffle and one sort serve both windows.
+    return settle(
+        texts.mapInArrow(rows, ROW).repartition("key")
+        .withColumn("kept", F.min(F.struct(*PLACE)).over(Window.partitionBy("key", "name")))
         .withColumn("differ", F.min("name").over(by_key) != F.max("name").over(by_key))
-        .withColumn("kept", F.min(place).over(Window.partitionBy("key", "name")))
-        .where(f"differ or {repeats}").select("doc_id", "first", "last", "kept"))
-    # Only the first of equal blocks can hold a run's earliest copy, or a run that repeats part of another block.
-    wanted = (marked.where(f"not {repeats}").groupBy(F.col("doc_id").alias("doc"))
-              .agg(F.collect_list(F.struct("first", "last")).alias("blocks")))
-
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in batches:
-            for doc, text, found in zip(*(batch.column(c) for c in ("doc_id", "text", "blocks"))):
-                hashed, starts = hashed_words(text.as_py(), hashes)
-                if len(hashed) < length:  # another row with this id
-                    continue
-                _, names = run_names(hashed, length)
-                first = np.concatenate([np.arange(b["first"], b["last"] + 1) for b in found.as_py()])
-                first = first[first < len(names)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(names[first].view(np.int64)), pa.array(np.full(len(first), doc.as_py(), np.int64)),
-                     pa.array(first.astype(np.int32)), pa.array(line_of(starts, first).astype(np.int32))],
-                    ["name", "doc_id", "first", "line"])
-
-    partly = (texts.join(wanted, F.col("doc_id") == F.col("doc")).select("doc_id", "text", "blocks")
-              .mapInArrow(runs, "name bigint, doc_id bigint, first int, line int")
-              .withColumn("kept", F.min(place).over(Window.partitionBy("name")))
-              .where(repeats).select("doc_id", "first", F.col("first").alias("last"), "kept"))
-    own = F.when(F.col("doc_id") == F.col("kept.doc_id"), F.col("kept.first") + length)
-    return marked.where(repeats).unionByName(partly).select(
-        "doc_id", F.greatest("first", own).alias("first"), (F.col("last") + length).alias("end"),
-        F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.line").alias("kept_line"))
+        .withColumn("kept", F.when(F.col("again"), named).otherwise(F.col("kept")))
+        .where("again or differ or doc_id != kept.doc_id or first != kept.first").select(*PLACE, "kept", "again", "equal"))
+
+
+def open_blocks(marked: DataFrame) -> DataFrame:
+    """The places of blocks to compare run by run: only the first of equal blocks can hold a run's earliest copy,
+    or a run that repeats part of another block."""
+    return marked.where("last >= 0 and not again and doc_id = kept.doc_id and first = kept.first").select("doc_id", "first", "last")
+
+
+def fetched(texts: DataFrame, wanted: DataFrame, length: int, width: int = 5) -> DataFrame:
+    """What must be compared of the places ``wanted``: ``key``, ``doc_id``, ``first``, ``line`` and ``members``.
+
+    A block gives a row with its name as the key for each run. A unit of words from ``first`` up to
+    minus ``last`` gives one row, with its packed set of ``width``-word shingles as ``members``.
+    """
+    wanted = wanted.groupBy(F.col("doc_id").alias("doc")).agg(F.collect_list(F.struct("first", "last")).alias("places"))
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, found in ((b, chunk) for b in batches for chunk in text_chunks(b)):
+            places = batch.column("places").take(pa.array(found.rows))
+            owner = np.repeat(np.arange(len(found.rows)), places.value_lengths().to_numpy())
+            first, last = (places.flatten().field(c).to_numpy().astype(np.int64) for c in (0, 1))
+            first = first + found.begins[owner]
+            block = last >= 0
+            counts = (last + found.begins[owner] - first + 1)[block]
+            run = np.arange(counts.sum()) + np.repeat(first[block] - np.cumsum(counts) + counts, counts)
+            run_owner = np.repeat(owner[block], counts)
+            fits = run + length <= found.ends[run_owner]  # another row with this id may have another text
+            run, run_owner = run[fits], run_owner[fits]
+            names = run_names(found.hashed, length)[1][run] if len(run) else np.zeros(0, np.uint64)
+            end = found.begins[owner] - last
+            unit = ~block & (end <= found.ends[owner])
+            shingles = rolled_shingles(found.hashed, width) if unit.any() else None
+            members = [packed(np.unique(shingles[a:b - width + 1])) for a, b in zip(first[unit].tolist(), end[unit].tolist())]
+            word, owner = np.r_[run, first[unit]], np.r_[run_owner, owner[unit]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.r_[names, np.zeros(len(members), np.uint64)].view(np.int64)), pa.array(found.docs[owner]),
+                 pa.array((word - found.begins[owner]).astype(np.int32)), pa.array(found.line(word, owner).astype(np.int32)),
+                 pa.array([None] * len(run) + members, pa.binary())],
+                ["key", "doc_id", "first", "line", "members"])
+
+    return settle(texts.join(wanted, F.col("doc_id") == F.col("doc")).select("doc_id", "text", "places")
+                  .mapInArrow(rows, "key bigint, doc_id bigint, first int, line int, members binary"))
+
+
+def runs_seen_before(marked: DataFrame, found: DataFrame, length: int) -> DataFrame:
+    """Words in runs found earlier, as `repeated_runs` returns them, from its two passes over the texts."""
+    repeats = "(doc_id != kept.doc_id or first != kept.first)"
+    blocks = marked.where(f"last >= 0 and {repeats}").select("doc_id", "first", "last", "kept", "again")
+    # A block settled in its chunk repeats what the first of that chunk repeats.
+    earlier = blocks.where("not again").select(F.col("doc_id").alias("_doc"), F.col("first").alias("_first"), F.col("kept").alias("_kept"))
+    copies = (blocks.where("again").join(earlier, (F.col("kept.doc_id") == F.col("_doc")) & (F.col("kept.first") == F.col("_first")), "left")
+              .withColumn("kept", F.coalesce("_kept", "kept")))
+    whole = [b.select("doc_id", "first", "last", "kept.doc_id", "kept.first", "kept.line")
+             .toDF("doc_id", "first", "last", "kept_doc_id", "kept_first", "kept_line") for b in (blocks.where("not again"), copies)]
+    partly = (found.where("members is null").withColumn("kept", F.min(F.struct("doc_id", "first", "line")).over(Window.partitionBy("key")))
+              .where(repeats).select("doc_id", "first", F.col("first").alias("last"), F.col("kept.doc_id").alias("kept_doc_id"),
+                                     F.col("kept.first").alias("kept_first"), F.col("kept.line").alias("kept_line")))
+    own = F.when(F.col("doc_id") == F.col("kept_doc_id"), F.col("kept_first") + length)
+    return whole[0].unionByName(whole[1]).unionByName(partly).select(
+        "doc_id", F.greatest("first", own).alias("first"), (F.col("last") + length).alias("end"), "kept_doc_id", "kept_line")
+
+
+def repeated_runs(texts: DataFrame, length: int = 50) -> DataFrame:
+    """Words that lie in a run of ``length`` words found earlier: ``doc_id``, ``first``, ``end``, ``kept_doc_id``, ``kept_line``.
+
+    ``texts`` has ``doc_id`` (a bigint) and ``text``, neither null. Earlier is a smaller id, or further ahead in
+    the same text. ``first`` and ``end`` count the words of the text; rows may overlap. ``kept_line`` is where the
+    earliest copy starts; of a text that repeats itself without a break, its first run stays.
+    """
+    marked = marked_rows(texts, length)
+    return runs_seen_before(marked, fetched(texts, open_blocks(marked), length), length)

@@ -149,6 +149,8 @@ def blocks_of(hashed: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.nda
 #: What is looked for in texts: blocks of runs, and units of the caller's own, whose ``last`` is below zero.
 ROW = "key bigint, name bigint, doc_id bigint, first int, last int, line int, again boolean, equal boolean, of_last int"
 PLACE = ("doc_id", "first", "last", "line")
+MET = ("doc_id bigint, first int, last int, line int, kept_doc_id bigint, kept_first int, kept_last int, kept_line int, "
+       "again boolean, equal boolean")
 
 
 def settled_rows(texts: Texts, key: np.ndarray, name: np.ndarray, owner: np.ndarray, first: np.ndarray, last: np.ndarray,
@@ -170,6 +172,36 @@ def settled_rows(texts: Texts, key: np.ndarray, name: np.ndarray, owner: np.ndar
     return pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in columns], [c.split()[0] for c in ROW.split(", ")])
 
 
+def met_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by ``key``, ``name`` and place, those that meet others, each with the first place of its name.
+
+    Only the first row of the last name is held from batch to batch, however many rows share a key.
+    """
+    held, told = None, False
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        batch = pa.concat_batches([held, batch]) if held else batch
+        key, name, doc, first, last, line, again, equal, of_last = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+        new_key = np.r_[True, key[1:] != key[:-1]]
+        new_name = new_key | np.r_[True, name[1:] != name[:-1]]
+        starts = np.flatnonzero(new_name)
+        of = starts[np.cumsum(new_name) - 1]
+        keep = again | (doc != doc[of]) | (first != first[of])
+        # The first row of a name stays if its key has another name, before or after it.
+        differs = ~new_key[starts]
+        keep[starts] |= differs | np.r_[differs[1:], False]
+        told_now = keep[starts[-1]] or (told and starts[-1] == 0)
+        if held and told:
+            keep[0] = False
+        held, told = batch.slice(starts[-1], 1), told_now
+        if keep.any():
+            kept = (np.where(again, key, doc[of]), np.where(again, name >> 32, first[of]).astype(np.int32),
+                    np.where(again, of_last, last[of]), np.where(again, name & 0x7FFFFFFF, line[of]).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in (doc, first, last, line, *kept, again, equal)],
+                                             [c.split()[0] for c in MET.split(", ")])
+
+
 def marked_rows(texts: DataFrame, length: int, units: Callable[[Texts], tuple[np.ndarray, ...]] | None = None) -> DataFrame:
     """Blocks and units that meet others: their place, ``kept`` (the first place that is equal), ``again`` and ``equal``.
 
@@ -190,16 +222,9 @@ def marked_rows(texts: DataFrame, length: int, units: Callable[[Texts], tuple[np
             if len(columns[0]):
                 yield settled_rows(found, *columns)
 
-    named = F.struct(F.col("key").alias("doc_id"), F.shiftright("name", 32).cast("int").alias("first"),
-                     F.col("of_last").alias("last"), F.col("name").bitwiseAND(0x7FFFFFFF).cast("int").alias("line"))
-    by_key = Window.partitionBy("key")
-    # One shuffle and one sort serve both windows.
-    return settle(
-        texts.mapInArrow(rows, ROW).repartition("key")
-        .withColumn("kept", F.min(F.struct(*PLACE)).over(Window.partitionBy("key", "name")))
-        .withColumn("differ", F.min("name").over(by_key) != F.max("name").over(by_key))
-        .withColumn("kept", F.when(F.col("again"), named).otherwise(F.col("kept")))
-        .where("again or differ or doc_id != kept.doc_id or first != kept.first").select(*PLACE, "kept", "again", "equal"))
+    sorted_rows = texts.mapInArrow(rows, ROW).repartition("key").sortWithinPartitions("key", "name", "doc_id", "first")
+    kept = F.struct(*(F.col(f"kept_{c}").alias(c) for c in PLACE))
+    return settle(sorted_rows.mapInArrow(met_rows, MET).select(*PLACE, kept.alias("kept"), "again", "equal"))
 
 
 def open_blocks(marked: DataFrame) -> DataFrame:

@@ -158,17 +158,28 @@ def settled_rows(texts: Texts, key: np.ndarray, name: np.ndarray, owner: np.ndar
     """Rows for the shuffle. One that equals an earlier row in ``key`` and ``name`` names that row's place instead."""
     _, index, inverse = np.unique(key ^ (name * np.int64(0x632BE59BD9B4E019)), return_index=True, return_inverse=True)
     of = index[inverse]
-    again, doc = of != np.arange(len(of)), texts.docs[owner]
+    again, doc, of_last = of != np.arange(len(of)), texts.docs[owner], last[of]
     place = doubled(first.astype(np.uint64), doc.view(np.uint64))
     keep = ~again
     pairs = np.flatnonzero(again & (place != place[of]))
     # Units that meet under several keys need one link.
     kind = np.uint64(2) * (last[pairs] < 0) + equal[pairs]
     keep[pairs[np.unique(doubled(doubled(place[pairs], place[of[pairs]]), kind), return_index=True)[1]]] = True
+    # Neighbouring copies of one block, as in a text that repeats a word, become one row.
+    copies = np.flatnonzero(keep & again & (last >= 0))
+    if len(copies):
+        joined = ((np.diff(of[copies]) == 0) & (np.diff(owner[copies]) == 0)
+                  & (first[copies[1:]] == last[copies[:-1]] + 1))
+        begin = np.flatnonzero(np.r_[True, ~joined])
+        end = np.r_[begin[1:] - 1, len(copies) - 1]
+        keep[copies] = False
+        keep[copies[begin]] = True
+        last = last.copy()
+        last[copies[begin]] = last[copies[end]]
     key = np.where(again, doc[of], key)
     name = np.where(again, first[of] << 32 | line[of], name)
     columns = (key, name, doc, first.astype(np.int32), last.astype(np.int32), line.astype(np.int32), again, equal,
-               np.where(again, last[of], 0).astype(np.int32))
+               np.where(again, of_last, 0).astype(np.int32))
     return pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in columns], [c.split()[0] for c in ROW.split(", ")])
 
 

@@ -1,7 +1,8 @@
 """WARC archives with a two-level capture index.
 
-``write_archive`` writes one WARC 1.1 record per page. A page whose payload an
-earlier page already has becomes a revisit record without the payload.
+``write_archive`` writes one WARC 1.1 record per page, each compressed on its own as a gzip
+member. A page whose payload an earlier page already has becomes a revisit record without
+the payload.
 
 ``write_index`` builds the capture index. Its keys are URLs with the host reversed
 (``org,example)/path``), so that a site's captures stand together. The sorted keys are
@@ -16,7 +17,6 @@ them, so a failed or repeated task leaves no partial file behind.
 from __future__ import annotations
 
 import hashlib
-import io
 import re
 import zlib
 from base64 import b32encode
@@ -33,6 +33,12 @@ END = "\r\n\r\n"
 HEX_DIGITS, BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 #: Adjacent captures are read together up to this many bytes.
 READ_BYTES = 4 << 20
+#: An archive is scanned in pieces of this many bytes.
+SCAN_BYTES = 1 << 16
+#: Makes zlib write and read gzip members.
+GZIP = 31
+#: Stands between the records of an archive: a gzip member without content, which adds nothing to the text.
+NO_CONTENT = zlib.compress(b"", wbits=GZIP)
 
 
 def base32_sha1(data: Column) -> Column:
@@ -76,9 +82,17 @@ def write_archive(pages: DataFrame, folder: str, captured_at: str = "2026-01-01T
         F.concat(F.lit("Content-Length: "), F.octet_length("http") + F.octet_length("body")))
     records = (joined.withColumn("revisit", revisit).withColumns({"http": http, "body": body})
                .select(F.concat(F.encode(header, "UTF-8"), F.lit(END).cast("binary"),
-                                F.encode("http", "UTF-8"), "body").cast("string").alias("record")))
-    # A record ends with two line breaks: as the writer's line separator they make plain WARC files.
-    records.write.option("lineSep", END).text(f"{folder}/archive")
+                                F.encode("http", "UTF-8"), "body", F.lit(END).cast("binary")).alias("record")))
+    # The text writer copies the bytes of a string as they are; the encoding is that of the separator.
+    (records.mapInArrow(compressed, "record binary").select(F.col("record").cast("string"))
+     .write.option("encoding", "ISO-8859-1").option("lineSep", NO_CONTENT.decode("latin-1")).text(f"{folder}/archive"))
+
+
+def compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each record as a gzip member. The fastest level makes web pages almost as small as the others do."""
+    for batch in batches:
+        members = [zlib.compress(record.as_buffer(), 1, GZIP) for record in batch.column(0)]
+        yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], ["record"])
 
 
 def opened(path: str) -> pa.NativeFile:
@@ -107,20 +121,21 @@ def fields(header: bytes) -> dict[str, str]:
 
 
 def scan(file: pa.NativeFile) -> Iterator[tuple[str, int, int]]:
-    """Key, offset and length of each record of an archive, reading headers only."""
-    stream, at = io.BufferedReader(file, 1 << 16), 0
-    while True:
-        header = b""
-        while not header.endswith(END.encode()):
-            line = stream.readline()
-            if not line:
-                return
-            header += line
-        named = fields(header)
-        length = len(header) + int(named["content-length"])
-        yield search_key(named.get("warc-target-uri")), at, length
-        at += length + len(END)
-        stream.seek(at)
+    """Key, offset and length of each compressed record of an archive, keeping no more than its header."""
+    at, data = 0, file.read(SCAN_BYTES)
+    while data:
+        member, header, length = zlib.decompressobj(GZIP), b"", 0
+        while not member.eof:
+            if not data:
+                raise EOFError(f"the archive ends within the record at {at}")
+            text = member.decompress(data)
+            if END.encode() not in header:
+                header += text
+            length += len(data) - len(member.unused_data)
+            data = member.unused_data or file.read(SCAN_BYTES)
+        if header:
+            yield search_key(fields(header.partition(END.encode())[0]).get("warc-target-uri")), at, length
+        at += length
 
 
 def write_index(spark: SparkSession, folder: str, block_entries: int = 3000) -> None:
@@ -194,7 +209,7 @@ def read_captures(spark: SparkSession, folder: str, urls: list[str] | None = Non
         for row in (row for batch in batches for row in batch.to_pylist()):
             if run and (row["path"] != path or row["offset"] + row["length"] - run[0][0] > READ_BYTES
                         or row["offset"] > run[-1][0] + run[-1][1] + READ_BYTES // 64):
-                yield read(file, run)
+                yield from read(file, run)
                 run = []
             if row["path"] != path:
                 path = row["path"]
@@ -203,11 +218,13 @@ def read_captures(spark: SparkSession, folder: str, urls: list[str] | None = Non
                 file = opened(path)
             run.append((row["offset"], row["length"]))
         if run:
-            yield read(file, run)
+            yield from read(file, run)
             file.close()
 
     places = index.mapInArrow(found, "path string, offset bigint, length bigint")
-    return (places.repartitionByRange("path", "offset").sortWithinPartitions("path", "offset")
+    # Places are small beside their records: without a number, Spark would join them into a few tasks that read everything.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (places.repartitionByRange(tasks, "path", "offset").sortWithinPartitions("path", "offset")
             .mapInArrow(records, "page_id bigint, url string, payload binary, payload_bytes bigint, "
                                  "payload_digest string, record_type string, refers_to bigint"))
 
@@ -217,11 +234,19 @@ CAPTURE = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload",
                      ("record_type", pa.string()), ("refers_to", pa.int64())])
 
 
-def read(file: pa.NativeFile, run: list[tuple[int, int]]) -> pa.RecordBatch:
-    """Read the records of a run of neighbouring places in one range read."""
-    start = run[0][0]
+def read(file: pa.NativeFile, run: list[tuple[int, int]]) -> Iterator[pa.RecordBatch]:
+    """Read the records of a run of neighbouring places in one range read, and give them in batches of bounded size."""
+    start, found, size = run[0][0], [], 0
     data = file.read_at(run[-1][0] + run[-1][1] - start, start)
-    return pa.RecordBatch.from_pylist([parsed(data[at - start:at - start + length]) for at, length in run], CAPTURE)
+    for at, length in run:
+        record = zlib.decompress(data[at - start:at - start + length], GZIP)
+        found.append(parsed(record.removesuffix(END.encode())))
+        size += len(record)
+        if size > READ_BYTES:
+            yield pa.RecordBatch.from_pylist(found, CAPTURE)
+            found, size = [], 0
+    if found:
+        yield pa.RecordBatch.from_pylist(found, CAPTURE)
 
 
 def parsed(record: bytes) -> dict:

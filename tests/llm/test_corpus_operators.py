@@ -1,5 +1,6 @@
 """The corpus operators against brute force on small made-up rows."""
 
+import gzip
 import hashlib
 import json
 import os
@@ -291,3 +292,17 @@ def test_empty_tables_and_repeated_rows(spark):
     warc.write_archive(spark.createDataFrame([], "page_id bigint, url string, html string"), folder)
     warc.write_index(spark, folder)
     assert warc.read_captures(spark, folder).count() == 0
+
+
+def test_archive_records_are_gzip_members(spark):
+    """An archive takes less room than its pages, and any gzip reader gives plain WARC text. The page is made up."""
+    page, folder = "<p>some words of a page</p>\n" * 2000, run_dir(spark, "warc-gzip")
+    warc.write_archive(spark.createDataFrame([(i, f"http://a.example/{i}", f"{i}{page}") for i in range(20)],
+                                             "page_id bigint, url string, html string"), folder)
+    files = [bytes(r.content) for r in spark.read.format("binaryFile").load(f"{folder}/archive").collect()]
+    text = b"".join(gzip.decompress(file) for file in files)
+    assert text.count(b"WARC/1.1\r\n") == text.count(b"</p>\n\r\n\r\n") == 20
+    assert sum(map(len, files)) < len(page) < len(text) / 20
+    warc.write_index(spark, folder)
+    assert {r.page_id: bytes(r.payload).decode() for r in warc.read_captures(spark, folder).collect()} == {
+        i: f"{i}{page}" for i in range(20)}

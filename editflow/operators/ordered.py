page_surges shuffles its edits once

Symptom: page_surges shuffled 822 MB to find surges in 30 MB of edits (1.53 million rows).
Evidence: Running totals of editors and of edits were carried from bucket to bucket by joins, and each join computed the steps before it again. The edits were also shuffled anew for copies, for seconds and for each user's previous edit.
Fix: Edits are dealt out once by page and bucket of time, those near a border to both buckets, so each bucket is counted by itself. Pages with too few editors in a bucket are dropped before any counting.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1401 -> 314 s, shuffle 8.53 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 470 -> 243 MB; at 6 GB of input CPU 5776 -> 1028 s, shuffle 49.45 -> 2.74 GB, spill 0.49 -> 0.00 GB, read 1.71 -> 1.71 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 1074 -> 638 MB; with hot keys, at 1 GB of input CPU 1760 -> 334 s, shuffle 8.53 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 470 -> 243 MB.

@@ -108,13 +108,18 @@ def segment_start(df: DataFrame, keys: Sequence[str], order: str, starts: Column
 
 
 def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
-                  bucket: Column, name: str = "running_total") -> DataFrame:
+                  bucket: Column | None = None, name: str = "running_total") -> DataFrame:
     """Add the sum of ``value`` over all rows of the same keys up to and including
     this one, in ``order`` (unique within the keys).
 
     Sums run within (keys, bucket); each bucket adds the totals of all earlier
-    buckets, taken from one summary row per bucket.
+    buckets, taken from one summary row per bucket. Leave ``bucket`` out only where the
+    keys themselves keep every group small, as when a stretch of time is one of them.
     """
+    if bucket is None:
+        up_to_here = (Window.partitionBy(*keys).orderBy(*_cols(order))
+                      .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        return df.withColumn(name, F.sum(value).over(up_to_here))
     local = (Window.partitionBy(*keys, _BUCKET).orderBy(*_cols(order))
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     whole = Window.partitionBy(*keys, _BUCKET)

@@ -1,7 +1,7 @@
 """Activity on pages over time: surges of editors, and people's edits that bots follow up.
 
 Both need an order of edits within a page. A page can hold much of all edits, so the ordered
-steps run in buckets of time (see ``operators.ordered``) over rows collapsed per second.
+steps run in buckets of time (see ``operators.ordered``).
 """
 
 from __future__ import annotations
@@ -18,8 +18,22 @@ PAGE = ["server_name", "title"]
 BUCKET_SECONDS = 6 * 3600
 
 
-def _page_edits(edits: DataFrame) -> DataFrame:
-    """Distinct edits of named pages with ``second``, their event time."""
+def _page_edits(edits: DataFrame, bucket: Column, order: dict[str, Column]) -> DataFrame:
+    """Distinct edits of named pages, dealt out by page and ``bucket``, in the given order within them.
+
+    Steps within a page and bucket then need no further shuffle, and those that follow the order
+    no further sort: the one that brings copies together serves them too.
+    """
+    timed = event_seconds(F.col("timestamp")).isNotNull()
+    equal = (Window.partitionBy(*PAGE, "bucket", *dict.fromkeys([*order, "timestamp", "bot", "user"]))
+             .orderBy("timestamp"))
+    return (edits.where(F.col("server_name").isNotNull() & F.col("title").isNotNull() & timed)
+            .select(*EDIT_FIELDS, bucket.alias("bucket")).repartition(*PAGE, "bucket").withColumns(order)
+            .withColumn("copy", F.row_number().over(equal)).where(F.col("copy") == 1).drop("copy"))
+
+
+def _edits_by_second(edits: DataFrame) -> DataFrame:
+    """Distinct edits of named pages with ``second``, their event time, and ``is_bot``."""
     return (edits.where(F.col("server_name").isNotNull() & F.col("title").isNotNull())
             .select(*EDIT_FIELDS).dropDuplicates()
             .withColumn("second", event_seconds(F.col("timestamp"))).where(F.col("second").isNotNull())
@@ -33,7 +47,7 @@ def bot_follow_ups(edits: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> Da
     Going back in time, every row takes the latest bot edit passed so far. Rows of people
     come before those of bots at the same second, so only strictly later ones count.
     """
-    seconds = _page_edits(edits).groupBy(*PAGE, "second", "is_bot").agg(F.count(F.lit(1)).alias("n"))
+    seconds = _edits_by_second(edits).groupBy(*PAGE, "second", "is_bot").agg(F.count(F.lit(1)).alias("n"))
     back = -2 * F.col("second") + F.col("is_bot").cast("int")
     placed = seconds.withColumns({"back": back, "bot_second": F.when(F.col("is_bot"), F.col("second"))})
     filled = fill_forward(placed, PAGE, ["back"], ["bot_second"], F.floor(F.col("back") / (2 * bucket_seconds)))
@@ -53,27 +67,33 @@ def page_surges(edits: DataFrame, span: int = 3600, least_editors: int = 3,
     first there for those opened after the user's previous edit. Every edit thus raises
     the number of editors over one stretch of openings, and running totals of the rises and
     falls give that number at each opening.
+
+    A bucket counts the spans opened in its time and holds every edit that lies in one of them, so
+    edits soon after a border are in two buckets. ``bucket_seconds`` should be well above ``span``.
     """
-    mine = Window.partitionBy(*PAGE, "user").orderBy("second")
-    visits = (_page_edits(edits).where(~F.col("is_bot") & F.col("user").isNotNull())
-              .groupBy(*PAGE, "user", "second").agg(F.count(F.lit(1)).alias("n"))
-              .withColumn("before", F.lag("second").over(mine)))
-    s, n, zero = F.col("second"), F.col("n"), F.lit(0).cast("bigint")
-    opens = s - (span - 1)
-
-    def change(at, editors, edits, opening) -> Column:
-        return F.struct(at.alias("at"), editors.cast("bigint").alias("editors"), edits.alias("edits"), F.lit(opening).alias("opening"))
-
-    changes = visits.select(*PAGE, F.inline(F.array(
-        change(opens, zero, n, False),
-        change(F.greatest(opens, F.col("before") + 1), F.lit(1), zero, False),
-        change(s + 1, F.lit(-1), -n, False),
-        change(s, zero, zero, True))))
-    steps = changes.groupBy(*PAGE, "at").agg(F.sum("editors").alias("editors"), F.sum("edits").alias("edits"),
-                                             F.max("opening").alias("opening"))
-    bucket = F.floor(F.col("at") / bucket_seconds)
-    counted = running_total(steps, PAGE, ["at"], "editors", bucket, "in_span")
-    counted = running_total(counted, PAGE, ["at"], "edits", bucket, "edits_in_span")
+    group = [*PAGE, "bucket"]
+    second = event_seconds(F.col("timestamp"))
+    buckets = F.sequence(F.floor((second - (span - 1)) / bucket_seconds), F.floor(second / bucket_seconds))
+    mine = Window.partitionBy(*group, "user").orderBy("second")
+    editors_here = F.count_if(F.col("before").isNull()).over(Window.partitionBy(*group))
+    people = edits.where(~is_true(F.col("bot")) & F.col("user").isNotNull())
+    visits = (_page_edits(people, F.explode(buckets), {"user": F.col("user"), "second": second})
+              .withColumn("before", F.lag("second").over(mine))
+              .withColumn("editors_here", editors_here).where(F.col("editors_here") >= least_editors))
+    s, opens = F.col("second"), F.col("second") - (span - 1)
+
+    def change(at, editors, edits, opening=F.lit(False)) -> Column:
+        return F.struct(at.alias("at"), F.lit(editors).alias("editors"), F.lit(edits).alias("edits"), opening.alias("opening"))
+
+    changes = visits.select(*group, F.inline(F.array(
+        change(opens, 0, 1),
+        change(F.greatest(opens, F.col("before") + 1), 1, 0),
+        change(s + 1, -1, -1),
+        change(s, 0, 0, F.floor(s / bucket_seconds) == F.col("bucket")))))
+    steps = changes.groupBy(*group, "at").agg(F.sum("editors").alias("editors"), F.sum("edits").alias("edits"),
+                                              F.max("opening").alias("opening"))
+    counted = running_total(steps, group, ["at"], "editors", name="in_span")
+    counted = running_total(counted, group, ["at"], "edits", name="edits_in_span")
     best = F.max(F.struct(F.col("in_span"), (-F.col("at")).alias("back"), F.col("edits_in_span"))).alias("best")
     return (counted.where(F.col("opening") & (F.col("in_span") >= least_editors)).groupBy(*PAGE).agg(best)
             .select(*PAGE, (-F.col("best.back")).alias("surge_start"), F.col("best.in_span").alias("editors"),

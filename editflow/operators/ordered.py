bot_follow_ups reads and shuffles its edits once

Symptom: bot_follow_ups shuffled 391 MB for 30 MB of edits (1.53 million rows), and read each edit twice.
Evidence: The search for the next bot edit and the summaries it carries from one bucket of time to the next had different columns below them, so Spark read and shuffled the table for each. Copies and seconds took further shuffles, and every bucket was sent back a summary even if it was empty.
Fix: Edits are dealt out once by page and bucket, copies are dropped in the sort that the search needs anyway, and both steps use that one shuffle. fill_forward sends back only summaries that hold a value, which also spares snapshot_history, dashboard_timeline and multi_line_frames the empty ones.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 804 -> 610 s, shuffle 3.92 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.29 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 436 -> 210 MB; at 6 GB of input CPU 3247 -> 2323 s, shuffle 22.73 -> 7.67 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 1.71 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 537 -> 268 MB; with hot keys, at 1 GB of input CPU 864 -> 621 s, shuffle 3.91 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.28 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 436 -> 243 MB.

@@ -12,6 +12,8 @@ side already has.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -88,7 +90,8 @@ def fill_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     carry = (staged.where(F.col("_rank_in_bucket") == 1)
              .select(*keys, _BUCKET,
                      *[F.last(f"_bucket_last_{n}", ignorenulls=True).over(earlier).alias(f"_carry_{n}")
-                       for n in columns]))
+                       for n in columns])
+             .where(reduce(or_, [F.col(f"_carry_{n}").isNotNull() for n in columns])))
 
     joined = staged.join(carry, [*keys, _BUCKET], "left")
     for name in columns:

@@ -32,14 +32,6 @@ def _page_edits(edits: DataFrame, bucket: Column, order: dict[str, Column]) -> D
             .withColumn("copy", F.row_number().over(equal)).where(F.col("copy") == 1).drop("copy"))
 
 
-def _edits_by_second(edits: DataFrame) -> DataFrame:
-    """Distinct edits of named pages with ``second``, their event time, and ``is_bot``."""
-    return (edits.where(F.col("server_name").isNotNull() & F.col("title").isNotNull())
-            .select(*EDIT_FIELDS).dropDuplicates()
-            .withColumn("second", event_seconds(F.col("timestamp"))).where(F.col("second").isNotNull())
-            .withColumn("is_bot", is_true(F.col("bot"))))
-
-
 def bot_follow_ups(edits: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Per site: people's edits, those a bot followed on the same page at a later second, and
     the median wait for the earliest such bot edit.
@@ -47,15 +39,13 @@ def bot_follow_ups(edits: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> Da
     Going back in time, every row takes the latest bot edit passed so far. Rows of people
     come before those of bots at the same second, so only strictly later ones count.
     """
-    seconds = _edits_by_second(edits).groupBy(*PAGE, "second", "is_bot").agg(F.count(F.lit(1)).alias("n"))
-    back = -2 * F.col("second") + F.col("is_bot").cast("int")
-    placed = seconds.withColumns({"back": back, "bot_second": F.when(F.col("is_bot"), F.col("second"))})
-    filled = fill_forward(placed, PAGE, ["back"], ["bot_second"], F.floor(F.col("back") / (2 * bucket_seconds)))
-    wait = F.col("bot_second_so_far") - F.col("second")
-    return (filled.where(~F.col("is_bot")).withColumn("wait", wait).groupBy("server_name")
-            .agg(F.sum("n").alias("human_edits"),
-                 F.coalesce(F.sum(F.when(F.col("wait").isNotNull(), F.col("n"))), F.lit(0)).alias("followed_edits"),
-                 F.percentile("wait", F.lit(0.5), F.col("n")).alias("median_wait")))
+    second, is_bot = event_seconds(F.col("timestamp")), is_true(F.col("bot"))
+    placed = _page_edits(edits, F.floor(-second / bucket_seconds), {"back": -2 * second + is_bot.cast("int")})
+    filled = fill_forward(placed.withColumn("bot_second", F.when(is_bot, second)),
+                          PAGE, ["back"], ["bot_second"], F.col("bucket"))
+    return (filled.where(~is_bot).withColumn("wait", F.col("bot_second_so_far") - second).groupBy("server_name")
+            .agg(F.count(F.lit(1)).alias("human_edits"), F.count("wait").alias("followed_edits"),
+                 F.percentile("wait", F.lit(0.5)).alias("median_wait")))
 
 
 def page_surges(edits: DataFrame, span: int = 3600, least_editors: int = 3,

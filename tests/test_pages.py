@@ -1,7 +1,8 @@
-"""Surges on pages against brute-force answers, and how often their edits are shuffled."""
+"""Surges and follow-ups on pages against brute-force answers, and how often their edits are shuffled."""
 
 import random
 import re
+from statistics import median
 
 import pytest
 
@@ -57,3 +58,23 @@ def test_surges_shuffle_the_edits_once(spark, rows, tmp_path):
     spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/edits")
     exchanges, scans = shuffles(pages.page_surges(spark.read.parquet(f"{tmp_path}/edits")))
     assert (exchanges, scans) == (2, 1)  # the edits, and the best spans of a page
+
+
+@pytest.mark.parametrize("bucket", [10, 100, 5000])
+def test_follow_ups_match_every_pair(spark, rows, bucket):
+    edits, want = [*seconds(rows)], {}
+    for page, is_bot, _, s in edits:
+        if not is_bot:
+            later = [t - s for p, b, _, t in edits if b and p == page and t > s]
+            want.setdefault(page[0], []).append(min(later, default=None))
+    got = pages.bot_follow_ups(spark.createDataFrame(rows, SCHEMA), bucket_seconds=bucket).collect()
+    waits = {site: [w for w in all_waits if w is not None] for site, all_waits in want.items()}
+    assert {r.server_name: (r.human_edits, r.followed_edits, r.median_wait) for r in got} == {
+        site: (len(want[site]), len(w), median(w) if w else None) for site, w in waits.items()}
+
+
+def test_follow_ups_read_and_shuffle_the_edits_once(spark, rows, tmp_path):
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/edits")
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        exchanges, scans = shuffles(pages.bot_follow_ups(spark.read.parquet(f"{tmp_path}/edits")))
+    assert (exchanges, scans) == (4, 1)  # the edits, one row per page and bucket twice, the sites' totals

stream_dedup_edits looks stored payloads up once and keeps fewer copies

Symptom: stream_dedup_edits shuffled 235 MB for 710,000 messages, and its plans scanned kept copies of the payloads nine times.
Evidence: Payloads were shuffled for a join with a table that was still empty. The changed rows were kept twice, once for the stream and once for the upsert. In later batches the upsert searched the stored rows again for keys that the stream had just looked up.
Fix: A table without rows is neither searched nor joined. An upsert does not keep again what its caller keeps, and can be told which keys are stored, so it compares only those with old rows.
Effect: at 1 GB of input CPU 386 -> 262 s, shuffle 2.38 -> 1.41 GB, spill 0.19 -> 0.00 GB, read 9.97 -> 5.40 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 436 -> 537 MB; at 6 GB of input CPU 1234 -> 761 s, shuffle 14.20 -> 8.49 GB, spill 3.15 -> 3.15 GB, read 59.95 -> 32.46 GB, longest task 30 -> 33 s, peak JVM execution memory of a task 1611 -> 1611 MB; with hot keys, at 1 GB of input CPU 355 -> 273 s, shuffle 2.38 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 9.97 -> 5.40 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -117,8 +117,8 @@ class VersionedTable:
     def _read(self, parts: dict[int, list[int]], wanted: Iterable[int] | None = None) -> DataFrame:
         paths = [f"{self.version_path(version)}/{_BUCKET}={bucket}"
                  for bucket in (parts if wanted is None else wanted) for version in parts.get(bucket, ())]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
+        if not paths:  # the filter lets Spark see that there are no rows, and leave out joins with them
+            return self.spark.createDataFrame([], self.schema).where(F.lit(False))
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def current(self) -> DataFrame:
@@ -132,8 +132,10 @@ class VersionedTable:
         return self._read(parts, [bucket]).where(F.col(self.bucket_by).eqNullSafe(F.lit(value)))
 
     def rows_like(self, changes: DataFrame) -> DataFrame:
-        """The rows of all buckets that ``changes`` touches."""
+        """The rows of all buckets that ``changes`` touches. ``changes`` is not read if the table is empty."""
         parts = self._parts(self.latest_version())
+        if not parts:
+            return self._read(parts)
         touched = changes.agg(F.collect_set(self._bucket())).first()[0]  # ``buckets`` numbers at most
         return self._read(parts, touched)
 
@@ -141,39 +143,47 @@ class VersionedTable:
         text = F.coalesce(F.col(self.bucket_by).cast("string"), F.lit(""))
         return (F.crc32(text.cast("binary")) % self.buckets).cast("int")
 
-    def upsert(self, changes: DataFrame) -> int:
+    def upsert(self, changes: DataFrame, stored: str | None = None) -> int:
         """Set the rows in ``changes`` by key and keep all other rows; returns the new version.
 
         Keys compare null-safely and are unique within ``changes``. An empty change set writes no version.
+        A caller that has looked the keys up can name a column, ``stored``, that is true for exactly
+        those the table holds. Only these are then compared with old rows.
         """
         latest = self.latest_version()
         parts = self._parts(latest)
-        # Kept until the new version is written, so that the changes are computed once.
-        changes = changes.select(*self.schema.fieldNames()).withColumn(_BUCKET, self._bucket()).persist()
+        columns, kept_by_caller = self.schema.fieldNames(), changes.is_cached
+        may_replace = F.col(stored) if stored else F.lit(True)
+        changes = changes.select(*columns, self._bucket().alias(_BUCKET), may_replace.alias("_may_replace"))
+        if not kept_by_caller:  # kept until the new version is written, so that the changes are computed once
+            changes.persist()
         try:
-            size = F.sum(F.octet_length(F.to_json(F.struct(*self.keys))))
+            replacing = changes.where("_may_replace")
+            size = F.sum(F.when(F.col("_may_replace"), F.octet_length(F.to_json(F.struct(*self.keys)))))
             touched, key_bytes = changes.agg(F.collect_set(_BUCKET), size).first()
             if not touched:
                 return latest or 0
-            keys = changes.select(*[F.col(k).alias(f"_new_{k}") for k in self.keys])
-            keys = F.broadcast(keys) if key_bytes <= BROADCAST_MAX_BYTES else keys
+            keys = replacing.select(*[F.col(k).alias(f"_new_{k}") for k in self.keys])
+            keys = F.broadcast(keys) if (key_bytes or 0) <= BROADCAST_MAX_BYTES else keys
             same_key = F.lit(True)
             for k in self.keys:
                 same_key = same_key & F.col(k).eqNullSafe(F.col(f"_new_{k}"))
             rewritten = {b for b in touched if b in parts}
             if self.append_new and rewritten:
-                found = self._read(parts, rewritten).join(keys, same_key, "left_semi").agg(F.collect_set(self._bucket()))
-                rewritten = {*found.first()[0], *(b for b in rewritten if len(parts[b]) >= MOST_PARTS)}
-            rows = changes
+                found = replacing if stored else self._read(parts, rewritten).join(keys, same_key, "left_semi")
+                replaced = found.agg(F.collect_set(self._bucket())).first()[0]
+                rewritten = {*replaced, *(b for b in rewritten if len(parts[b]) >= MOST_PARTS)}
+            rows = changes.drop("_may_replace")
             if rewritten:
                 kept = self._read(parts, rewritten).join(keys, same_key, "left_anti")
-                rows = changes.unionByName(kept.withColumn(_BUCKET, self._bucket()))
+                rows = rows.unionByName(kept.withColumn(_BUCKET, self._bucket()))
             version = self.next_version()
             tasks = min(len(touched), self.spark.sparkContext.defaultParallelism)
             (rows.repartition(tasks, _BUCKET).write.mode("errorifexists").partitionBy(_BUCKET)
              .parquet(self.version_path(version)))
         finally:
-            changes.unpersist()
+            if not kept_by_caller:
+                changes.unpersist()
         for bucket in touched:
             parts[bucket] = [*([] if bucket in rewritten else parts.get(bucket, [])), version]
         manifest = {"buckets": self.buckets, "parts": parts}

@@ -151,21 +151,24 @@ class PayloadPublisher:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         firsts = (batch.where(F.octet_length("value") > 0).groupBy("value").agg(F.min("timestamp").alias("first_time"))
-                  .withColumn("digest", F.sha2("value", 256)).persist())
+                  .withColumn("digest", F.sha2("value", 256)))
+        if self.table.latest_version() is not None:  # an empty table is not searched, so the rows are used once
+            firsts.persist()
         try:
             stored = self.table.rows_like(firsts).select(
-                "digest", F.col("first_time").alias("stored_time"), F.col("batch_id").alias("stored_batch"))
+                "digest", F.col("first_time").alias("stored_time"), F.col("batch_id").alias("stored_batch"),
+                F.lit(True).alias("is_stored"))
             both = firsts.join(stored, "digest", "left")
             is_new = F.col("stored_batch").isNull() | (F.col("stored_batch") == batch_id)
             lower = F.col("stored_time").isNull() | (F.col("first_time") < F.col("stored_time"))
             changed = both.where(is_new | lower).select(
                 "digest", "value", F.least("first_time", "stored_time").alias("first_time"),
-                F.coalesce("stored_batch", F.lit(batch_id)).cast("bigint").alias("batch_id")).persist()
+                F.coalesce("stored_batch", F.lit(batch_id)).cast("bigint").alias("batch_id"), "is_stored").persist()
             try:
                 (changed.where(F.col("batch_id") == batch_id).select("value", "first_time", "batch_id")
                  .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy("batch_id").parquet(self.passed_on))
-                self.table.upsert(changed)
+                self.table.upsert(changed, stored="is_stored")
             finally:
                 changed.unpersist()
         finally:

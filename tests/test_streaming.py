@@ -265,6 +265,27 @@ def test_payload_table_has_one_row_per_payload_after_every_batch(spark):
     assert sorted(passed) == [("a", 0), ("b", 0), ("c", 1)]
 
 
+def test_stored_payloads_are_read_once_a_batch(spark, monkeypatch):
+    """Made-up messages. An empty table costs no join, and keys looked up once are not searched for again."""
+    run, reads = tempfile.mkdtemp(prefix="run-"), []
+    table = jobs.VersionedTable(spark, f"{run}/t", jobs.PAYLOAD_TABLE, ["digest"], append_new=True)
+    read = table._read
+    monkeypatch.setattr(table, "_read", lambda *args: reads.append(args) or read(*args))
+
+    def batch(*values):
+        rows = spark.createDataFrame([(v,) for v in values], "value string")
+        return rows.select(F.col("value").cast("binary").alias("value"), F.timestamp_seconds(F.lit(5)).alias("timestamp"))
+
+    found = batch("a").withColumn("digest", F.sha2("value", 256))
+    assert "Join" not in found.join(table.rows_like(found), "digest", "left")._jdf.queryExecution().executedPlan().toString()
+    publish = jobs.PayloadPublisher(table, f"{run}/passed_on")
+    publish(batch("a", "b", "b"), 0)
+    reads.clear()
+    publish(batch("b", "c", "d"), 1)
+    assert len(reads) == 1
+    assert sorted(bytes(r.value) for r in table.current().collect()) == [b"a", b"b", b"c", b"d"]
+
+
 def test_text_captures_are_read_once_across_a_restart(spark):
     """Made-up captures with all three line ends; one file lands after the first stop."""
     run = tempfile.mkdtemp(prefix="run-")
